@@ -56,6 +56,13 @@ def with_momentum(bars: DataFrame, n: int = RSI_PERIOD, order: str = "time",
     the row number ``_rn``.  ``extra_lags`` adds ``change_lag1..k``; ``lead`` adds
     ``next_close``."""
     blocks = series_blocks(bars, before=n + extra_lags, after=1 if lead else 0, order=order)
+    return with_momentum_blocks(blocks, n, extra_lags, lead)
+
+
+def with_momentum_blocks(blocks: DataFrame, n: int = RSI_PERIOD, extra_lags: int = 0,
+                         lead: bool = False) -> DataFrame:
+    """The momentum columns over an already halo-blocked frame (halo >= n rows before,
+    plus ``extra_lags``, and one row after when ``lead``); returns the core rows."""
     w = block_window(["symbol"])
     frame = w.rowsBetween(-(n - 1), 0)
     zero = F.lit(0).cast(PRICE)

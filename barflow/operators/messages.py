@@ -47,12 +47,13 @@ def message_reason(value: Column, text: Column, v: Column, parsed: Column) -> Co
             .when(missing, "missing_field"))
 
 
-def decode_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_messages(records: DataFrame, value_col: str = "value", clean: bool = True) -> DataFrame:
     """Decode record values into the seven message fields with a declared schema.
 
     Adds ``symbol`` (trimmed, upper-cased), the six arrays of text and ``reason``
     (NULL when accepted).  Rejected rows keep NULL fields.  Number elements keep their
     JSON text and JSON null elements become NULL.  Other columns pass through.
+    ``clean=False`` keeps the symbol exactly as written.
     """
     apply_json_settings(records.sparkSession)
     staged = (records.withColumn("_text", F.col(value_col).cast("string"))
@@ -62,7 +63,8 @@ def decode_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
         "reason", message_reason(F.col(value_col), F.col("_text"), F.col("_v"), F.col("_m")))
     ok = F.col("reason").isNull()
     cols = [F.col(c) for c in records.columns if c not in MESSAGE_FIELDS]
-    cols.append(F.when(ok, clean_symbol(F.col("_m.symbol"))).alias("symbol"))
+    symbol = clean_symbol(F.col("_m.symbol")) if clean else F.col("_m.symbol")
+    cols.append(F.when(ok, symbol).alias("symbol"))
     cols += [F.when(ok, F.col(f"_m.{f}")).alias(f) for f in ARRAY_FIELDS]
     cols.append(F.col("reason"))
     return staged.select(*cols)
@@ -84,9 +86,9 @@ def classify_records(records: DataFrame) -> DataFrame:
                     F.col("reason").isNull().alias("accepted"), "reason")
 
 
-def accepted_messages(records: DataFrame) -> DataFrame:
+def accepted_messages(records: DataFrame, clean: bool = True) -> DataFrame:
     """Decoded messages of accepted records, with their record position and time."""
-    d = decode_messages(records)
+    d = decode_messages(records, clean=clean)
     return (d.filter(F.col("reason").isNull())
             .select("partition", "offset", F.col("timestamp").alias("msg_time"),
                     "symbol", *ARRAY_FIELDS))

@@ -357,3 +357,144 @@ def sink_archive(spark, data_dir):
 def sink_raw_landing(spark, data_dir):
     back = _capture().land_daily(spark, responses(spark, data_dir), _scratch(spark, "sink_raw_landing"))
     return back.select("response_id", "capture_date", "file_name", "body")
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs (the stored topic is read as a file stream from its first record)
+
+def _stream(spark, data_dir, name="market_topic"):
+    from barflow.sources.tables import stream_table
+    return stream_table(spark, data_dir, name)
+
+
+def topic_stream_scan(spark, data_dir):
+    from barflow.streaming import ingest
+    root = _scratch(spark, "topic_stream_scan")
+    return ingest.scan_topic(spark, _stream(spark, data_dir), f"{root}/records", f"{root}/_checkpoint")
+
+
+def stream_drain(spark, data_dir):
+    from barflow.streaming import ingest
+    root = _scratch(spark, "stream_drain")
+    return ingest.drain_to_bars(spark, _stream(spark, data_dir), f"{root}/bars", f"{root}/_checkpoint")
+
+
+def topic_ingest_stream(spark, data_dir):
+    from barflow.streaming import ingest
+    root = _scratch(spark, "topic_ingest_stream")
+    ingest.ingest_with_quarantine(spark, _stream(spark, data_dir), root, f"{root}/_checkpoint")
+    bars, _ = ingest.read_ingested(spark, root)
+    return bars
+
+
+def sink_table(spark, data_dir, name: str | None = None):
+    import uuid
+
+    from barflow.streaming import ingest
+    root = _scratch(spark, "sink_table")
+    name = name or f"bar_messages_{uuid.uuid4().hex[:12]}"
+    return ingest.message_table(spark, _stream(spark, data_dir), name, f"{root}/table", f"{root}/_checkpoint")
+
+
+def streaming_rsi(spark, data_dir, n: int = I.RSI_PERIOD):
+    from barflow.streaming import ingest, stateful
+    root = _scratch(spark, "streaming_rsi")
+    scored = stateful.streaming_rsi(ingest.bars_of_records(_stream(spark, data_dir)), n)
+    ingest.write_stream(scored, f"{root}/rsi", f"{root}/_checkpoint")
+    return spark.read.schema(stateful.RSI_OUT).parquet(f"{root}/rsi")
+
+
+def stream_latest_close(spark, data_dir):
+    from barflow.streaming import ingest, stateful
+    root = _scratch(spark, "stream_latest_close")
+    slots = stateful.daily_slots(ingest.bars_of_records(_stream(spark, data_dir)))
+    stateful.write_updates(slots, f"{root}/slots", f"{root}/_checkpoint")
+    latest_slots = stateful.read_latest_updates(spark, f"{root}/slots", ["symbol", "slot"])
+    return stateful.latest_close_from_slots(latest_slots)
+
+
+def stream_volume_windows(spark, data_dir):
+    from barflow.streaming import ingest, stateful
+    root = _scratch(spark, "stream_volume_windows")
+    slots = stateful.hourly_volume(ingest.bars_of_records(_stream(spark, data_dir)))
+    stateful.write_updates(slots, f"{root}/slots", f"{root}/_checkpoint")
+    latest_slots = stateful.read_latest_updates(spark, f"{root}/slots", ["symbol", "slot"])
+    return latest_slots.select("symbol", F.col("slot").alias("window_start"), "volume", "bars")
+
+
+def bars_upsert(spark, data_dir):
+    from barflow.streaming import ingest, upsert
+    root = _scratch(spark, "bars_upsert")
+    table = upsert.bar_table(f"{root}/table")
+    upsert.merge_stream(ingest.bars_of_records(_stream(spark, data_dir)), table, f"{root}/_checkpoint")
+    return table.read(spark).select(*B.BAR_COLUMNS)
+
+
+def daily_bars_upsert(spark, data_dir):
+    from barflow.streaming import upsert
+    root = _scratch(spark, "daily_bars_upsert")
+    table = upsert.daily_bar_table(f"{root}/table")
+    upsert.merge_stream(B.daily_document_bars(_stream(spark, data_dir, "daily_dumps")), table,
+                        f"{root}/_checkpoint")
+    return table.read(spark).select("symbol", "day", *B.VALUE_FIELDS)
+
+
+# ---------------------------------------------------------------------------
+# Replay, analysis and the flagship slice
+
+def topic_replay(spark, data_dir):
+    from barflow.plans import replay
+    return replay.replay(records(spark, data_dir))
+
+
+def default_group(commits: DataFrame) -> str | None:
+    """The first consumer group by name (a single value)."""
+    row = commits.agg(F.min("group_id").alias("g")).first()
+    return row["g"] if row else None
+
+
+def topic_replay_consumer(spark, data_dir, group_id: str | None = None, commit_log: str | None = None):
+    """Replay for one consumer group, then append its progress to a commit log (below the
+    checkpoint folder unless given)."""
+    from barflow.plans import replay
+    commits = read_table(spark, data_dir, "offset_commits")
+    group_id = group_id or default_group(commits)
+    recs = records(spark, data_dir)
+    consumed = replay.consume(recs, commits, group_id)
+    log = commit_log or f"{_scratch(spark, 'topic_replay_consumer')}/commits"
+    replay.commit(consumed, group_id, "quotes", "barflow-replay", log)
+    return consumed
+
+
+def market_analysis(spark, data_dir, charts_root: str | None = None):
+    from barflow.plans import analysis
+    analysed = analysis.analyse(latest(spark, data_dir))
+    if charts_root is not None:
+        analysis.write_charts(spark, analysed, charts_root)
+    return analysed
+
+
+def events_close_rsi(spark, data_dir):
+    from barflow.plans.flagship import events_close_rsi as run
+    return run(read_table(spark, data_dir, "events"))
+
+
+SNAPSHOT_COUNTS_SQL = """
+SELECT symbol,
+       COUNT(DISTINCT msg_partition, msg_offset) AS messages,
+       SUM(bar_count) AS bars,
+       MIN(msg_time) AS first_msg,
+       MAX(msg_time) AS last_msg
+FROM {table}
+GROUP BY symbol
+"""
+
+
+def snapshot_sql(spark, data_dir, sql: str = SNAPSHOT_COUNTS_SQL):
+    """SQL over the snapshot of everything the topic stream delivered: the stream is
+    drained into a message table, which the SQL text reads by name."""
+    snap = sink_table(spark, data_dir)
+    view = f"topic_snapshot_{abs(hash(snap.semanticHash())) % 10**9}"
+    snap.createOrReplaceTempView(view)
+    return spark.sql(sql.format(table=view)).select(
+        "symbol", F.col("messages").cast("bigint"), F.col("bars").cast("bigint"), "first_msg", "last_msg")

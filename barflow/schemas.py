@@ -126,3 +126,6 @@ BARS = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("pos", T.IntegerType()),
 ])
+
+# Text format of bar times inside messages and provider documents.
+VALUE_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -20,8 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream: every file present or added later is read once."""
+    """The same table as a file stream: every file present or added later is read once.
+
+    The path is given as a glob (``{name.parquet}``) so that a table stored as a single
+    file and one stored as a folder of files are both accepted by the file source."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
