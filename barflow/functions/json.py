@@ -57,7 +57,7 @@ def field_shape(v: Column, field: str) -> Column:
 def field_present(v: Column, field: str) -> Column:
     """True when a top-level field exists and is not JSON null."""
     f = field_variant(v, field)
-    return F.coalesce(~F.is_variant_null(f), F.lit(False))
+    return F.coalesce(f.isNotNull() & ~F.is_variant_null(f), F.lit(False))
 
 
 def text_is_object(text: Column) -> Column:

@@ -12,13 +12,13 @@ from barflow.functions.text import strip_quotes
 
 BAR_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_wall_clock(instant: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``TIMESTAMP_NTZ``."""
     seconds = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
-    return _EPOCH_NTZ + F.make_dt_interval(secs=seconds)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(instant: Column) -> Column:

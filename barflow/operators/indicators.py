@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.operators.sequence import (DEFAULT_BLOCK_ROWS, block_window, core_rows, halo_blocks,
-                                        number_rows)
+from barflow.operators import sequence
+from barflow.operators.sequence import block_window, core_rows, halo_blocks, number_rows
 from barflow.schemas import PRICE
 
 RSI_PERIOD = 14
@@ -43,11 +43,13 @@ def _order_spec(order: str) -> tuple[list[Column], Column]:
 
 
 def series_blocks(bars: DataFrame, before: int, after: int = 0, order: str = "time",
-                  keys: Sequence[str] = ("symbol",), block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Number each symbol's rows in ``order`` and cut them into halo blocks."""
+                  keys: Sequence[str] = ("symbol",), block_rows: int | None = None) -> DataFrame:
+    """Number each symbol's rows in ``order`` and cut them into halo blocks of
+    ``block_rows`` (default ``sequence.DEFAULT_BLOCK_ROWS``) rows."""
     cols, chunk = _order_spec(order)
     numbered = number_rows(bars, list(keys), cols, chunk)
-    return halo_blocks(numbered, before, after, max(block_rows, 4 * (before + after + 1)))
+    rows = block_rows or sequence.DEFAULT_BLOCK_ROWS
+    return halo_blocks(numbered, before, after, max(rows, 2 * (before + after + 1)))
 
 
 def with_momentum(bars: DataFrame, n: int = RSI_PERIOD, order: str = "time",
