@@ -46,6 +46,15 @@ def type_bars(bars: DataFrame, time_parser=parse_bar_time, time_col: str = "ts")
     return out.drop("timeseries") if time_col != "timeseries" else out
 
 
+def bad_bar(bar) -> Column:
+    """True when a bar record (fields timeseries, open, high, low, close, volume as text)
+    breaks the typing rules; usable on a column or an array element."""
+    bad = parse_bar_time(bar["timeseries"]).isNull()
+    for f in PRICE_FIELDS:
+        bad = bad | invalid_when_present(bar[f], parse_price(bar[f]))
+    return bad | invalid_when_present(bar["volume"], parse_volume(bar["volume"]))
+
+
 def accepted_bars(messages: DataFrame) -> DataFrame:
     """Typed bars of accepted messages, every version kept (bad bars dropped)."""
     typed = type_bars(M.explode_bars(messages))
@@ -126,7 +135,7 @@ def bars_from_ticks(ticks: DataFrame, interval: str = "5 minutes") -> DataFrame:
 
 def archive_bars(archive: DataFrame) -> DataFrame:
     """Typed bars of every archived message, each tagged with its blob."""
-    msgs = M.decode_messages(archive, value_col="data").filter(F.col("reason").isNull())
+    msgs = M.decode_messages(archive, value_col="data")  # rejected rows carry NULL arrays
     typed = type_bars(M.explode_bars(msgs, keep=("blob_url", "last_modified")))
     return typed.filter(F.col("reason").isNull()).drop("reason")
 

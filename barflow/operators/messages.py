@@ -88,10 +88,17 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 def accepted_messages(records: DataFrame, clean: bool = True) -> DataFrame:
     """Decoded messages of accepted records, with their record position and time."""
+    return decoded_messages(records, clean).filter(F.col("reason").isNull()).drop("reason")
+
+
+def decoded_messages(records: DataFrame, clean: bool = True) -> DataFrame:
+    """Every record decoded, with ``reason``; rejected records have NULL arrays, so
+    exploding them yields no bars.  Unpacking from here instead of from the filtered
+    messages keeps the optimiser from evaluating the decoder a second time in a pushed
+    down filter."""
     d = decode_messages(records, clean=clean)
-    return (d.filter(F.col("reason").isNull())
-            .select("partition", "offset", F.col("timestamp").alias("msg_time"),
-                    "symbol", *ARRAY_FIELDS))
+    return d.select("partition", "offset", F.col("timestamp").alias("msg_time"),
+                    "symbol", *ARRAY_FIELDS, "reason")
 
 
 def longest_array(*cols: Column) -> Column:

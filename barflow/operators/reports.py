@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.text import clean_symbol, collapse_spaces
-from barflow.operators.bars import type_bars
 from barflow.operators.indicators import series_blocks
-from barflow.operators.messages import decode_messages, explode_bars
+from barflow.operators.messages import decode_messages
 from barflow.operators.responses import classify_responses
 from barflow.operators.sequence import block_window, core_rows
 from barflow.schemas import PRICE
@@ -35,20 +34,21 @@ def response_quality(responses: DataFrame) -> DataFrame:
 
 def message_quality(records: DataFrame) -> DataFrame:
     """Records per topic partition and outcome, with the bad and good bars of accepted
-    records.  ``records`` must hold distinct records."""
+    records.  ``records`` must hold distinct records.  Bars are judged inside each
+    record's own arrays, so the records are decoded and aggregated in one pass."""
+    from barflow.operators.bars import bad_bar
+    from barflow.schemas import ARRAY_FIELDS
+
     decoded = decode_messages(records)
-    per_record = (decoded.groupBy("partition", F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"))
-                  .agg(F.count(F.lit(1)).alias("records")))
-    ok = decoded.filter(F.col("reason").isNull())
-    typed = type_bars(explode_bars(ok, keep=("partition",)))
-    bars = (typed.groupBy("partition")
-            .agg(F.count_if(F.col("reason").isNotNull()).alias("bad_bars"),
-                 F.count_if(F.col("reason").isNull()).alias("good_bars"))
-            .withColumn("outcome", F.lit("accepted")))
-    joined = per_record.join(bars, ["partition", "outcome"], "left")
-    return joined.select("partition", "outcome", "records",
-                         F.coalesce("bad_bars", F.lit(0)).cast("bigint").alias("bad_bars"),
-                         F.coalesce("good_bars", F.lit(0)).cast("bigint").alias("good_bars"))
+    zipped = F.arrays_zip(*[F.coalesce(F.col(f), F.array().cast("array<string>")).alias(f)
+                            for f in ARRAY_FIELDS])
+    bad = F.size(F.filter(zipped, bad_bar))
+    counted = decoded.select("partition", F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
+                             bad.alias("_bad"), (F.size(zipped) - bad).alias("_good"))
+    return (counted.groupBy("partition", "outcome")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum("_bad").cast("bigint").alias("bad_bars"),
+                 F.sum("_good").cast("bigint").alias("good_bars")))
 
 
 def capture_freshness(listings: DataFrame, responses: DataFrame, latest: DataFrame) -> DataFrame:

@@ -53,13 +53,14 @@ def _series_object(v: Column, series: Column) -> Column:
 def _last_occurrences(entries: Column) -> Column:
     """The entries of a document's series with a repeated time keeping its last
     occurrence, as ``struct(k, p, v)`` sorted by time: each entry is tagged with its
-    position, the array is sorted by (time, position) and an entry is kept when the
-    next one has another time."""
+    position, the array is sorted by (time, position), paired with its successor, and an
+    entry is kept when the successor has another time.  O(n log n) per document."""
     indexed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("k"), i.alias("p"),
                                                          e["value"].alias("v")))
     sorted_ = F.array_sort(indexed)
-    n = F.size(sorted_)
-    return F.filter(sorted_, lambda e, i: (i == n - 1) | (F.element_at(sorted_, i + 2)["k"] != e["k"]))
+    pairs = F.arrays_zip(sorted_.alias("cur"), F.slice(sorted_, 2, F.greatest(F.size(sorted_), F.lit(1))).alias("nxt"))
+    kept = F.filter(pairs, lambda z: z["nxt"].isNull() | (z["nxt"]["k"] != z["cur"]["k"]))
+    return F.transform(kept, lambda z: z["cur"])
 
 
 def _field_of(struct_field: str, name: str):

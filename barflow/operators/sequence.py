@@ -30,20 +30,30 @@ DEFAULT_BLOCK_ROWS = 1 << 16
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                chunk: Column, rn: str = "_rn") -> DataFrame:
+                chunk: Column, rn: str = "_rn", materialize: bool = True) -> DataFrame:
     """Add ``rn``: the 1-based position of each row within its ``keys`` group in
     ``order``.  ``chunk`` must not decrease along ``order`` within a group; each chunk's
     rows are numbered in one task, so it should bound the rows per task (for example the
-    day of a bar time).  ``order`` must be a total order within the group."""
+    day of a bar time).  ``order`` must be a total order within the group.
+
+    Numbering reads the input twice (per-chunk counts, then the rows), so by default the
+    input is first stored in the checkpoint folder (``barflow.session.materialize``)
+    rather than computed twice.  The join back is a left join, so no inferred filter is
+    pushed into the input.
+    """
+    from barflow.session import materialize as store
+
     keys = list(keys)
     staged = df.withColumn("_chunk", chunk)
+    if materialize:
+        staged = store(staged, "numbered_input")
     counts = staged.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_chunk",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     numbered = staged.withColumn("_local", F.row_number().over(local))
-    return (numbered.join(offsets, [*keys, "_chunk"])
+    return (numbered.join(offsets, [*keys, "_chunk"], "left")
             .withColumn(rn, (F.col("_base") + F.col("_local")).cast("long"))
             .drop("_chunk", "_base", "_local"))
 

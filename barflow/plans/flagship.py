@@ -49,7 +49,7 @@ def as_topic_records(messages: DataFrame) -> DataFrame:
 def events_close_rsi(events: DataFrame) -> DataFrame:
     bars = B.bars_from_ticks(B.ticks_from_events(events), "5 minutes")
     records = as_topic_records(pack_daily_messages(bars))
-    typed = B.accepted_bars(M.accepted_messages(records, clean=False))
+    typed = B.accepted_bars(M.decoded_messages(records, clean=False))
     scored = I.rsi(B.latest_bars(typed))
     return scored.select("symbol", "ts", F.col("close").cast("double").alias("close"), "rsi")
 

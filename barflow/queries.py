@@ -17,13 +17,22 @@ from barflow.operators import messages as M
 from barflow.operators import responses as R
 from barflow.operators import series as S
 from barflow.schemas import ARRAY_FIELDS
-from barflow.sources.tables import read_table
+from barflow.sources.tables import read_table as _read_table
+from barflow.sources.tables import spread
 from barflow.sources.topic import distinct_records
 
 
 # ---------------------------------------------------------------------------
 # Shared inputs
 
+# Tables whose rows carry whole documents; their scans are spread before decoding.
+DOCUMENT_TABLES = {"market_topic", "quote_responses", "blob_archive", "daily_dumps", "topic_snapshot"}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    df = _read_table(spark, data_dir, name)
+    return spread(df) if name in DOCUMENT_TABLES else df
+
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_topic")
 
@@ -34,19 +43,26 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Accepted messages (filtered; for message-level outputs)."""
     src = records(spark, data_dir) if distinct else topic(spark, data_dir)
     return M.accepted_messages(src)
 
 
+def unfiltered_messages(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """All decoded records; only accepted ones carry arrays (for bar-level outputs)."""
+    src = records(spark, data_dir) if distinct else topic(spark, data_dir)
+    return M.decoded_messages(src)
+
+
 def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted bar version, one row per (partition, offset, pos)."""
-    return B.accepted_bars(messages(spark, data_dir))
+    return B.accepted_bars(unfiltered_messages(spark, data_dir))
 
 
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per (symbol, ts).  Re-read copies of a record cannot change the latest
     version, so the topic is not de-duplicated first (that would shuffle every record)."""
-    return B.latest_bars(B.accepted_bars(messages(spark, data_dir, distinct=False)))
+    return B.latest_bars(B.accepted_bars(unfiltered_messages(spark, data_dir, distinct=False)))
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +128,7 @@ def zip_arrays(spark, data_dir):
 
 
 def explode_bars(spark, data_dir):
-    return M.explode_bars(messages(spark, data_dir)).select(
+    return M.explode_bars(unfiltered_messages(spark, data_dir)).select(
         "symbol", "partition", "offset", "msg_time", "pos", *ARRAY_FIELDS)
 
 
@@ -123,14 +139,14 @@ def project_bars(spark, data_dir):
 def parse_timestamp(spark, data_dir):
     from barflow.functions.time import parse_bar_time
 
-    ex = M.explode_bars(messages(spark, data_dir))
+    ex = M.explode_bars(unfiltered_messages(spark, data_dir))
     ts = parse_bar_time(F.col("timeseries"))
     return ex.select("partition", "offset", "pos", "timeseries", ts.alias("ts"),
                      ts.isNotNull().alias("valid"))
 
 
 def cast_numeric(spark, data_dir):
-    typed = B.type_bars(M.explode_bars(messages(spark, data_dir)))
+    typed = B.type_bars(M.explode_bars(unfiltered_messages(spark, data_dir)))
     return typed.select("partition", "offset", "pos", *B.VALUE_FIELDS, "reason")
 
 
@@ -364,7 +380,7 @@ def sink_raw_landing(spark, data_dir):
 
 def _stream(spark, data_dir, name="market_topic"):
     from barflow.sources.tables import stream_table
-    return stream_table(spark, data_dir, name)
+    return stream_table(spark, data_dir, name).repartition(spark.sparkContext.defaultParallelism)
 
 
 def topic_stream_scan(spark, data_dir):

@@ -48,3 +48,15 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the checkpoint root and return it read back.
+
+    Used where a plan must read the same intermediate twice (for example counting and
+    then numbering rows): the stored table is scanned twice instead of recomputing its
+    whole lineage, and the lineage is cut.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -22,7 +22,7 @@ QUARANTINE_SCHEMA = "partition int, offset bigint, pos int, reason string"
 
 def bars_of_records(records: DataFrame) -> DataFrame:
     """Typed bars (every accepted version) of a batch or stream of topic records."""
-    return B.accepted_bars(M.accepted_messages(records))
+    return B.accepted_bars(M.decoded_messages(records))
 
 
 def run_until_drained(query: StreamingQuery) -> StreamingQuery:
