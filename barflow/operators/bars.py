@@ -170,3 +170,64 @@ def daily_dumps_to_bars(dumps: DataFrame) -> DataFrame:
     bars = daily_document_bars(dumps)
     order = [F.col("modified_at"), F.col("file_path")]
     return latest_version(bars, ["symbol", "day"], order, VALUE_FIELDS)
+
+
+# ---------------------------------------------------------------------------
+# SQL restatements (DuckDB dialect, tables as views by name) used to check the above.
+
+def ticks_to_bars_sql(interval: str = "5 MINUTE") -> str:
+    return f"""
+WITH ticks AS (
+  SELECT event_type AS symbol, ts AS tick_ts, event_id,
+         CAST(value AS DECIMAL(18,4)) AS price,
+         TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) AS qty
+  FROM events
+  WHERE event_type IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL)
+SELECT symbol, time_bucket(INTERVAL {interval}, tick_ts) AS ts,
+       arg_min(price, (tick_ts, event_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (tick_ts, event_id)) AS close, CAST(sum(qty) AS BIGINT) AS volume,
+       count(*) AS ticks
+FROM ticks GROUP BY 1, 2
+"""
+
+
+BARS_FROM_TICKS_SQL = ticks_to_bars_sql()
+
+_PRICE_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+
+DAILY_DUMPS_TO_BARS_SQL = rf"""
+WITH docs AS (
+  SELECT file_path, modified_at, content,
+         upper(trim(json_extract_string(content, '$."Meta Data"."2. Symbol"'))) AS symbol
+  FROM daily_dumps WHERE json_valid(content)),
+entries AS (
+  SELECT *, unnest(json_keys(content, '$."Time Series (Daily)"')) AS k FROM docs),
+fields AS (
+  SELECT symbol, file_path, modified_at, k,
+         json_extract_string(content, '$."Time Series (Daily)"."' || k || '"."1. open"') AS o,
+         json_extract_string(content, '$."Time Series (Daily)"."' || k || '"."2. high"') AS h,
+         json_extract_string(content, '$."Time Series (Daily)"."' || k || '"."3. low"') AS l,
+         json_extract_string(content, '$."Time Series (Daily)"."' || k || '"."4. close"') AS c,
+         json_extract_string(content, '$."Time Series (Daily)"."' || k || '"."5. volume"') AS v
+  FROM entries),
+typed AS (
+  SELECT symbol, file_path, modified_at,
+         CASE WHEN regexp_matches(k, '^\d{{4}}-\d{{2}}-\d{{2}}$') THEN TRY_CAST(k AS DATE) END AS day,
+         o, h, l, c, v,
+         CASE WHEN regexp_matches(o, '{_PRICE_RE}') THEN TRY_CAST(o AS DECIMAL(18,4)) END AS open,
+         CASE WHEN regexp_matches(h, '{_PRICE_RE}') THEN TRY_CAST(h AS DECIMAL(18,4)) END AS high,
+         CASE WHEN regexp_matches(l, '{_PRICE_RE}') THEN TRY_CAST(l AS DECIMAL(18,4)) END AS low,
+         CASE WHEN regexp_matches(c, '{_PRICE_RE}') THEN TRY_CAST(c AS DECIMAL(18,4)) END AS close,
+         CASE WHEN regexp_matches(v, '^-?\d+$') THEN TRY_CAST(v AS BIGINT) END AS volume
+  FROM fields),
+good AS (
+  SELECT * FROM typed
+  WHERE day IS NOT NULL
+    AND (o IS NULL OR open IS NOT NULL) AND (h IS NULL OR high IS NOT NULL)
+    AND (l IS NULL OR low IS NOT NULL) AND (c IS NULL OR close IS NOT NULL)
+    AND (v IS NULL OR volume IS NOT NULL)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY modified_at DESC, file_path DESC) AS rk
+  FROM good)
+SELECT symbol, day, open, high, low, close, volume FROM ranked WHERE rk = 1
+"""

@@ -234,3 +234,70 @@ def listing_join(daily: DataFrame, listings: DataFrame) -> DataFrame:
                           collapse_spaces(F.col("name")).alias("name"))
     return (daily.join(lst, "symbol", "left")
             .select("symbol", "day", "exchange", "asset_type", "name", "close", "volume"))
+
+
+# ---------------------------------------------------------------------------
+# SQL restatements (DuckDB dialect, tables as views by name) used to check the above.
+
+def _classification_sql():
+    from barflow.operators.responses import RESPONSE_CLASSIFICATION_SQL
+    return RESPONSE_CLASSIFICATION_SQL
+
+
+RESPONSE_QUALITY_SQL = f"""
+SELECT upper(trim(symbol)) AS symbol, series, coalesce(reason, 'accepted') AS outcome,
+       count(*) AS responses, CAST(sum(bar_count) AS BIGINT) AS bars, max(captured_at) AS last_captured
+FROM ({_classification_sql()})
+GROUP BY ALL
+"""
+
+COMMIT_LAG_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rk
+  FROM offset_commits),
+latest AS (SELECT group_id, "partition", committed_offset AS committed FROM ranked WHERE rk = 1),
+offsets AS (SELECT DISTINCT "partition", "offset" FROM market_topic),
+ends AS (SELECT "partition", max("offset") + 1 AS end_offset FROM offsets GROUP BY 1),
+behind AS (
+  SELECT l.group_id, l."partition", count(o."offset") AS lag
+  FROM latest l LEFT JOIN offsets o ON o."partition" = l."partition" AND o."offset" >= l.committed
+  GROUP BY 1, 2),
+stepped AS (
+  SELECT group_id, "partition", committed_offset,
+         lag(committed_offset) OVER (PARTITION BY group_id, "partition"
+                                     ORDER BY committed_at, committed_offset, member_id) AS prev
+  FROM offset_commits),
+rewinds AS (
+  SELECT group_id, "partition", CAST(coalesce(sum(CASE WHEN committed_offset < prev THEN 1 ELSE 0 END), 0) AS BIGINT) AS rewinds
+  FROM stepped GROUP BY 1, 2)
+SELECT l.group_id, l."partition", l.committed, e.end_offset, b.lag, r.rewinds
+FROM latest l
+LEFT JOIN ends e USING ("partition")
+LEFT JOIN behind b USING (group_id, "partition")
+LEFT JOIN rewinds r USING (group_id, "partition")
+"""
+
+
+def _daily_sql():
+    from barflow.operators.bars import DAILY_DUMPS_TO_BARS_SQL
+    return DAILY_DUMPS_TO_BARS_SQL
+
+
+DAILY_RETURNS_SQL = f"""
+WITH daily AS ({_daily_sql()}),
+prev AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS p FROM daily)
+SELECT symbol, day, close,
+       CASE WHEN p IS NOT NULL AND p <> 0 AND close IS NOT NULL
+            THEN CAST(close AS DOUBLE) / CAST(p AS DOUBLE) - 1 END AS ret
+FROM prev
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH r AS ({DAILY_RETURNS_SQL}),
+ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY abs(ret) DESC, symbol) AS INTEGER) AS rank,
+         symbol, ret
+  FROM r WHERE ret IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 10
+"""

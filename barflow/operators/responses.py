@@ -180,3 +180,67 @@ def latest_response_per_symbol(universe: DataFrame, responses: DataFrame, series
 def capture_universe(listings: DataFrame) -> DataFrame:
     """Symbols the capture jobs fetch: tracked and active listings."""
     return listings.filter(F.col("tracked") & (F.col("status") == "Active")).select("symbol")
+
+
+# ---------------------------------------------------------------------------
+# SQL restatements (DuckDB dialect, tables as views by name) used to check the above.
+
+RESPONSE_CLASSIFICATION_SQL = """
+WITH keyed AS (
+  SELECT *, CASE series WHEN 'intraday' THEN 'Time Series (5min)'
+                        WHEN 'daily' THEN 'Time Series (Daily)' END AS series_key
+  FROM quote_responses),
+classified AS (
+  SELECT *,
+    CASE WHEN status IS NULL THEN 'transport_error'
+         WHEN status <> 200 THEN 'http_status'
+         WHEN body IS NULL OR NOT json_valid(body) THEN 'malformed_json'
+         WHEN series_key IS NULL
+              OR json_type(body, '$."' || series_key || '"') IS DISTINCT FROM 'OBJECT' THEN 'missing_series'
+    END AS reason
+  FROM keyed)
+SELECT *,
+  CASE WHEN reason IS NULL
+       THEN CAST(len(list_distinct(json_keys(body, '$."' || series_key || '"'))) AS INTEGER) END AS bar_count
+FROM classified
+"""
+
+FILTER_STATUS_SQL = """
+SELECT response_id, status,
+       coalesce(status = 200, false) AS passed,
+       CASE WHEN status IS NULL THEN 'transport_error' WHEN status <> 200 THEN 'http_status' END AS reason
+FROM quote_responses
+"""
+
+FILTER_SERIES_KEY_SQL = f"""
+SELECT response_id, symbol, series, reason, bar_count
+FROM ({RESPONSE_CLASSIFICATION_SQL})
+"""
+
+CAPTURE_NAME_SQL = f"""
+SELECT response_id,
+       CAST(captured_at AT TIME ZONE 'UTC' AS DATE) AS capture_date,
+       'raw_market-data/' || strftime(captured_at AT TIME ZONE 'UTC', '%Y%m%d-%H%M%S') || '-'
+         || upper(trim(symbol)) || '.json' AS archive_name,
+       'data_' || upper(trim(symbol)) || '_' || strftime(captured_at AT TIME ZONE 'UTC', '%Y%m%d%H%M%S')
+         || '.json' AS file_name
+FROM ({RESPONSE_CLASSIFICATION_SQL})
+WHERE reason IS NULL
+"""
+
+
+def latest_response_sql(series: str) -> str:
+    return f"""
+WITH universe AS (SELECT symbol FROM listings WHERE tracked AND status = 'Active'),
+ranked AS (
+  SELECT *, upper(trim(symbol)) AS sym,
+         row_number() OVER (PARTITION BY upper(trim(symbol)) ORDER BY captured_at DESC, response_id DESC) AS rk
+  FROM quote_responses WHERE series = '{series}')
+SELECT u.symbol, r.response_id, r.series, r.status, r.body,
+       CASE WHEN r.response_id IS NULL THEN 'no_response' ELSE r.error END AS error, r.captured_at
+FROM universe u LEFT JOIN ranked r ON r.sym = u.symbol AND r.rk = 1
+"""
+
+
+SOURCE_INTRADAY_SQL = latest_response_sql("intraday")
+SOURCE_DAILY_SQL = latest_response_sql("daily")

@@ -55,3 +55,33 @@ def events_close_rsi(events: DataFrame) -> DataFrame:
 
 
 __all__ = ["events_close_rsi", "pack_daily_messages", "as_topic_records", "ARRAY_FIELDS"]
+
+
+# SQL restatement (DuckDB dialect) used to check the slice: packing and unpacking are
+# the identity on bars, so the result is the RSI of the tick bars.
+EVENTS_CLOSE_RSI_SQL = """
+WITH ticks AS (
+  SELECT event_type AS symbol, ts AS tick_ts, event_id,
+         CAST(value AS DECIMAL(18,4)) AS price
+  FROM events
+  WHERE event_type IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL),
+bars AS (
+  SELECT symbol, time_bucket(INTERVAL 5 MINUTE, tick_ts) AS ts,
+         arg_max(price, (tick_ts, event_id)) AS close
+  FROM ticks GROUP BY 1, 2),
+changes AS (
+  SELECT symbol, ts, close,
+         row_number() OVER w AS rn,
+         close - lag(close) OVER w AS change
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+split AS (
+  SELECT *, CASE WHEN change > 0 THEN change ELSE 0 END AS gain,
+            CASE WHEN change < 0 THEN -change ELSE 0 END AS loss
+  FROM changes),
+framed AS (
+  SELECT *, sum(gain) OVER f AS g, sum(loss) OVER f AS l
+  FROM split WINDOW f AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, CAST(close AS DOUBLE) AS close,
+       CASE WHEN rn >= 14 AND g + l > 0 THEN 100.0 * CAST(g AS DOUBLE) / CAST(g + l AS DOUBLE) END AS rsi
+FROM framed
+"""
