@@ -56,7 +56,7 @@ def with_momentum(bars: DataFrame, n: int = RSI_PERIOD, order: str = "time",
                   extra_lags: int = 0, lead: bool = False) -> DataFrame:
     """Bars with ``change``, ``gain``, ``loss``, ``avg_gain``, ``avg_loss``, ``rsi`` and
     the row number ``_rn``.  ``extra_lags`` adds ``change_lag1..k``; ``lead`` adds
-    ``next_close``."""
+    ``next_close`` and ``next_ts``."""
     blocks = series_blocks(bars, before=n + extra_lags, after=1 if lead else 0, order=order)
     return with_momentum_blocks(blocks, n, extra_lags, lead)
 
@@ -74,7 +74,8 @@ def with_momentum_blocks(blocks: DataFrame, n: int = RSI_PERIOD, extra_lags: int
     for k in range(1, extra_lags + 1):
         out = out.withColumn(f"change_lag{k}", F.lag("change", k).over(w))
     if lead:
-        out = out.withColumn("next_close", F.lead("close", 1).over(w))
+        out = (out.withColumn("next_close", F.lead("close", 1).over(w))
+                  .withColumn("next_ts", F.lead("ts", 1).over(w)))
     g = F.sum("gain").over(frame)
     loss = F.sum("loss").over(frame)
     full = F.col("_rn") >= n

@@ -200,7 +200,7 @@ def daily_reconciliation(daily: DataFrame, intraday_daily: DataFrame) -> DataFra
     both = F.coalesce("in_daily", F.lit(False)) & F.coalesce("in_intraday", F.lit(False))
     same = both
     for v in vals:
-        same = same & F.coalesce(F.col(f"d_{v}") == F.col(f"i_{v}"), F.lit(False))
+        same = same & F.col(f"d_{v}").eqNullSafe(F.col(f"i_{v}"))
     return j.select("symbol", "day",
                     F.coalesce("in_daily", F.lit(False)).alias("in_daily"),
                     F.coalesce("in_intraday", F.lit(False)).alias("in_intraday"),

@@ -10,6 +10,7 @@ from barflow.operators import indicators as I
 from barflow.operators import series as S
 
 CHARTS = ("series_close", "series_candlestick", "series_prices", "series_volume", "series_close_rsi")
+ANALYSED_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume", "ma", "rsi", "zone")
 
 
 def analyse(latest: DataFrame, n: int = I.RSI_PERIOD) -> DataFrame:
@@ -27,9 +28,12 @@ def analyse(latest: DataFrame, n: int = I.RSI_PERIOD) -> DataFrame:
 
 
 def write_charts(spark: SparkSession, analysed: DataFrame, root: str) -> dict[str, str]:
-    """Write the five chart datasets (Parquet, partitioned by symbol for the dashboard's
-    per-symbol reads) and return their locations."""
-    paths = {}
+    """Store the analysed bars once, then write the five chart datasets from the stored
+    table (Parquet, partitioned by symbol for the dashboard's per-symbol reads); return
+    the locations, the analysed table under 'analysed'."""
+    paths = {"analysed": f"{root}/analysed"}
+    analysed.write.mode("overwrite").partitionBy("symbol").parquet(paths["analysed"])
+    analysed = spark.read.parquet(paths["analysed"])
     datasets = {
         "series_close": S.series_close(analysed),
         "series_candlestick": S.series_candlestick(analysed),

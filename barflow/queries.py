@@ -483,11 +483,16 @@ def topic_replay_consumer(spark, data_dir, group_id: str | None = None, commit_l
 
 
 def market_analysis(spark, data_dir, charts_root: str | None = None):
+    """The whole analysis job: drain the topic stream into a bar table, keep the latest
+    version of each bar, add moving average, RSI and zone, and write the five chart
+    datasets (below the checkpoint folder unless ``charts_root`` is given)."""
     from barflow.plans import analysis
-    analysed = analysis.analyse(latest(spark, data_dir))
-    if charts_root is not None:
-        analysis.write_charts(spark, analysed, charts_root)
-    return analysed
+    from barflow.streaming import ingest
+    root = _scratch(spark, "market_analysis")
+    drained = ingest.drain_to_bars(spark, _stream(spark, data_dir), f"{root}/bars", f"{root}/_checkpoint")
+    analysed = analysis.analyse(B.latest_bars(drained))
+    stored = analysis.write_charts(spark, analysed, charts_root or f"{root}/charts")
+    return spark.read.parquet(stored["analysed"]).select(*analysis.ANALYSED_COLUMNS)
 
 
 def events_close_rsi(spark, data_dir):
@@ -514,3 +519,26 @@ def snapshot_sql(spark, data_dir, sql: str = SNAPSHOT_COUNTS_SQL):
     snap.createOrReplaceTempView(view)
     return spark.sql(sql.format(table=view)).select(
         "symbol", F.col("messages").cast("bigint"), F.col("bars").cast("bigint"), "first_msg", "last_msg")
+
+
+# ---------------------------------------------------------------------------
+# Models and the monitoring board
+
+def next_bar_direction_model(spark, data_dir):
+    from barflow.plans import models
+    return models.next_bar_direction(latest(spark, data_dir))
+
+
+def price_forecast(spark, data_dir):
+    from barflow.plans import models
+    return models.price_forecast(daily_from_intraday(spark, data_dir), daily_dumps_to_bars(spark, data_dir))
+
+
+def live_monitoring_dashboard(spark, data_dir):
+    from barflow.plans import analysis, dashboard
+    return dashboard.board(analysis.analyse(latest(spark, data_dir)))
+
+
+def intraday_vwap(spark, data_dir):
+    """Volume-weighted average price per symbol and day from latest bars."""
+    return B.daily_vwap(latest(spark, data_dir))
