@@ -9,6 +9,7 @@ shuffle, whatever the skew of the symbols.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from barflow.functions.numbers import invalid_when_present, parse_price, parse_v
 from barflow.functions.text import clean_symbol
 from barflow.functions.time import bucket_start, parse_bar_time, parse_day
 from barflow.operators import messages as M
-from barflow.schemas import PRICE, PRICE_FIELDS
+from barflow.schemas import ARRAY_FIELDS, PRICE, PRICE_FIELDS
 
 VALUE_FIELDS = PRICE_FIELDS + ("volume",)
 BAR_COLUMNS = ("symbol", "ts") + VALUE_FIELDS
@@ -55,11 +56,35 @@ def bad_bar(bar) -> Column:
     return bad | invalid_when_present(bar["volume"], parse_volume(bar["volume"]))
 
 
-def accepted_bars(messages: DataFrame) -> DataFrame:
-    """Typed bars of accepted messages, every version kept (bad bars dropped)."""
-    typed = type_bars(M.explode_bars(messages))
-    return (typed.filter(F.col("reason").isNull())
-            .select("symbol", "ts", *VALUE_FIELDS, "msg_time", "partition", "offset", "pos"))
+def accepted_bars(messages: DataFrame, keep: tuple[str, ...] = ("msg_time", "partition", "offset")) -> DataFrame:
+    """Typed bars of accepted messages, every version kept, bad bars dropped.
+
+    Each message's arrays are zipped, typed and filtered inside the row, then exploded,
+    so every element is typed exactly once and no filter over the typing rules can be
+    pushed below the unpacking.  Rejected messages carry NULL arrays and give no bars.
+    """
+    zipped = F.arrays_zip(*[F.coalesce(F.col(f), F.array().cast("array<string>")).alias(f)
+                            for f in ARRAY_FIELDS])
+
+    def typed(b, i):
+        return F.struct(
+            i.alias("pos"),
+            parse_bar_time(b["timeseries"]).alias("ts"),
+            *[parse_price(b[f]).alias(f) for f in PRICE_FIELDS],
+            parse_volume(b["volume"]).alias("volume"),
+            *[b[f].isNotNull().alias(f"has_{f}") for f in VALUE_FIELDS])
+
+    def good(t):
+        ok = t["ts"].isNotNull()
+        for f in VALUE_FIELDS:
+            ok = ok & (~t[f"has_{f}"] | t[f].isNotNull())
+        return ok
+
+    bars = F.filter(F.transform(zipped, typed), good)
+    exploded = messages.select("symbol", *keep, F.explode(bars).alias("_t"))
+    return exploded.select("symbol", F.col("_t.ts").alias("ts"),
+                           *[F.col(f"_t.{f}").alias(f) for f in VALUE_FIELDS],
+                           *keep, F.col("_t.pos").cast("int").alias("pos"))
 
 
 def latest_version(bars: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -74,11 +99,34 @@ def latest_version(bars: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return agg.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+# Bounds of the packed version key: record time in microseconds, Kafka partition,
+# offset and array position, each in its own run of decimal digits.
+_KEY_LIMITS = {"micros": 10**16, "partition": 10**5, "offset": 10**12, "pos": 10**5}
+
+
+def version_key(msg_time: Column, partition: Column, offset: Column, pos: Column) -> Column:
+    """The version order (later record time, then partition, then offset, then the lower
+    position) packed into one DECIMAL(38,0), so that latest-version aggregation runs as
+    a hash aggregate.  Inputs outside the digit ranges raise instead of colliding."""
+    d = "decimal(38,0)"
+    micros = F.unix_micros(msg_time)
+    inside = ((micros >= 0) & (micros < _KEY_LIMITS["micros"])
+              & (partition >= 0) & (partition < _KEY_LIMITS["partition"])
+              & (offset >= 0) & (offset < _KEY_LIMITS["offset"])
+              & (pos >= 0) & (pos < _KEY_LIMITS["pos"]))
+    key = (micros.cast(d) * F.lit(Decimal(10**22)).cast(d)
+           + partition.cast(d) * F.lit(Decimal(10**17)).cast(d)
+           + offset.cast(d) * F.lit(Decimal(10**5)).cast(d)
+           + (F.lit(_KEY_LIMITS["pos"] - 1) - pos).cast(d)).cast(d)
+    return F.when(inside, key).otherwise(F.raise_error(F.lit("bar version key out of range")).cast(d))
+
+
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, ts) from the latest message (record time, partition,
     offset), the lowest position within it.  Repeated records change nothing."""
-    order = [F.col(c) for c in VERSION_ORDER] + [-F.col("pos")]
-    return latest_version(bars, ["symbol", "ts"], order, VALUE_FIELDS)
+    key = version_key(F.col("msg_time"), F.col("partition"), F.col("offset"), F.col("pos"))
+    staged = bars.withColumn("_key", key)
+    return staged.groupBy("symbol", "ts").agg(*[F.max_by(f, "_key").alias(f) for f in VALUE_FIELDS])
 
 
 def ohlcv_aggregate(df: DataFrame, keys: Sequence[Column | str], order: Column,
