@@ -21,6 +21,9 @@ from barflow.operators import messages as M
 from barflow.schemas import ARRAY_FIELDS, PRICE, PRICE_FIELDS
 
 VALUE_FIELDS = PRICE_FIELDS + ("volume",)
+BARS_SCHEMA_DDL = ("symbol string, ts timestamp_ntz, open decimal(18,4), high decimal(18,4), "
+                   "low decimal(18,4), close decimal(18,4), volume bigint, msg_time timestamp, "
+                   "partition int, offset bigint, pos int")
 BAR_COLUMNS = ("symbol", "ts") + VALUE_FIELDS
 # Order of bar versions: a later message wins; within one message the lowest position.
 VERSION_ORDER = ("msg_time", "partition", "offset")
