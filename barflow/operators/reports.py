@@ -134,7 +134,7 @@ def bar_gaps(latest: DataFrame) -> DataFrame:
     with_prev = latest.select("symbol", "ts", prev.alias("prev_ts"))
     gaps = with_prev.filter(F.col("prev_ts").isNotNull()
                             & (F.col("ts") > F.col("prev_ts") + slot))
-    seconds = F.unix_seconds(F.col("ts").cast("timestamp")) - F.unix_seconds(F.col("prev_ts").cast("timestamp"))
+    seconds = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))  # wall clock, no zone
     missing = (F.floor(seconds / F.lit(60 * BAR_SLOT_MINUTES)) - 1)
     adjust = F.when(seconds % (60 * BAR_SLOT_MINUTES) == 0, F.lit(0)).otherwise(F.lit(1))
     return gaps.select("symbol", (F.col("prev_ts") + slot).alias("gap_start"),
