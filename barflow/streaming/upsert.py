@@ -31,7 +31,7 @@ class KeyedTable:
     def _stored(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.parquet(self.path)
-        except Exception as exc:  # noqa: BLE001 - no generation written yet
+        except Exception as exc:  # no generation written yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise

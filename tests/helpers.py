@@ -1,4 +1,4 @@
-"""Builders of small inputs for the tests."""
+"""Builders of small inputs for the tests; every value is made up."""
 
 from __future__ import annotations
 
