@@ -187,8 +187,7 @@ def bars_from_ticks(ticks: DataFrame, interval: str = "5 minutes") -> DataFrame:
 def archive_bars(archive: DataFrame) -> DataFrame:
     """Typed bars of every archived message, each tagged with its blob."""
     msgs = M.decode_messages(archive, value_col="data")  # rejected rows carry NULL arrays
-    typed = type_bars(M.explode_bars(msgs, keep=("blob_url", "last_modified")))
-    return typed.filter(F.col("reason").isNull()).drop("reason")
+    return accepted_bars(msgs, keep=("blob_url", "last_modified"))
 
 
 def archive_to_bars(archive: DataFrame) -> DataFrame:
@@ -202,8 +201,7 @@ def snapshot_bars(snapshot: DataFrame) -> DataFrame:
     """Typed bars unpacked from the all-text snapshot; repeats stay repeats."""
     parsed = M.parse_snapshot(snapshot).filter(F.col("symbol").isNotNull())
     parsed = parsed.withColumn("symbol", clean_symbol(F.col("symbol")))
-    typed = type_bars(M.explode_bars(parsed, keep=()))
-    return typed.filter(F.col("reason").isNull()).select(*BAR_COLUMNS)
+    return accepted_bars(parsed, keep=()).select(*BAR_COLUMNS)
 
 
 def daily_document_bars(dumps: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 def accepted_messages(records: DataFrame, clean: bool = True) -> DataFrame:
     """Decoded messages of accepted records, with their record position and time."""
-    return decoded_messages(records, clean).filter(F.col("reason").isNull()).drop("reason")
+    from barflow.operators.filtering import accepted
+    return accepted(decoded_messages(records, clean)).drop("reason")
 
 
 def decoded_messages(records: DataFrame, clean: bool = True) -> DataFrame:

@@ -67,25 +67,18 @@ def capture_freshness(listings: DataFrame, responses: DataFrame, latest: DataFra
 def symbol_coverage(listings: DataFrame, intraday: DataFrame, daily: DataFrame,
                     archived: DataFrame) -> DataFrame:
     """Which symbols have intraday bars, daily bars and archived bars, and which appear
-    without a listing."""
-    lst = listings.select(clean_symbol(F.col("symbol")).alias("symbol"),
-                          F.lit(True).alias("listed"), F.coalesce(F.col("tracked"), F.lit(False)).alias("tracked"))
+    without a listing.  Each input is reduced to one count per symbol, and the four
+    small tables are combined with full outer joins, so every input is read once."""
+    lst = listings.groupBy(clean_symbol(F.col("symbol")).alias("symbol")).agg(
+        F.lit(True).alias("listed"), F.max(F.coalesce(F.col("tracked"), F.lit(False))).alias("tracked"))
 
     def counts(df, name):
         return df.groupBy(clean_symbol(F.col("symbol")).alias("symbol")).agg(F.count(F.lit(1)).alias(name))
 
-    parts = [lst.select("symbol")]
-    parts += [df.select(clean_symbol(F.col("symbol")).alias("symbol")).distinct()
-              for df in (intraday, daily, archived)]
-    symbols = parts[0]
-    for p in parts[1:]:
-        symbols = symbols.unionByName(p)
-    symbols = symbols.filter(F.col("symbol").isNotNull()).distinct()
-    out = (symbols.join(lst.groupBy("symbol").agg(F.max("listed").alias("listed"),
-                                                  F.max("tracked").alias("tracked")), "symbol", "left")
-           .join(counts(intraday, "intraday_bars"), "symbol", "left")
-           .join(counts(daily, "daily_bars"), "symbol", "left")
-           .join(counts(archived, "archived_bars"), "symbol", "left"))
+    out = (lst.join(counts(intraday, "intraday_bars"), "symbol", "full")
+           .join(counts(daily, "daily_bars"), "symbol", "full")
+           .join(counts(archived, "archived_bars"), "symbol", "full")
+           .filter(F.col("symbol").isNotNull()))
     return out.select("symbol",
                       F.coalesce("listed", F.lit(False)).alias("listed"),
                       F.coalesce("tracked", F.lit(False)).alias("tracked"),

@@ -115,7 +115,8 @@ def document_entries(docs: DataFrame, body: Column, series: Column,
 
 
 def accepted_responses(responses: DataFrame) -> DataFrame:
-    return classify_responses(responses).filter(F.col("reason").isNull())
+    from barflow.operators.filtering import accepted
+    return accepted(classify_responses(responses))
 
 
 def flatten_series(responses: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import indicators as I
 from barflow.operators.sequence import number_rows
+from barflow.session import materialize
 
 CHANGE_LAGS = 5
 HOLDOUT = 0.2
@@ -48,7 +49,8 @@ def direction_features(latest: DataFrame) -> DataFrame:
 
 
 def next_bar_direction(latest: DataFrame) -> DataFrame:
-    feats = _holdout_flag(direction_features(latest), "ts", F.to_date("ts"))
+    # Stored once: the iterative fit and the scoring read the features many times.
+    feats = materialize(_holdout_flag(direction_features(latest), "ts", F.to_date("ts")), "direction_features")
     cols = ["rsi", "change"] + [f"change_lag{k}" for k in range(1, CHANGE_LAGS + 1)]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     assembled = assembled.withColumn("label", F.col("up").cast("double"))
@@ -93,7 +95,7 @@ def price_forecast(intraday_daily: DataFrame, provider_daily: DataFrame) -> Data
     feats = forecast_features(daily_series(intraday_daily, provider_daily))
     cols = ["ret"] + [f"ret_lag{k}" for k in range(1, CHANGE_LAGS + 1)] + ["rsi"]
     ready = feats.filter(F.col("ret").isNotNull()).fillna(0.0, subset=cols[1:])
-    ready = _holdout_flag(ready, "day", F.trunc("day", "month"))
+    ready = materialize(_holdout_flag(ready, "day", F.trunc("day", "month")), "forecast_features")
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(ready)
     train = assembled.filter(~F.col("is_test") & F.col("next_ret").isNotNull())
     model = LinearRegression(labelCol="next_ret", regParam=0.1, elasticNetParam=0.0).fit(train)

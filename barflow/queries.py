@@ -536,7 +536,8 @@ def price_forecast(spark, data_dir):
 
 def live_monitoring_dashboard(spark, data_dir):
     from barflow.plans import analysis, dashboard
-    return dashboard.board(analysis.analyse(latest(spark, data_dir)))
+    from barflow.session import materialize
+    return dashboard.board(materialize(analysis.analyse(latest(spark, data_dir)), "board_input"))
 
 
 def intraday_vwap(spark, data_dir):

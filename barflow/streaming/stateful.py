@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from barflow.functions.time import bucket_start
 from barflow.operators.indicators import RSI_PERIOD
 from barflow.schemas import PRICE
 from barflow.streaming.ingest import run_until_drained
@@ -109,40 +108,60 @@ SLOT_OUT = T.StructType([
     T.StructField("last_volume", T.LongType()),
 ])
 SLOT_STATE = T.StructType([T.StructField("versions", T.StringType())])
+_VERSION_COLUMNS = ["ts_us", "m", "p", "o", "npos", "close", "volume"]
 
 
-def _slot_function(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    symbol, slot = key
-    versions = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            ts_key = str(int(pd.Timestamp(row.ts).value // 1000))
-            order = [int(pd.Timestamp(row.msg_time).value // 1000), int(row.partition), int(row.offset), -int(row.pos)]
-            close = None if row.close is None or pd.isna(row.close) else str(row.close)
-            volume = None if row.volume is None or pd.isna(row.volume) else int(row.volume)
-            held = versions.get(ts_key)
-            if held is None or order > held[0]:
-                versions[ts_key] = [order, close, volume]
-    state.update((json.dumps(versions),))
-    last_key = max(versions, key=int)
-    vols = [v[2] for v in versions.values() if v[2] is not None]
-    last = versions[last_key]
-    yield pd.DataFrame([{
-        "symbol": symbol, "slot": slot, "bars": len(versions),
-        "volume": sum(vols) if vols else None,
-        "last_ts": pd.Timestamp(int(last_key), unit="us"),
-        "last_close": None if last[1] is None else Decimal(last[1]),
-        "last_volume": last[2],
-    }])
-
-
-def slot_summaries(bars: DataFrame, slot: F.Column) -> DataFrame:
+def slot_function(slot_us: int):
+    """State per (symbol, day): the latest version of every bar time of the day.  Each
+    update re-emits the summaries of the day's slots of ``slot_us`` microseconds."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        symbol, _day = key
+        pdf = pd.concat(list(batches), ignore_index=True)
+        new = pd.DataFrame({
+            "ts_us": _micros(pdf["ts"]),
+            "m": _micros(pdf["msg_time"].dt.tz_localize(None) if getattr(pdf["msg_time"].dt, "tz", None)
+                         else pdf["msg_time"]),
+            "p": pdf["partition"].astype("int64"),
+            "o": pdf["offset"].astype("int64"),
+            "npos": -pdf["pos"].astype("int64"),
+            "close": [None if c is None or pd.isna(c) else str(c) for c in pdf["close"]],
+            "volume": pdf["volume"].astype("Int64"),
+        })
+        if state.exists:
+            old = pd.DataFrame(json.loads(state.get[0]), columns=_VERSION_COLUMNS)
+            old["volume"] = old["volume"].astype("Int64")
+            new = pd.concat([old, new], ignore_index=True)
+        held = (new.sort_values(["ts_us", "m", "p", "o", "npos"], kind="mergesort")
+                .drop_duplicates("ts_us", keep="last"))
+        state.update((json.dumps([[None if pd.isna(v) else (int(v) if k != "close" else v)
+                                   for k, v in zip(_VERSION_COLUMNS, row)]
+                                  for row in held[_VERSION_COLUMNS].itertuples(index=False)]),))
+        held = held.assign(slot=(held["ts_us"] // slot_us) * slot_us)
+        out = []
+        for slot, g in held.groupby("slot", sort=True):
+            last = g.loc[g["ts_us"].idxmax()]
+            vols = g["volume"].dropna()
+            out.append({
+                "symbol": symbol, "slot": pd.Timestamp(int(slot), unit="us"), "bars": len(g),
+                "volume": int(vols.sum()) if len(vols) else None,
+                "last_ts": pd.Timestamp(int(last["ts_us"]), unit="us"),
+                "last_close": None if last["close"] is None else Decimal(last["close"]),
+                "last_volume": None if pd.isna(last["volume"]) else int(last["volume"]),
+            })
+        yield pd.DataFrame(out, columns=[f.name for f in SLOT_OUT.fields])
+
+    return update
+
+
+def slot_summaries(bars: DataFrame, slot_us: int) -> DataFrame:
     """Per (symbol, slot) summary of the latest version of every bar time in the slot,
-    re-emitted whenever the slot changes (update output)."""
-    keyed = bars.select("symbol", slot.alias("slot"), "ts", "close", "volume",
+    re-emitted whenever the slot's day changes (update output).  State is kept per
+    (symbol, day), which bounds it by a day's bars."""
+    keyed = bars.select("symbol", F.to_date("ts").alias("day"), "ts", "close", "volume",
                         "msg_time", "partition", "offset", "pos")
-    return keyed.groupBy("symbol", "slot").applyInPandasWithState(
-        _slot_function, SLOT_OUT, SLOT_STATE, "update", GroupStateTimeout.NoTimeout)
+    return keyed.groupBy("symbol", "day").applyInPandasWithState(
+        slot_function(slot_us), SLOT_OUT, SLOT_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def write_updates(updates: DataFrame, path: str, checkpoint: str) -> None:
@@ -162,12 +181,16 @@ def read_latest_updates(spark: SparkSession, path: str, keys: list[str]) -> Data
     return latest.select(*keys, "_r.*").drop("batch")
 
 
+HOUR_US = 3_600_000_000
+DAY_US = 24 * HOUR_US
+
+
 def hourly_volume(bars: DataFrame) -> DataFrame:
-    return slot_summaries(bars, bucket_start(F.col("ts"), "1 hour"))
+    return slot_summaries(bars, HOUR_US)
 
 
 def daily_slots(bars: DataFrame) -> DataFrame:
-    return slot_summaries(bars, bucket_start(F.col("ts"), "1 day"))
+    return slot_summaries(bars, DAY_US)
 
 
 def latest_close_from_slots(slots: DataFrame) -> DataFrame:
