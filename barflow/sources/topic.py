@@ -31,11 +31,15 @@ class TopicSpec:
 def read_topic(spark: SparkSession, spec: TopicSpec, streaming: bool = False,
                starting_offsets: str = "earliest",
                max_records_per_trigger: int | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """All retained records of the topic, from the earliest offset by default.
 
     A stream without a checkpoint would start at the latest offset and miss what was
     already published; callers always give a checkpoint location to the sink.
+    ``min_partitions`` splits Kafka offset ranges so that a topic with few partitions
+    (or one hot partition) is still read by many tasks; ``max_records_per_trigger``
+    bounds a micro-batch, and with it the per-key groups of stateful operators.
     """
     if spec.bootstrap_servers:
         reader = spark.readStream if streaming else spark.read
@@ -45,6 +49,8 @@ def read_topic(spark: SparkSession, spec: TopicSpec, streaming: bool = False,
                   .option("startingOffsets", starting_offsets))
         if streaming and max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_records_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         for k, v in spec.options.items():
             reader = reader.option(k, v)
         return reader.load()

@@ -108,47 +108,37 @@ SLOT_OUT = T.StructType([
     T.StructField("last_volume", T.LongType()),
 ])
 SLOT_STATE = T.StructType([T.StructField("versions", T.StringType())])
-_VERSION_COLUMNS = ["ts_us", "m", "p", "o", "npos", "close", "volume"]
 
 
 def slot_function(slot_us: int):
-    """State per (symbol, day): the latest version of every bar time of the day.  Each
+    """State per (symbol, day): the latest version of every bar time of the day, as a
+    map of bar time to (record time, partition, offset, -position, close, volume).  Each
     update re-emits the summaries of the day's slots of ``slot_us`` microseconds."""
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         symbol, _day = key
-        pdf = pd.concat(list(batches), ignore_index=True)
-        new = pd.DataFrame({
-            "ts_us": _micros(pdf["ts"]),
-            "m": _micros(pdf["msg_time"].dt.tz_localize(None) if getattr(pdf["msg_time"].dt, "tz", None)
-                         else pdf["msg_time"]),
-            "p": pdf["partition"].astype("int64"),
-            "o": pdf["offset"].astype("int64"),
-            "npos": -pdf["pos"].astype("int64"),
-            "close": [None if c is None or pd.isna(c) else str(c) for c in pdf["close"]],
-            "volume": pdf["volume"].astype("Int64"),
-        })
-        if state.exists:
-            old = pd.DataFrame(json.loads(state.get[0]), columns=_VERSION_COLUMNS)
-            old["volume"] = old["volume"].astype("Int64")
-            new = pd.concat([old, new], ignore_index=True)
-        held = (new.sort_values(["ts_us", "m", "p", "o", "npos"], kind="mergesort")
-                .drop_duplicates("ts_us", keep="last"))
-        state.update((json.dumps([[None if pd.isna(v) else (int(v) if k != "close" else v)
-                                   for k, v in zip(_VERSION_COLUMNS, row)]
-                                  for row in held[_VERSION_COLUMNS].itertuples(index=False)]),))
-        held = held.assign(slot=(held["ts_us"] // slot_us) * slot_us)
+        versions = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
+        for pdf in batches:
+            ts_us = _micros(pdf["ts"]).tolist()
+            m_us = _micros(pdf["msg_time"]).tolist()
+            for t, m, p, o, pos, c, v in zip(ts_us, m_us, pdf["partition"].tolist(), pdf["offset"].tolist(),
+                                             pdf["pos"].tolist(), pdf["close"].tolist(), pdf["volume"].tolist()):
+                order = [m, int(p), int(o), -int(pos)]
+                held = versions.get(t)
+                if held is None or order > held[:4]:
+                    close = None if c is None or (isinstance(c, float) and c != c) else str(c)
+                    vol = None if v is None or (isinstance(v, float) and v != v) else int(v)
+                    versions[t] = order + [close, vol]
+        state.update((json.dumps(versions),))
+        slots: dict[int, list] = {}
+        for t in sorted(versions):
+            slots.setdefault(t // slot_us * slot_us, []).append(t)
         out = []
-        for slot, g in held.groupby("slot", sort=True):
-            last = g.loc[g["ts_us"].idxmax()]
-            vols = g["volume"].dropna()
-            out.append({
-                "symbol": symbol, "slot": pd.Timestamp(int(slot), unit="us"), "bars": len(g),
-                "volume": int(vols.sum()) if len(vols) else None,
-                "last_ts": pd.Timestamp(int(last["ts_us"]), unit="us"),
-                "last_close": None if last["close"] is None else Decimal(last["close"]),
-                "last_volume": None if pd.isna(last["volume"]) else int(last["volume"]),
-            })
+        for slot, times in slots.items():
+            vols = [versions[t][5] for t in times if versions[t][5] is not None]
+            last = versions[times[-1]]
+            out.append((symbol, pd.Timestamp(slot, unit="us"), len(times), sum(vols) if vols else None,
+                        pd.Timestamp(times[-1], unit="us"), None if last[4] is None else Decimal(last[4]), last[5]))
         yield pd.DataFrame(out, columns=[f.name for f in SLOT_OUT.fields])
 
     return update
