@@ -33,12 +33,19 @@ def run_until_drained(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
-    """Append a stream to a file table with exactly-once commits, processing all
-    available input and then stopping."""
-    return run_until_drained(
-        df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start())
+def start(writer, processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream writer: with ``processing_time`` (e.g. '1 minute') it keeps running
+    and the query is returned; without, it processes all available input and stops."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return run_until_drained(writer.trigger(availableNow=True).start())
+
+
+def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Append a stream to a file table with exactly-once commits (see ``start``)."""
+    return start(df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
+                 .outputMode("append"), processing_time)
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +59,8 @@ def drain_to_bars(spark: SparkSession, records: DataFrame, table: str, checkpoin
     return read_bar_table(spark, table)
 
 
-def ingest_with_quarantine(spark: SparkSession, records: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def ingest_with_quarantine(spark: SparkSession, records: DataFrame, root: str, checkpoint: str,
+                           processing_time: str | None = None) -> StreamingQuery:
     """Decode each micro-batch once; append accepted bars to ``root/bars`` and rejected
     records and bars, with reason, to ``root/quarantine``."""
 
@@ -71,9 +79,8 @@ def ingest_with_quarantine(spark: SparkSession, records: DataFrame, root: str, c
         finally:
             decoded.unpersist()
 
-    return run_until_drained(
-        records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start())
+    return start(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint),
+                 processing_time)
 
 
 def read_ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -101,3 +108,13 @@ def message_table(spark: SparkSession, records: DataFrame, name: str, path: str,
                       .option("checkpointLocation", checkpoint).outputMode("append")
                       .trigger(availableNow=True).toTable(name))
     return spark.table(name).dropDuplicates(["msg_partition", "msg_offset"])
+
+
+def preview_stream(df: DataFrame, n: int = 20, checkpoint: str | None = None) -> StreamingQuery:
+    """Print up to ``n`` rows of every micro-batch, untruncated, on the console (for
+    watching a stream while developing; returns the running query)."""
+    writer = (df.writeStream.format("console").option("numRows", n).option("truncate", "false")
+              .outputMode("append"))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barflow.operators.indicators import RSI_PERIOD
 from barflow.schemas import PRICE
-from barflow.streaming.ingest import run_until_drained
+from barflow.streaming.ingest import start
 
 RSI_OUT = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -154,14 +154,14 @@ def slot_summaries(bars: DataFrame, slot_us: int) -> DataFrame:
         slot_function(slot_us), SLOT_OUT, SLOT_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
-def write_updates(updates: DataFrame, path: str, checkpoint: str) -> None:
+def write_updates(updates: DataFrame, path: str, checkpoint: str, processing_time: str | None = None):
     """Store every emitted update with its batch id (idempotent on replay)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    run_until_drained(updates.writeStream.outputMode("update").foreachBatch(write_batch)
-                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(updates.writeStream.outputMode("update").foreachBatch(write_batch)
+                 .option("checkpointLocation", checkpoint), processing_time)
 
 
 def read_latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -82,12 +82,12 @@ def daily_bar_table(path: str) -> KeyedTable:
         columns=DAILY_VALUE_COLUMNS, part=lambda: F.trunc(F.col("day"), "month"))
 
 
-def merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    """Merge each micro-batch of a stream into ``table`` until the input is drained."""
-    from barflow.streaming.ingest import run_until_drained
+def merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, processing_time: str | None = None):
+    """Merge each micro-batch of a stream into ``table`` (see ``ingest.start``)."""
+    from barflow.streaming.ingest import start
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.sparkSession, batch, batch_id)
 
-    run_until_drained(stream.writeStream.foreachBatch(merge_batch)
-                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint),
+                 processing_time)

@@ -45,3 +45,24 @@ def test_replay_resumes_from_last_commit(spark):
         assert r["offset"] >= points[r["partition"]]
     nxt = replay.progress(consumed, group, "t", "m").collect()
     assert all(c["committed_offset"] > points[c["partition"]] for c in nxt)
+
+
+def test_raw_landing_keeps_bodies_byte_for_byte(spark, scratch):
+    responses = read_table(spark, data_dir("sf0.001"), "quote_responses")
+    back = {r["response_id"]: r for r in capture.land_daily(spark, responses, f"{scratch}/landing").collect()}
+    src = {r["response_id"]: r["body"] for r in responses.collect()}
+    names = {r["response_id"]: r["file_name"] for r in Q.capture_name(spark, data_dir("sf0.001")).collect()}
+    accepted = {r["response_id"] for r in Q.filter_series_key(spark, data_dir("sf0.001")).collect()
+                if r["reason"] is None and r["series"] == "daily"}
+    assert set(back) == accepted
+    for rid, row in back.items():
+        assert row["body"] == src[rid] and row["file_name"] == names[rid]
+    assert any("\n" in row["body"] for row in back.values())
+
+
+def test_archive_round_trip_equals_packed(spark, scratch):
+    responses = read_table(spark, data_dir("sf0.001"), "quote_responses")
+    back = capture.archive_packed(spark, responses, f"{scratch}/archive")
+    packed = Q.pack_bars(spark, data_dir("sf0.001"))
+    cols = ["symbol", "timeseries", "open", "high", "low", "close", "volume"]
+    assert sorted(map(tuple, back.select(*cols).collect())) == sorted(map(tuple, packed.select(*cols).collect()))
