@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.text import clean_symbol, collapse_spaces
-from barflow.operators.indicators import series_blocks
 from barflow.operators.messages import decode_messages
 from barflow.operators.responses import classify_responses
 from barflow.operators.sequence import block_window, core_rows
