@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barflow.operators import bars as B
 from barflow.operators import indicators as I
 from barflow.operators import messages as M
-from barflow.schemas import ARRAY_FIELDS, VALUE_TEXT_FORMAT
+from barflow.schemas import VALUE_TEXT_FORMAT
 
 
 def pack_daily_messages(bars: DataFrame) -> DataFrame:
@@ -54,8 +54,6 @@ def events_close_rsi(events: DataFrame) -> DataFrame:
     return scored.select("symbol", "ts", F.col("close").cast("double").alias("close"), "rsi")
 
 
-__all__ = ["events_close_rsi", "pack_daily_messages", "as_topic_records", "ARRAY_FIELDS"]
-
 
 # SQL restatement (DuckDB dialect) used to check the slice: packing and unpacking are
 # the identity on bars, so the result is the RSI of the tick bars.

@@ -46,7 +46,7 @@ def _micros(ts: pd.Series) -> pd.Series:
 def _latest_per_ts(pdf: pd.DataFrame) -> pd.DataFrame:
     """One row per ts: the version of the latest message, lowest position within it."""
     pdf = pdf.assign(_npos=-pdf["pos"].astype("int64"))
-    pdf = pdf.sort_values(["ts", "msg_time", "partition", "offset", "_npos"], kind="mergesort")
+    pdf = pdf.sort_values(["ts", "msg_us", "partition", "offset", "_npos"], kind="mergesort")
     return pdf.drop_duplicates("ts", keep="last").drop(columns="_npos")
 
 
@@ -93,7 +93,9 @@ def rsi_state_function(n: int):
 
 def streaming_rsi(bars: DataFrame, n: int = RSI_PERIOD) -> DataFrame:
     """RSI per symbol kept up to date as bars stream in (append output)."""
-    cols = bars.select("symbol", "ts", "close", "msg_time", "partition", "offset", "pos")
+    # Record times travel as epoch microseconds, independent of the session time zone.
+    cols = bars.select("symbol", "ts", "close", F.unix_micros("msg_time").alias("msg_us"),
+                       "partition", "offset", "pos")
     return cols.groupBy("symbol").applyInPandasWithState(
         rsi_state_function(n), RSI_OUT, RSI_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -120,7 +122,7 @@ def slot_function(slot_us: int):
         versions = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
         for pdf in batches:
             ts_us = _micros(pdf["ts"]).tolist()
-            m_us = _micros(pdf["msg_time"]).tolist()
+            m_us = pdf["msg_us"].tolist()
             for t, m, p, o, pos, c, v in zip(ts_us, m_us, pdf["partition"].tolist(), pdf["offset"].tolist(),
                                              pdf["pos"].tolist(), pdf["close"].tolist(), pdf["volume"].tolist()):
                 order = [m, int(p), int(o), -int(pos)]
@@ -149,7 +151,7 @@ def slot_summaries(bars: DataFrame, slot_us: int) -> DataFrame:
     re-emitted whenever the slot's day changes (update output).  State is kept per
     (symbol, day), which bounds it by a day's bars."""
     keyed = bars.select("symbol", F.to_date("ts").alias("day"), "ts", "close", "volume",
-                        "msg_time", "partition", "offset", "pos")
+                        F.unix_micros("msg_time").alias("msg_us"), "partition", "offset", "pos")
     return keyed.groupBy("symbol", "day").applyInPandasWithState(
         slot_function(slot_us), SLOT_OUT, SLOT_STATE, "update", GroupStateTimeout.NoTimeout)
 
