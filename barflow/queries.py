@@ -38,8 +38,9 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct topic records: a record read twice counts once."""
-    return distinct_records(topic(spark, data_dir))
+    """Distinct topic records: a record read twice counts once.  The de-duplicating
+    shuffle already spreads the records over the cluster, so the scan is not spread."""
+    return distinct_records(_read_table(spark, data_dir, "market_topic"))
 
 
 def messages(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
