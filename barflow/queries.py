@@ -74,37 +74,45 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
 # Responses
 
 def filter_status(spark, data_dir):
+    """Every response with whether its HTTP status passes (200) and why not."""
     return R.filter_status(responses(spark, data_dir))
 
 
 def filter_series_key(spark, data_dir):
+    """Every response classified by status, JSON validity and series key, with its bar count."""
     return R.classify_responses(responses(spark, data_dir)).select(
         "response_id", "symbol", "series", "reason", "bar_count")
 
 
 def flatten_series(spark, data_dir):
+    """One text row per distinct bar time of each accepted provider document, in document order."""
     return R.flatten_series(responses(spark, data_dir)).select(
         "response_id", "pos", "symbol", *ARRAY_FIELDS)
 
 
 def pack_bars(spark, data_dir):
+    """One packed message (symbol and six aligned arrays) per accepted intraday document with bars."""
     return R.pack_documents(responses(spark, data_dir))
 
 
 def json_encode(spark, data_dir):
+    """The JSON text of every packed message."""
     return M.encode_messages(R.pack_documents(responses(spark, data_dir)), keep=("response_id",))
 
 
 def capture_name(spark, data_dir):
+    """Archive object name and daily file name of each accepted capture."""
     return R.capture_names(responses(spark, data_dir))
 
 
 def source_intraday(spark, data_dir):
+    """The latest intraday response of every tracked, active symbol (or a no_response row)."""
     universe = R.capture_universe(read_table(spark, data_dir, "listings"))
     return R.latest_response_per_symbol(universe, responses(spark, data_dir), "intraday")
 
 
 def source_daily(spark, data_dir):
+    """The latest daily response of every tracked, active symbol (or a no_response row)."""
     universe = R.capture_universe(read_table(spark, data_dir, "listings"))
     return R.latest_response_per_symbol(universe, responses(spark, data_dir), "daily")
 
@@ -113,31 +121,38 @@ def source_daily(spark, data_dir):
 # Topic records and messages
 
 def json_decode(spark, data_dir):
+    """Every distinct topic record decoded into the seven message fields, with a rejection reason."""
     return M.json_decode(records(spark, data_dir))
 
 
 def filter_malformed(spark, data_dir):
+    """Every distinct topic record marked accepted or rejected with its reason and key text."""
     return M.classify_records(records(spark, data_dir))
 
 
 def project_message(spark, data_dir):
+    """Accepted messages with their fields as columns and their record position."""
     return M.project_message(messages(spark, data_dir))
 
 
 def zip_arrays(spark, data_dir):
+    """Accepted messages with their six arrays aligned into one array of bar records."""
     return M.zip_bars(messages(spark, data_dir))
 
 
 def explode_bars(spark, data_dir):
+    """One text row per bar position of every accepted message."""
     return M.explode_bars(unfiltered_messages(spark, data_dir)).select(
         "symbol", "partition", "offset", "msg_time", "pos", *ARRAY_FIELDS)
 
 
 def project_bars(spark, data_dir):
+    """Every accepted, typed bar version, one row per (partition, offset, pos)."""
     return bar_versions(spark, data_dir)
 
 
 def parse_timestamp(spark, data_dir):
+    """Every bar time text of accepted messages with its parsed wall-clock time."""
     from barflow.functions.time import parse_bar_time
 
     ex = M.explode_bars(unfiltered_messages(spark, data_dir))
@@ -147,15 +162,18 @@ def parse_timestamp(spark, data_dir):
 
 
 def cast_numeric(spark, data_dir):
+    """Every bar of accepted messages with typed prices and volume, or bad_value."""
     typed = B.type_bars(M.explode_bars(unfiltered_messages(spark, data_dir)))
     return typed.select("partition", "offset", "pos", *B.VALUE_FIELDS, "reason")
 
 
 def latest_bars(spark, data_dir):
+    """One bar per (symbol, ts): the latest version."""
     return latest(spark, data_dir)
 
 
 def json_decode_dynamic(spark, data_dir):
+    """Every distinct record value decoded as any JSON value: kind, compact text, key count."""
     return M.decode_dynamic(records(spark, data_dir))
 
 
@@ -163,62 +181,77 @@ def json_decode_dynamic(spark, data_dir):
 # Indicators and chart datasets
 
 def price_change(spark, data_dir):
+    """Close minus the previous close per symbol in time order."""
     return I.price_change(latest(spark, data_dir))
 
 
 def gain_loss(spark, data_dir):
+    """Each bar's change split into a non-negative gain and loss."""
     return I.gain_loss(latest(spark, data_dir))
 
 
 def rolling_mean(spark, data_dir):
+    """Mean gain and loss over each symbol's last 14 bars."""
     return I.rolling_mean(latest(spark, data_dir))
 
 
 def rsi(spark, data_dir):
+    """The 14-bar RSI per symbol in bar-time order."""
     return I.rsi(latest(spark, data_dir))
 
 
 def rsi_arrival_order(spark, data_dir):
+    """The 14-row RSI per symbol in message arrival order over every bar version."""
     return I.rsi_arrival_order(bar_versions(spark, data_dir))
 
 
 def moving_average(spark, data_dir, n: int = I.RSI_PERIOD):
+    """Simple moving average of close over the last n bars per symbol."""
     return I.moving_average(latest(spark, data_dir), n)
 
 
 def ema_close(spark, data_dir, n: int = I.RSI_PERIOD):
+    """Exponential moving average of close per symbol."""
     return I.ema_close(latest(spark, data_dir), n)
 
 
 def rsi_zones(spark, data_dir):
+    """Each bar's RSI labelled overbought, oversold or neutral."""
     return I.rsi_zones(I.rsi(latest(spark, data_dir)))
 
 
 def rsi_zone_crossings(spark, data_dir):
+    """One event per change of RSI zone per symbol."""
     return I.zone_crossings(rsi_zones(spark, data_dir))
 
 
 def series_close(spark, data_dir, **filters):
+    """Close per symbol and bar time (closing-price chart)."""
     return S.series_close(latest(spark, data_dir), **filters)
 
 
 def series_candlestick(spark, data_dir, **filters):
+    """Open, high, low and close per bar (candlestick chart)."""
     return S.series_candlestick(latest(spark, data_dir), **filters)
 
 
 def series_prices(spark, data_dir, **filters):
+    """Open, low and close of every bar in long form (price-lines chart)."""
     return S.series_prices(latest(spark, data_dir), **filters)
 
 
 def series_volume(spark, data_dir, **filters):
+    """Volume per bar (volume chart)."""
     return S.series_volume(latest(spark, data_dir), **filters)
 
 
 def series_close_rsi(spark, data_dir, **filters):
+    """Close and RSI per bar on one time axis (close-with-RSI chart)."""
     return S.series_close_rsi(I.rsi(latest(spark, data_dir)), **filters)
 
 
 def preview_bars(spark, data_dir, n: int = 20):
+    """The first n latest bars by (symbol, ts)."""
     return S.preview(latest(spark, data_dir), n)
 
 
@@ -226,22 +259,27 @@ def preview_bars(spark, data_dir, n: int = 20):
 # Stored documents and snapshots
 
 def archive_to_bars(spark, data_dir):
+    """One typed bar per (symbol, ts) from the archived messages, the latest blob winning."""
     return B.archive_to_bars(read_table(spark, data_dir, "blob_archive"))
 
 
 def daily_dumps_to_bars(spark, data_dir):
+    """One daily bar per (symbol, day) from the landed daily documents, the latest file winning."""
     return B.daily_dumps_to_bars(read_table(spark, data_dir, "daily_dumps"))
 
 
 def snapshot_to_bars(spark, data_dir):
+    """Typed bars unpacked from the all-text message snapshot."""
     return B.snapshot_bars(read_table(spark, data_dir, "topic_snapshot"))
 
 
 def parse_array_text(spark, data_dir):
+    """The snapshot's array texts turned back into arrays."""
     return M.parse_snapshot(read_table(spark, data_dir, "topic_snapshot"))
 
 
 def strip_quotes(spark, data_dir):
+    """The comma-split elements of the snapshot's close text, without surrounding quotes."""
     return M.split_array_text(read_table(spark, data_dir, "topic_snapshot"), "close")
 
 
@@ -249,14 +287,17 @@ def strip_quotes(spark, data_dir):
 # Bar building and resampling
 
 def bars_from_ticks(spark, data_dir, interval: str = "5 minutes"):
+    """OHLCV bars of an interval built from tick events."""
     return B.bars_from_ticks(B.ticks_from_events(read_table(spark, data_dir, "events")), interval)
 
 
 def resample_hourly(spark, data_dir):
+    """Hourly bars per symbol from latest 5-minute bars."""
     return B.resample(latest(spark, data_dir), "1 hour", "hour")
 
 
 def daily_from_intraday(spark, data_dir):
+    """Daily bars per symbol from latest intraday bars."""
     return B.daily_from_intraday(latest(spark, data_dir))
 
 
@@ -269,64 +310,79 @@ def _rep():
 
 
 def response_quality_report(spark, data_dir):
+    """Responses per requested symbol, series and outcome."""
     return _rep().response_quality(responses(spark, data_dir))
 
 
 def message_quality_report(spark, data_dir):
+    """Topic records and bad/good bars per partition and outcome."""
     return _rep().message_quality(records(spark, data_dir))
 
 
 def capture_freshness(spark, data_dir):
+    """Per tracked symbol: latest accepted capture, latest bar and failures."""
     return _rep().capture_freshness(read_table(spark, data_dir, "listings"), responses(spark, data_dir),
                                     latest(spark, data_dir))
 
 
 def symbol_universe_coverage(spark, data_dir):
+    """Which symbols have intraday, daily and archived bars, and whether they are listed."""
     return _rep().symbol_coverage(read_table(spark, data_dir, "listings"), latest(spark, data_dir),
                                   daily_dumps_to_bars(spark, data_dir), archive_to_bars(spark, data_dir))
 
 
 def commit_lag(spark, data_dir):
+    """Per consumer group and partition: last commit, end offset, lag and rewinds."""
     return _rep().commit_lag(read_table(spark, data_dir, "offset_commits"), topic(spark, data_dir))
 
 
 def bar_gaps(spark, data_dir):
+    """Runs of missing 5-minute bars within a symbol's day."""
     return _rep().bar_gaps(latest(spark, data_dir))
 
 
 def bar_revisions(spark, data_dir):
+    """Bars revised between messages: versions, first and last close."""
     return _rep().bar_revisions(bar_versions(spark, data_dir))
 
 
 def archive_duplicates(spark, data_dir):
+    """Messages archived more than once, and how many blob names misstate the symbol."""
     return _rep().archive_duplicates(read_table(spark, data_dir, "blob_archive"))
 
 
 def approx_volume_quantiles(spark, data_dir):
+    """Approximate median and 95th percentile of bar volume per symbol."""
     return _rep().volume_quantiles(latest(spark, data_dir))
 
 
 def approx_distinct_bars(spark, data_dir):
+    """Approximate distinct bar times and exact versions per symbol."""
     return _rep().distinct_bar_times(bar_versions(spark, data_dir))
 
 
 def daily_reconciliation(spark, data_dir):
+    """Provider daily bars against daily bars built from intraday bars."""
     return _rep().daily_reconciliation(daily_dumps_to_bars(spark, data_dir), daily_from_intraday(spark, data_dir))
 
 
 def daily_returns(spark, data_dir):
+    """Close-to-close daily return per symbol from the landed daily documents."""
     return _rep().daily_returns(daily_dumps_to_bars(spark, data_dir))
 
 
 def top_movers(spark, data_dir, k: int = 10):
+    """The k symbols with the largest absolute daily return per day."""
     return _rep().top_movers(daily_returns(spark, data_dir), k)
 
 
 def listing_join_bars(spark, data_dir):
+    """Daily intraday-derived bars with listing exchange, asset type and name."""
     return _rep().listing_join(daily_from_intraday(spark, data_dir), read_table(spark, data_dir, "listings"))
 
 
 def latest_rsi_by_symbol(spark, data_dir):
+    """Each symbol's last bar with close, RSI and zone."""
     zoned = I.rsi_zones(I.rsi(latest(spark, data_dir)))
     closes = I.rsi(latest(spark, data_dir)).select("symbol", "ts", "close")
     last = zoned.groupBy("symbol").agg(F.max_by(F.struct("ts", "rsi", "zone"), "ts").alias("_r"))
@@ -349,29 +405,34 @@ def _scratch(spark, name):
 
 
 def intraday_capture(spark, data_dir):
+    """The intraday capture job: validate, pack, publish keyed by symbol and archive once."""
     c = _capture()
     return c.intraday_capture(spark, responses(spark, data_dir),
                               c.CaptureLocations(_scratch(spark, "intraday_capture")))
 
 
 def daily_capture(spark, data_dir):
+    """The daily capture job: land every accepted daily document of the universe."""
     c = _capture()
     return c.daily_capture(spark, source_daily(spark, data_dir),
                            c.CaptureLocations(_scratch(spark, "daily_capture")))
 
 
 def sink_topic(spark, data_dir, topic_name: str = "marketdata"):
+    """Publish every packed message as a keyed topic record and read the records back."""
     from barflow.sources.topic import TopicSpec
     spec = TopicSpec(topic=topic_name, path=_scratch(spark, "sink_topic"))
     return _capture().publish_messages(spark, responses(spark, data_dir), spec)
 
 
 def sink_archive(spark, data_dir):
+    """Archive every packed message once by capture date and read the archive back."""
     back = _capture().archive_packed(spark, responses(spark, data_dir), _scratch(spark, "sink_archive"))
     return back.select("capture_date", "symbol", *ARRAY_FIELDS)
 
 
 def sink_raw_landing(spark, data_dir):
+    """Land every accepted daily document whole by capture date and read it back."""
     back = _capture().land_daily(spark, responses(spark, data_dir), _scratch(spark, "sink_raw_landing"))
     return back.select("response_id", "capture_date", "file_name", "body")
 
@@ -385,18 +446,21 @@ def _stream(spark, data_dir, name="market_topic"):
 
 
 def topic_stream_scan(spark, data_dir):
+    """Stream the topic from its first record and return every record once."""
     from barflow.streaming import ingest
     root = _scratch(spark, "topic_stream_scan")
     return ingest.scan_topic(spark, _stream(spark, data_dir), f"{root}/records", f"{root}/_checkpoint")
 
 
 def stream_drain(spark, data_dir):
+    """Stream the topic into a bar table until drained and return the bars."""
     from barflow.streaming import ingest
     root = _scratch(spark, "stream_drain")
     return ingest.drain_to_bars(spark, _stream(spark, data_dir), f"{root}/bars", f"{root}/_checkpoint")
 
 
 def topic_ingest_stream(spark, data_dir):
+    """Stream the topic into a bar table with a quarantine of rejects; return the bars."""
     from barflow.streaming import ingest
     root = _scratch(spark, "topic_ingest_stream")
     ingest.ingest_with_quarantine(spark, _stream(spark, data_dir), root, f"{root}/_checkpoint")
@@ -414,6 +478,7 @@ def sink_table(spark, data_dir, name: str | None = None):
 
 
 def streaming_rsi(spark, data_dir, n: int = I.RSI_PERIOD):
+    """RSI kept up to date per symbol as bars stream in."""
     from barflow.streaming import ingest, stateful
     root = _scratch(spark, "streaming_rsi")
     scored = stateful.streaming_rsi(ingest.bars_of_records(_stream(spark, data_dir)), n)
@@ -422,6 +487,7 @@ def streaming_rsi(spark, data_dir, n: int = I.RSI_PERIOD):
 
 
 def stream_latest_close(spark, data_dir):
+    """Per symbol, the latest bar time, close and volume, maintained as bars stream in."""
     from barflow.streaming import ingest, stateful
     root = _scratch(spark, "stream_latest_close")
     slots = stateful.daily_slots(ingest.bars_of_records(_stream(spark, data_dir)))
@@ -431,6 +497,7 @@ def stream_latest_close(spark, data_dir):
 
 
 def stream_volume_windows(spark, data_dir):
+    """Hourly volume per symbol, maintained as bars stream in."""
     from barflow.streaming import ingest, stateful
     root = _scratch(spark, "stream_volume_windows")
     slots = stateful.hourly_volume(ingest.bars_of_records(_stream(spark, data_dir)))
@@ -440,6 +507,7 @@ def stream_volume_windows(spark, data_dir):
 
 
 def bars_upsert(spark, data_dir):
+    """Merge streamed bars into a keyed bar table batch by batch; return the table."""
     from barflow.streaming import ingest, upsert
     root = _scratch(spark, "bars_upsert")
     table = upsert.bar_table(f"{root}/table")
@@ -448,6 +516,7 @@ def bars_upsert(spark, data_dir):
 
 
 def daily_bars_upsert(spark, data_dir):
+    """Merge landed daily documents into a keyed daily bar table; return the table."""
     from barflow.streaming import upsert
     root = _scratch(spark, "daily_bars_upsert")
     table = upsert.daily_bar_table(f"{root}/table")
@@ -460,6 +529,7 @@ def daily_bars_upsert(spark, data_dir):
 # Replay, analysis and the flagship slice
 
 def topic_replay(spark, data_dir):
+    """Every retained record decoded as UTF-8 text with whether it is one JSON value."""
     from barflow.plans import replay
     return replay.replay(records(spark, data_dir))
 
@@ -497,6 +567,7 @@ def market_analysis(spark, data_dir, charts_root: str | None = None):
 
 
 def events_close_rsi(spark, data_dir):
+    """Close and RSI from tick events through the whole pack/encode/decode/unpack path."""
     from barflow.plans.flagship import events_close_rsi as run
     return run(read_table(spark, data_dir, "events"))
 
@@ -526,16 +597,19 @@ def snapshot_sql(spark, data_dir, sql: str = SNAPSHOT_COUNTS_SQL):
 # Models and the monitoring board
 
 def next_bar_direction_model(spark, data_dir):
+    """Held-out probabilities that the next 5-minute close rises."""
     from barflow.plans import models
     return models.next_bar_direction(latest(spark, data_dir))
 
 
 def price_forecast(spark, data_dir):
+    """Held-out next-day close forecasts and each symbol's next-day forecast."""
     from barflow.plans import models
     return models.price_forecast(daily_from_intraday(spark, data_dir), daily_dumps_to_bars(spark, data_dir))
 
 
 def live_monitoring_dashboard(spark, data_dir):
+    """Per-symbol board of price, day move, volume, RSI, zone and alerts."""
     from barflow.plans import analysis, dashboard
     from barflow.session import materialize
     return dashboard.board(materialize(analysis.analyse(latest(spark, data_dir)), "board_input"))
