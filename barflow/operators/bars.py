@@ -29,12 +29,14 @@ BAR_COLUMNS = ("symbol", "ts") + VALUE_FIELDS
 VERSION_ORDER = ("msg_time", "partition", "offset")
 
 
-def type_bars(bars: DataFrame, time_parser=parse_bar_time, time_col: str = "ts") -> DataFrame:
+def type_bars(bars: DataFrame, time_parser=parse_bar_time, time_col: str = "ts",
+              strict: bool = False) -> DataFrame:
     """Type the text fields of each bar and add ``reason`` ('bad_value' or NULL).
 
     A bar is rejected when its time is NULL or invalid, or when any present price or
     volume text is invalid; absent values stay NULL.  Rejected bars keep NULL typed
-    columns.  The text columns are replaced by typed ones.
+    columns.  The text columns are replaced by typed ones.  With ``strict`` a bad bar
+    fails the job instead.
     """
     ts = time_parser(F.col("timeseries"))
     typed = {f: parse_price(F.col(f)) for f in PRICE_FIELDS}
@@ -42,7 +44,8 @@ def type_bars(bars: DataFrame, time_parser=parse_bar_time, time_col: str = "ts")
     bad = ts.isNull()
     for f in VALUE_FIELDS:
         bad = bad | invalid_when_present(F.col(f), typed[f])
-    staged = bars.withColumn("reason", F.when(bad, F.lit("bad_value")))
+    flag = F.raise_error(F.lit("bar with an invalid time or value")).cast("string") if strict else F.lit("bad_value")
+    staged = bars.withColumn("reason", F.when(bad, flag))
     ok = F.col("reason").isNull()
     out = staged.withColumn(time_col, F.when(ok, ts))
     for f in VALUE_FIELDS:
@@ -59,12 +62,14 @@ def bad_bar(bar) -> Column:
     return bad | invalid_when_present(bar["volume"], parse_volume(bar["volume"]))
 
 
-def accepted_bars(messages: DataFrame, keep: tuple[str, ...] = ("msg_time", "partition", "offset")) -> DataFrame:
+def accepted_bars(messages: DataFrame, keep: tuple[str, ...] = ("msg_time", "partition", "offset"),
+                  strict: bool = False) -> DataFrame:
     """Typed bars of accepted messages, every version kept, bad bars dropped.
 
     Each message's arrays are zipped, typed and filtered inside the row, then exploded,
     so every element is typed exactly once and no filter over the typing rules can be
     pushed below the unpacking.  Rejected messages carry NULL arrays and give no bars.
+    With ``strict`` a bad bar fails the job instead of being dropped.
     """
     zipped = F.arrays_zip(*[F.coalesce(F.col(f), F.array().cast("array<string>")).alias(f)
                             for f in ARRAY_FIELDS])
@@ -81,6 +86,9 @@ def accepted_bars(messages: DataFrame, keep: tuple[str, ...] = ("msg_time", "par
         ok = t["ts"].isNotNull()
         for f in VALUE_FIELDS:
             ok = ok & (~t[f"has_{f}"] | t[f].isNotNull())
+        if strict:
+            return F.when(ok, F.lit(True)).otherwise(
+                F.raise_error(F.lit("bar with an invalid time or value")).cast("boolean"))
         return ok
 
     bars = F.filter(F.transform(zipped, typed), good)

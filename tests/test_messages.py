@@ -116,3 +116,15 @@ def test_snapshot_text_arrays(spark):
     assert [(b["symbol"], b["close"], b["volume"]) for b in bars] == [("AAA", None, 6), ("AAA", None, 5)]
     split = M.split_array_text(snap.limit(1).withColumn("close", __import__("pyspark.sql.functions", fromlist=["lit"]).lit('[" a",""]')), "close").collect()
     assert [(r["elem_pos"], r["value"]) for r in split] == [(0, "a"), (1, None)]
+
+
+def test_strict_typing_raises_on_a_bad_bar(spark):
+    import pytest
+
+    bad = message("AAA", [T1], ["n/a"])
+    msgs = M.accepted_messages(records(spark, [GOOD, bad]))
+    assert B.accepted_bars(msgs).count() == 2
+    with pytest.raises(Exception, match="invalid time or value"):
+        B.accepted_bars(msgs, strict=True).collect()
+    with pytest.raises(Exception, match="invalid time or value"):
+        B.type_bars(M.explode_bars(msgs), strict=True).collect()
