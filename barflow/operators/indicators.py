@@ -38,7 +38,9 @@ def _order_spec(order: str) -> tuple[list[Column], Column]:
     if order == "time":
         return [F.col(c) for c in TIME_ORDER], F.to_date(F.col("ts"))
     if order == "arrival":
-        return [F.col(c) for c in ARRIVAL_ORDER], F.date_trunc("hour", F.col("msg_time"))
+        # Minute of record time: the offsets table stays bounded by the calendar and a
+        # burst of republished versions is cut into minute-sized numbering tasks.
+        return [F.col(c) for c in ARRIVAL_ORDER], F.date_trunc("minute", F.col("msg_time"))
     raise ValueError(f"unknown order {order!r}")
 
 

@@ -113,7 +113,7 @@ def _commit_blocks(commits: DataFrame) -> DataFrame:
 
     order = [F.col("committed_at"), F.col("committed_offset"), F.col("member_id")]
     numbered = number_rows(commits, ["group_id", "partition"], order,
-                           F.date_trunc("hour", F.col("committed_at")))
+                           F.date_trunc("minute", F.col("committed_at")))
     return halo_blocks(numbered, before=1)
 
 
