@@ -478,12 +478,12 @@ def sink_table(spark, data_dir, name: str | None = None):
 
 
 def streaming_rsi(spark, data_dir, n: int = I.RSI_PERIOD):
-    """RSI kept up to date per symbol as bars stream in."""
-    from barflow.streaming import ingest, stateful
+    """RSI kept up to date per symbol as bars stream in, each micro-batch scored with
+    distributed windows after the symbol's stored last bars."""
+    from barflow.streaming import incremental, ingest
     root = _scratch(spark, "streaming_rsi")
-    scored = stateful.streaming_rsi(ingest.bars_of_records(_stream(spark, data_dir)), n)
-    ingest.write_stream(scored, f"{root}/rsi", f"{root}/_checkpoint")
-    return spark.read.schema(stateful.RSI_OUT).parquet(f"{root}/rsi")
+    incremental.incremental_rsi(ingest.bars_of_records(_stream(spark, data_dir)), root, f"{root}/_checkpoint", n)
+    return incremental.read_scores(spark, root)
 
 
 def stream_latest_close(spark, data_dir):

@@ -1,0 +1,84 @@
+"""Streaming RSI scored batch by batch with distributed windows.
+
+Each micro-batch is scored by the same halo-block windows as the batch RSI, so no
+symbol's bars are gathered in one task however large the batch.  Between batches the
+state is a small table: the last ``n`` scored bars of every symbol with their row
+numbers, stored as one generation per batch id (``state/gen=<id>``).  A batch:
+
+1. reads the previous generation (newer ones are ignored, so a replay is idempotent);
+2. keeps, per symbol, only bars later than the last scored bar, one version per bar
+   time (the latest message's);
+3. numbers them after the symbol's last scored row and scores them with the previous
+   state rows in front as halo;
+4. writes the scored bars (``rsi/batch=<id>``) and the next state generation.
+
+Bars at or before a symbol's last scored time (late or revised) are ignored, as a
+stream scoring each bar once must; a batch run corrects those.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barflow.operators import bars as B
+from barflow.operators import indicators as I
+from barflow.operators.sequence import halo_blocks, number_rows
+from barflow.schemas import PRICE
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("close", PRICE),
+    T.StructField("_rn", T.LongType()),
+])
+
+
+def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    try:
+        stored = spark.read.parquet(f"{root}/state")
+    except Exception as exc:  # no generation written yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], STATE_SCHEMA)
+        raise
+    stored = stored.filter(F.col("gen") < batch_id)
+    newest = stored.agg(F.max("gen").alias("gen"))
+    return stored.join(newest, "gen", "left_semi").select(*STATE_SCHEMA.fieldNames())
+
+
+def score_batch(spark: SparkSession, bars: DataFrame, batch_id: int, root: str, n: int = I.RSI_PERIOD) -> None:
+    """Score one micro-batch of typed bar versions and advance the state."""
+    state = _previous_state(spark, root, batch_id)
+    last = state.groupBy("symbol").agg(F.max("ts").alias("_last_ts"), F.max("_rn").alias("_scored"))
+    fresh = (bars.join(last, "symbol", "left")
+             .filter(F.col("_last_ts").isNull() | (F.col("ts") > F.col("_last_ts"))))
+    latest = B.latest_bars(fresh.drop("_last_ts", "_scored"))
+    numbered = number_rows(latest.select("symbol", "ts", "close"), ["symbol"], [F.col("ts")], F.to_date("ts"))
+    numbered = (numbered.join(last.select("symbol", "_scored"), "symbol", "left")
+                .withColumn("_rn", F.col("_rn") + F.coalesce(F.col("_scored"), F.lit(0)))
+                .drop("_scored").withColumn("_new", F.lit(True)))
+    combined = numbered.unionByName(state.withColumn("_new", F.lit(False)))
+    blocks = halo_blocks(combined, before=n, block_rows=max(I.sequence.DEFAULT_BLOCK_ROWS, 4 * (n + 1)))
+    scored = I.with_momentum_blocks(blocks, n)
+    out = scored.filter(F.col("_new")).select("symbol", "ts", "close", "rsi")
+    out.write.mode("overwrite").parquet(f"{root}/rsi/batch={batch_id}")
+    kept = combined.select(*STATE_SCHEMA.fieldNames())
+    top = kept.groupBy("symbol").agg(F.max("_rn").alias("_top"))
+    nxt = kept.join(top, "symbol").filter(F.col("_rn") > F.col("_top") - n).drop("_top")
+    nxt.write.mode("overwrite").parquet(f"{root}/state/gen={batch_id}")
+
+
+def incremental_rsi(bars: DataFrame, root: str, checkpoint: str, n: int = I.RSI_PERIOD,
+                    processing_time: str | None = None):
+    """Run the stream of typed bar versions through ``score_batch``."""
+    from barflow.streaming.ingest import start
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        score_batch(batch.sparkSession, batch, batch_id, root, n)
+
+    return start(bars.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), processing_time)
+
+
+def read_scores(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/rsi").select("symbol", "ts", "close", "rsi")
