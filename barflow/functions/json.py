@@ -35,25 +35,12 @@ def field_variant(v: Column, field: str) -> Column:
     return F.try_variant_get(v, f"$['{escaped}']", "variant")
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def object_key_count(v: Column) -> Column:
     """Number of distinct keys of an object variant, else NULL."""
     as_map = F.try_variant_get(v, "$", "map<string,variant>")
     return F.size(F.map_keys(as_map))
 
 
-def field_shape(v: Column, field: str) -> Column:
-    """'absent' (missing or JSON null), 'array', 'string' or 'other' for one field."""
-    schema = F.schema_of_variant(field_variant(v, field))
-    return (F.when(schema.isNull() | (schema == "VOID"), "absent")
-            .when(schema.startswith("ARRAY"), "array")
-            .when(schema == "STRING", "string")
-            .otherwise("other"))
-
-
 def field_present(v: Column, field: str) -> Column:
     """True when a top-level field exists and is not JSON null."""
     f = field_variant(v, field)
