@@ -16,15 +16,17 @@ def parse_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def variant_kind(v: Column) -> Column:
-    """JSON type of a variant: object, array, string, number, boolean or null."""
-    schema = F.schema_of_variant(v)
+def json_kind(text: Column, v: Column) -> Column:
+    """JSON type of a text holding one JSON value (``v`` is its variant, NULL when it is
+    not valid): object, array, string, number, boolean or null, read from the first
+    character of the value."""
+    first = F.substring(F.ltrim(F.regexp_replace(text, r"^[\t\n\r ]+", "")), 1, 1)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(schema.startswith("OBJECT"), "object")
-            .when(schema.startswith("ARRAY"), "array")
-            .when(schema == "STRING", "string")
-            .when(schema == "BOOLEAN", "boolean")
-            .when(schema == "VOID", "null")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first == '"', "string")
+            .when(first.isin("t", "f"), "boolean")
+            .when(first == "n", "null")
             .otherwise("number"))
 
 

@@ -198,7 +198,7 @@ def decode_dynamic(records: DataFrame) -> DataFrame:
     staged = (records.select("partition", "offset", "timestamp",
                              F.when(F.is_valid_utf8(text), text).alias("_text"))
               .withColumn("_v", J.parse_variant(F.col("_text")))
-              .withColumn("kind", J.variant_kind(F.col("_v"))))
+              .withColumn("kind", J.json_kind(F.col("_text"), F.col("_v"))))
     return staged.select(
         "partition", "offset",
         "kind",
