@@ -20,7 +20,7 @@ def json_kind(text: Column, v: Column) -> Column:
     """JSON type of a text holding one JSON value (``v`` is its variant, NULL when it is
     not valid): object, array, string, number, boolean or null, read from the first
     character of the value."""
-    first = F.substring(F.ltrim(F.regexp_replace(text, r"^[\t\n\r ]+", "")), 1, 1)
+    first = F.substring(F.regexp_replace(text, r"^[\t\n\r ]+", ""), 1, 1)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(first == "{", "object")
             .when(first == "[", "array")
