@@ -293,3 +293,24 @@ ranked AS (
   FROM r WHERE ret IS NOT NULL)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+
+def daily_drawdown(latest: DataFrame) -> DataFrame:
+    """Largest fall of close from its running peak within each symbol's day: the peak,
+    the trough after it and the fall as a fraction of the peak (0 when close never
+    falls).  A day holds a bounded number of bars, so each (symbol, day) is one window
+    group."""
+    day = F.to_date("ts")
+    w = Window.partitionBy("symbol", day).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    staged = (latest.filter(F.col("close").isNotNull())
+              .select("symbol", day.alias("day"), "ts", "close", F.max("close").over(w).alias("peak")))
+    staged = staged.withColumn("fall", (F.col("peak") - F.col("close")).cast("double") / F.col("peak").cast("double"))
+    worst = staged.groupBy("symbol", "day").agg(
+        # Ties on the fall go to the earliest bar (wall-clock microseconds, no zone).
+        F.max_by(F.struct("peak", "close", "ts"),
+                 F.struct("fall", (-F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                                                     F.col("ts"))).alias("t"))).alias("_w"),
+        F.max("fall").alias("drawdown"))
+    return worst.select("symbol", "day", F.col("_w.peak").alias("peak_close"),
+                        F.col("_w.close").alias("trough_close"), F.col("_w.ts").alias("trough_ts"),
+                        F.coalesce("drawdown", F.lit(0.0)).alias("drawdown"))

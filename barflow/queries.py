@@ -618,3 +618,8 @@ def live_monitoring_dashboard(spark, data_dir):
 def intraday_vwap(spark, data_dir):
     """Volume-weighted average price per symbol and day from latest bars."""
     return B.daily_vwap(latest(spark, data_dir))
+
+
+def symbol_drawdown(spark, data_dir):
+    """Largest intraday fall of close from its running peak per symbol and day."""
+    return _rep().daily_drawdown(latest(spark, data_dir))

@@ -17,7 +17,7 @@ BATCH = [
     "message_quality_report", "capture_freshness", "symbol_universe_coverage", "commit_lag", "bar_gaps",
     "bar_revisions", "archive_duplicates", "approx_volume_quantiles", "approx_distinct_bars",
     "daily_reconciliation", "daily_returns", "top_movers", "listing_join_bars", "latest_rsi_by_symbol",
-    "rsi_zone_crossings", "events_close_rsi", "topic_replay", "intraday_vwap",
+    "rsi_zone_crossings", "events_close_rsi", "topic_replay", "intraday_vwap", "symbol_drawdown",
 ]
 # Queries whose work includes a documented pandas step.
 PYTHON_OK = {"json_decode_dynamic", "ema_close"}

@@ -163,3 +163,22 @@ def test_message_level_outputs_agree_with_decode(spark, name):
                 assert b["close"] == (src["close"][i] if i < len(src["close"]) else None)
         else:
             assert r["bar_count"] == max(len(src[f]) for f in ("timeseries", "open", "high", "low", "close", "volume"))
+
+
+def test_daily_drawdown_brute_force(spark):
+    closes = [10, 12, 11, 9, 13, 12.5, None, 8, 14]
+    rows = [_bar("A", 5 * i, c, c, c, c, 1) for i, c in enumerate(closes)]
+    rows += [_bar("B", 5 * i, c, c, c, c, 1) for i, c in enumerate([1, 2, 3])]
+    got = {r["symbol"]: r for r in RP.daily_drawdown(_bars(spark, rows)).collect()}
+    peak, best = None, (0.0, None)
+    for i, c in enumerate(closes):
+        if c is None:
+            continue
+        peak = c if peak is None else max(peak, c)
+        fall = (peak - c) / peak
+        if fall > best[0]:
+            best = (fall, (peak, c, T0 + timedelta(minutes=5 * i)))
+    a = got["A"]
+    assert a["drawdown"] == pytest.approx(best[0])
+    assert (float(a["peak_close"]), float(a["trough_close"]), a["trough_ts"]) == best[1]
+    assert got["B"]["drawdown"] == 0.0
