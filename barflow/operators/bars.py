@@ -302,3 +302,38 @@ def daily_vwap(bars: DataFrame) -> DataFrame:
     return agg.select("symbol", "day",
                       F.when(F.col("volume") > 0, F.col("_pv").cast("double") / F.col("volume")).alias("vwap"),
                       F.col("volume").cast("bigint"), "bars")
+
+
+def _typed_sql(col: str, kind: str) -> str:
+    text = f"trim({col}, '\"')"
+    if kind == "price":
+        return f"CASE WHEN regexp_matches({text}, '{_PRICE_RE}') THEN TRY_CAST({text} AS DECIMAL(18,4)) END"
+    return f"CASE WHEN regexp_matches({text}, '^-?\\d+$') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def _snapshot_bars_sql() -> str:
+    from barflow.operators.messages import PARSE_ARRAY_TEXT_SQL
+
+    kinds = {"open": "price", "high": "price", "low": "price", "close": "price", "volume": "volume"}
+    typed = ",\n         ".join(f"{_typed_sql(c, k)} AS {c}_v" for c, k in kinds.items())
+    present_ok = " AND ".join(f"({c} IS NULL OR {c}_v IS NOT NULL)" for c in kinds)
+    return f"""
+WITH parsed AS (SELECT * FROM ({PARSE_ARRAY_TEXT_SQL}) WHERE symbol IS NOT NULL),
+unpacked AS (
+  SELECT upper(trim(symbol)) AS symbol,
+         unnest(coalesce(timeseries, [])) AS timeseries, unnest(coalesce(open, [])) AS open,
+         unnest(coalesce(high, [])) AS high, unnest(coalesce(low, [])) AS low,
+         unnest(coalesce(close, [])) AS close, unnest(coalesce(volume, [])) AS volume
+  FROM parsed),
+typed AS (
+  SELECT symbol, open, high, low, close, volume,
+         CASE WHEN regexp_matches(trim(timeseries, '"'), '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
+              THEN TRY_CAST(trim(timeseries, '"') AS TIMESTAMP) END AS ts,
+         {typed}
+  FROM unpacked)
+SELECT symbol, ts, open_v AS open, high_v AS high, low_v AS low, close_v AS close, volume_v AS volume
+FROM typed WHERE ts IS NOT NULL AND {present_ok}
+"""
+
+
+SNAPSHOT_TO_BARS_SQL = _snapshot_bars_sql()

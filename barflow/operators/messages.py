@@ -204,3 +204,15 @@ def decode_dynamic(records: DataFrame) -> DataFrame:
         "kind",
         F.when(F.col("kind").isNotNull(), compact_json(F.col("_text"))).alias("doc"),
         F.when(F.col("kind") == "object", J.object_key_count(F.col("_v"))).cast("int").alias("field_count"))
+
+
+# ---------------------------------------------------------------------------
+# SQL restatements (DuckDB dialect, tables as views by name) used to check the above.
+
+def _array_text_sql(col: str) -> str:
+    return (f"CASE WHEN json_valid({col}) AND json_type({col}) = 'ARRAY' "
+            f"THEN from_json({col}, '[\"VARCHAR\"]') END")
+
+
+PARSE_ARRAY_TEXT_SQL = "SELECT symbol, " + ", ".join(
+    f"{_array_text_sql(c)} AS {c}" for c in ARRAY_FIELDS) + " FROM topic_snapshot"
