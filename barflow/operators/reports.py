@@ -220,6 +220,35 @@ def top_movers(returns: DataFrame, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("day", F.col("rank").cast("int"), "symbol", "ret")
 
 
+def daily_bar_gaps(daily: DataFrame) -> DataFrame:
+    """Runs of trading days missing from a symbol's daily bars between its first and
+    last day, one row per run: the bars either side, the first and last missing day
+    and how many trading days are missing.
+
+    The trading calendar is every day on which any symbol has a daily bar, so weekends
+    and market holidays never count as missing.  Consecutive bars of a symbol more than
+    one day apart expand to the dates between them, and an equi-join with the calendar
+    keeps the trading days among them: work grows with the gaps, not with symbols times
+    days, and no range join is needed.  The calendar holds one row per trading day, so
+    adaptive execution broadcasts it once measured small; a symbol's daily series is
+    bounded by the calendar, so one window group per symbol holds it.  ``daily`` is read
+    twice (calendar and pairs); callers with a costly lineage store it first."""
+    days = (daily.filter(F.col("symbol").isNotNull() & F.col("day").isNotNull())
+            .select("symbol", "day"))
+    w = Window.partitionBy("symbol").orderBy("day")
+    pairs = days.select("symbol", F.lag("day", 1).over(w).alias("prev_day"),
+                        F.col("day").alias("next_day"))
+    calendar = days.select("day").distinct()
+    wide = pairs.filter(F.datediff("next_day", "prev_day") > 1)
+    between = F.sequence(F.date_add("prev_day", 1), F.date_sub("next_day", 1))
+    dates = wide.select("symbol", "prev_day", "next_day", F.explode(between).alias("day"))
+    missing = dates.join(calendar, "day")
+    runs = missing.groupBy("symbol", "prev_day", "next_day").agg(
+        F.min("day").alias("first_missing"), F.max("day").alias("last_missing"),
+        F.count(F.lit(1)).alias("missing"))
+    return runs.select("symbol", "prev_day", "first_missing", "last_missing", "next_day", "missing")
+
+
 def listing_join(daily: DataFrame, listings: DataFrame) -> DataFrame:
     """Daily intraday-derived bars with exchange, asset type and cleaned name."""
     lst = listings.select(clean_symbol(F.col("symbol")).alias("symbol"), "exchange", "asset_type",
@@ -285,6 +314,23 @@ SELECT symbol, day, close,
 FROM prev
 """
 
+DAILY_BAR_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT symbol, day FROM ({_daily_sql()}) WHERE symbol IS NOT NULL AND day IS NOT NULL),
+cal AS (SELECT DISTINCT day FROM d),
+span AS (SELECT symbol, min(day) AS lo, max(day) AS hi FROM d GROUP BY symbol),
+miss AS (
+  SELECT s.symbol, c.day FROM span s JOIN cal c ON c.day > s.lo AND c.day < s.hi
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.symbol = s.symbol AND d.day = c.day)),
+bounded AS (
+  SELECT m.symbol, m.day,
+         (SELECT max(d.day) FROM d WHERE d.symbol = m.symbol AND d.day < m.day) AS prev_day,
+         (SELECT min(d.day) FROM d WHERE d.symbol = m.symbol AND d.day > m.day) AS next_day
+  FROM miss m)
+SELECT symbol, prev_day, min(day) AS first_missing, max(day) AS last_missing, next_day,
+       count(*) AS missing
+FROM bounded GROUP BY symbol, prev_day, next_day
+"""
+
 TOP_MOVERS_SQL = f"""
 WITH r AS ({DAILY_RETURNS_SQL}),
 ranked AS (

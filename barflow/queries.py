@@ -371,6 +371,15 @@ def daily_returns(spark, data_dir):
     return _rep().daily_returns(daily_dumps_to_bars(spark, data_dir))
 
 
+def daily_bar_gaps(spark, data_dir):
+    """Runs of trading days missing from each symbol's landed daily bars.  The decoded
+    (symbol, day) rows are stored once, since the calendar and the per-symbol pairs
+    both read them and decoding the documents is the costly part."""
+    from barflow.session import materialize
+    days = materialize(daily_dumps_to_bars(spark, data_dir).select("symbol", "day"), "daily_days")
+    return _rep().daily_bar_gaps(days)
+
+
 def top_movers(spark, data_dir, k: int = 10):
     """The k symbols with the largest absolute daily return per day."""
     return _rep().top_movers(daily_returns(spark, data_dir), k)

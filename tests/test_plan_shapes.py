@@ -18,11 +18,12 @@ BATCH = [
     "bar_revisions", "archive_duplicates", "approx_volume_quantiles", "approx_distinct_bars",
     "daily_reconciliation", "daily_returns", "top_movers", "listing_join_bars", "latest_rsi_by_symbol",
     "rsi_zone_crossings", "events_close_rsi", "topic_replay", "intraday_vwap", "symbol_drawdown",
+    "daily_bar_gaps",
 ]
 # Queries whose work includes a documented pandas step.
 PYTHON_OK = {"json_decode_dynamic", "ema_close"}
 # Windows over daily series or one day's symbols: bounded by the calendar or the universe.
-SYMBOL_WINDOW_OK = {"daily_returns", "top_movers"}
+SYMBOL_WINDOW_OK = {"daily_returns", "top_movers", "daily_bar_gaps"}
 
 
 def _nodes(plan):

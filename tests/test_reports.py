@@ -182,3 +182,40 @@ def test_daily_drawdown_brute_force(spark):
     assert a["drawdown"] == pytest.approx(best[0])
     assert (float(a["peak_close"]), float(a["trough_close"]), a["trough_ts"]) == best[1]
     assert got["B"]["drawdown"] == 0.0
+
+
+def _daily_gaps_brute_force(rows):
+    """Every calendar day strictly inside a symbol's span that it lacks, grouped into
+    runs by the symbol's bars either side."""
+    days = defaultdict(set)
+    for sym, day in rows:
+        if sym is not None and day is not None:
+            days[sym].add(day)
+    calendar = set().union(*days.values())
+    runs = defaultdict(list)
+    for sym, own in days.items():
+        for d in sorted(calendar):
+            if min(own) < d < max(own) and d not in own:
+                prev_day = max(x for x in own if x < d)
+                next_day = min(x for x in own if x > d)
+                runs[(sym, prev_day, next_day)].append(d)
+    return sorted((s, p, min(v), max(v), n, len(v)) for (s, p, n), v in runs.items())
+
+
+def test_daily_bar_gaps_brute_force(spark):
+    # Made-up daily bars: weekdays of two weeks with Friday 2025-03-07 a market holiday
+    # (no symbol trades), gaps over a weekend, a repeated row, NULL keys and a symbol
+    # with a single bar.
+    week = [date(2025, 3, 3) + timedelta(days=i) for i in range(14)]
+    trading = [d for d in week if d.weekday() < 5 and d != date(2025, 3, 7)]
+    rows = [("A", d) for d in trading]
+    rows += [("B", d) for d in trading if d not in (date(2025, 3, 6), date(2025, 3, 10))]
+    rows += [("B", trading[0]), ("C", trading[2]), (None, trading[1]), ("D", None)]
+    rows += [("E", trading[0]), ("E", trading[-1])]
+    df = spark.createDataFrame(
+        [(s, d, Decimal("1.0"), 1) for s, d in rows], "symbol string, day date, close decimal(18,4), volume bigint")
+    got = sorted(tuple(r) for r in RP.daily_bar_gaps(df).collect())
+    want = _daily_gaps_brute_force(rows)
+    assert got == want
+    assert ("B", date(2025, 3, 5), date(2025, 3, 6), date(2025, 3, 10), date(2025, 3, 11), 2) in got
+    assert all(r[1] < r[2] <= r[3] < r[4] for r in got)
