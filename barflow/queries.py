@@ -392,12 +392,10 @@ def listing_join_bars(spark, data_dir):
 
 def latest_rsi_by_symbol(spark, data_dir):
     """Each symbol's last bar with close, RSI and zone."""
-    zoned = I.rsi_zones(I.rsi(latest(spark, data_dir)))
-    closes = I.rsi(latest(spark, data_dir)).select("symbol", "ts", "close")
-    last = zoned.groupBy("symbol").agg(F.max_by(F.struct("ts", "rsi", "zone"), "ts").alias("_r"))
-    out = last.select("symbol", F.col("_r.ts").alias("ts"), F.col("_r.rsi").alias("rsi"),
-                      F.col("_r.zone").alias("zone"))
-    return out.join(closes, ["symbol", "ts"]).select("symbol", "ts", "close", "rsi", "zone")
+    scored = I.rsi(latest(spark, data_dir))
+    last = scored.groupBy("symbol").agg(F.max_by(F.struct("ts", "close", "rsi"), "ts").alias("_r"))
+    return last.select("symbol", F.col("_r.ts").alias("ts"), F.col("_r.close").alias("close"),
+                       F.col("_r.rsi").alias("rsi"), I.zone(F.col("_r.rsi")).alias("zone"))
 
 
 # ---------------------------------------------------------------------------

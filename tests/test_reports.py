@@ -145,6 +145,11 @@ def test_latest_rsi_board_is_last_bar(spark):
     board = {r["symbol"]: r for r in Q.latest_rsi_by_symbol(spark, d).collect()}
     last = {r["symbol"]: r["ts"] for r in Q.latest_bars(spark, d).groupBy("symbol").agg(F.max("ts").alias("ts")).collect()}
     assert {k: v["ts"] for k, v in board.items()} == last
+    scored = {(r["symbol"], r["ts"]): r for r in Q.rsi(spark, d).collect()}
+    zoned = {(r["symbol"], r["ts"]): r for r in Q.rsi_zones(spark, d).collect()}
+    for sym, row in board.items():
+        key = (sym, row["ts"])
+        assert (row["close"], row["rsi"], row["zone"]) == (scored[key]["close"], zoned[key]["rsi"], zoned[key]["zone"])
 
 
 @pytest.mark.parametrize("name", ["zip_arrays", "project_message"])
