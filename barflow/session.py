@@ -22,13 +22,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, so streaming
-    checkpoints and written intermediate tables go there.  Only when it is unset (a
-    local session, as in tests) is a fresh local folder created and registered.
+    checkpoints and written intermediate tables go there.  Only when it is unset in a
+    local session (as in tests) is a fresh local folder created and registered; a
+    cluster session without it fails, since a machine-local folder is not shared and
+    is lost with its executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         # Registered with the context, so later calls (and RDD checkpoints) find it.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barflow-"))
         root = spark.sparkContext.getCheckpointDir()
