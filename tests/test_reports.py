@@ -224,3 +224,67 @@ def test_daily_bar_gaps_brute_force(spark):
     assert got == want
     assert ("B", date(2025, 3, 5), date(2025, 3, 6), date(2025, 3, 10), date(2025, 3, 11), 2) in got
     assert all(r[1] < r[2] <= r[3] < r[4] for r in got)
+
+
+def test_stream_volume_windows_equal_batch_hours(spark):
+    d = data_dir("sf0.01")
+    got = sorted(tuple(r) for r in Q.stream_volume_windows(spark, d).collect())
+    hours = defaultdict(lambda: [None, 0])
+    for r in Q.latest_bars(spark, d).collect():
+        slot = hours[(r["symbol"], r["ts"].replace(minute=0, second=0, microsecond=0))]
+        slot[1] += 1
+        if r["volume"] is not None:
+            slot[0] = (slot[0] or 0) + r["volume"]
+    assert got == sorted((s, h, v, n) for (s, h), (v, n) in hours.items())
+
+
+def test_capture_freshness_brute_force(spark):
+    d = data_dir("sf0.01")
+    tracked = [r["symbol"] for r in spark.read.parquet(f"{d}/listings.parquet").filter("tracked").collect()]
+    responses = {r["response_id"]: r for r in spark.read.parquet(f"{d}/quote_responses.parquet").collect()}
+    last_capture, failures = {}, defaultdict(int)
+    for r in Q.filter_series_key(spark, d).collect():
+        sym = responses[r["response_id"]]["symbol"].strip().upper()
+        if r["reason"] is None:
+            at = responses[r["response_id"]]["captured_at"]
+            last_capture[sym] = max(at, last_capture.get(sym, at))
+        else:
+            failures[sym] += 1
+    last_bar = {}
+    for r in Q.latest_bars(spark, d).collect():
+        last_bar[r["symbol"]] = max(r["ts"], last_bar.get(r["symbol"], r["ts"]))
+    want = sorted((s, last_capture.get(s), last_bar.get(s), failures[s]) for s in tracked)
+    got = sorted(tuple(r) for r in Q.capture_freshness(spark, d).collect())
+    assert got == want
+
+
+def _rsi_in_order(rows, n=14):
+    """Plain RSI over one symbol's rows in the given order."""
+    out, gains, losses, prev = [], [], [], None
+    for i, close in enumerate(rows, start=1):
+        change = None if prev is None or close is None else close - prev
+        gains.append(change if change is not None and change > 0 else 0)
+        losses.append(-change if change is not None and change < 0 else 0)
+        prev = close
+        g, lo = sum(gains[-n:]), sum(losses[-n:])
+        out.append(100.0 * float(g) / float(g + lo) if i >= n and g + lo > 0 else None)
+    return out
+
+
+def test_rsi_arrival_order_brute_force(spark):
+    d = data_dir("sf0.01")
+    series = defaultdict(list)
+    for r in Q.project_bars(spark, d).collect():
+        series[r["symbol"]].append(r)
+    want = {}
+    for sym, rows in series.items():
+        rows.sort(key=lambda r: (r["msg_time"], r["partition"], r["offset"], r["pos"]))
+        for r, value in zip(rows, _rsi_in_order([r["close"] for r in rows])):
+            want[(r["partition"], r["offset"], r["pos"])] = (sym, r["ts"], r["close"], value)
+    got = {(r["partition"], r["offset"], r["pos"]): (r["symbol"], r["ts"], r["close"], r["rsi"])
+           for r in Q.rsi_arrival_order(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for key, (sym, ts, close, value) in want.items():
+        g = got[key]
+        assert g[:3] == (sym, ts, close)
+        assert (g[3] is None) == (value is None) and (value is None or abs(g[3] - value) < 1e-9), key
