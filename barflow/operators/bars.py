@@ -292,15 +292,17 @@ SELECT symbol, day, open, high, low, close, volume FROM ranked WHERE rk = 1
 
 def daily_vwap(bars: DataFrame) -> DataFrame:
     """Volume-weighted average of each bar's typical price (high + low + close) / 3 per
-    symbol and wall-clock day, over bars with all four values present."""
-    typical = (F.col("high") + F.col("low") + F.col("close")) / 3
+    symbol and wall-clock day, over bars with all four values present.  The weighted sum
+    of high + low + close is kept exact in decimal and divided once by three times the
+    volume, so no per-bar rounding of the typical price enters the average."""
+    hlc = F.col("high") + F.col("low") + F.col("close")
     ok = bars.filter(F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
                      & F.col("volume").isNotNull())
     agg = ok.groupBy("symbol", F.to_date("ts").alias("day")).agg(
-        F.sum(typical * F.col("volume")).alias("_pv"), F.sum("volume").alias("volume"),
+        F.sum(hlc * F.col("volume")).alias("_pv"), F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"))
-    return agg.select("symbol", "day",
-                      F.when(F.col("volume") > 0, F.col("_pv").cast("double") / F.col("volume")).alias("vwap"),
+    vwap = F.col("_pv").cast("double") / (F.col("volume").cast("double") * 3)
+    return agg.select("symbol", "day", F.when(F.col("volume") > 0, vwap).alias("vwap"),
                       F.col("volume").cast("bigint"), "bars")
 
 

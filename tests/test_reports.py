@@ -288,3 +288,74 @@ def test_rsi_arrival_order_brute_force(spark):
         g = got[key]
         assert g[:3] == (sym, ts, close)
         assert (g[3] is None) == (value is None) and (value is None or abs(g[3] - value) < 1e-9), key
+
+
+def test_intraday_vwap_brute_force(spark):
+    # Made-up bars: a NULL volume and a NULL high are skipped, a zero-volume day has no
+    # average, and two days of one symbol stay apart.
+    rows = [_bar("A", 0, 10, 12, 9, 11, 100), _bar("A", 5, 11, 13, 10, 12, 300),
+            _bar("A", 10, 11, 13, 10, 12, None), _bar("A", 15, 11, None, 10, 12, 50),
+            _bar("A", 24 * 60, 20, 21, 19, 20, 10), _bar("B", 0, 1, 1, 1, 1, 0)]
+    got = {(r["symbol"], r["day"]): (r["vwap"], r["volume"], r["bars"])
+           for r in B.daily_vwap(_bars(spark, rows)).collect()}
+    day = T0.date()
+    assert got[("A", day)][1:] == (400, 2)
+    assert got[("A", day)][0] == pytest.approx((100 * (12 + 9 + 11) + 300 * (13 + 10 + 12)) / (3 * 400))
+    assert got[("A", day + timedelta(days=1))] == (pytest.approx(20.0), 10, 1)
+    assert got[("B", day)] == (None, 0, 1)
+
+
+def test_symbol_universe_coverage_brute_force(spark):
+    d = data_dir("sf0.01")
+    listings = {r["symbol"].strip().upper(): r for r in spark.read.parquet(f"{d}/listings.parquet").collect()}
+    counts = {}
+    for i, name in enumerate(["latest_bars", "daily_dumps_to_bars", "archive_to_bars"]):
+        for r in getattr(Q, name)(spark, d).collect():
+            counts.setdefault(r["symbol"], [0, 0, 0])[i] += 1
+    want = sorted((s, s in listings, bool(listings[s]["tracked"]) if s in listings else False,
+                   *counts.get(s, [0, 0, 0])) for s in set(listings) | set(counts))
+    assert sorted(tuple(r) for r in Q.symbol_universe_coverage(spark, d).collect()) == want
+
+
+def test_listing_join_bars_brute_force(spark):
+    d = data_dir("sf0.01")
+    listings = {r["symbol"].strip().upper(): r for r in spark.read.parquet(f"{d}/listings.parquet").collect()}
+    want = []
+    for r in Q.daily_from_intraday(spark, d).collect():
+        lst = listings.get(r["symbol"])
+        name = None if lst is None or lst["name"] is None else " ".join(lst["name"].split())
+        want.append((r["symbol"], r["day"], lst and lst["exchange"], lst and lst["asset_type"], name,
+                     r["close"], r["volume"]))
+    assert sorted(tuple(r) for r in Q.listing_join_bars(spark, d).collect()) == sorted(want)
+
+
+def test_preview_bars_are_the_first_by_symbol_and_time(spark):
+    d = data_dir("sf0.01")
+    every = sorted((tuple(r) for r in Q.latest_bars(spark, d).collect()), key=lambda r: (r[0], r[1]))
+    assert [tuple(r) for r in Q.preview_bars(spark, d).collect()] == every[:20]
+    assert [tuple(r) for r in Q.preview_bars(spark, d, n=len(every) + 5).collect()] == every
+
+
+def test_rolling_mean_brute_force(spark):
+    d = data_dir("sf0.01")
+    series = defaultdict(list)
+    for r in Q.latest_bars(spark, d).collect():
+        series[r["symbol"]].append((r["ts"], r["close"]))
+    want = {}
+    for sym, rows in series.items():
+        rows.sort()
+        gains, losses, prev = [], [], None
+        for i, (ts, close) in enumerate(rows, start=1):
+            change = None if prev is None or close is None else close - prev
+            gains.append(change if change is not None and change > 0 else 0)
+            losses.append(-change if change is not None and change < 0 else 0)
+            prev = close
+            want[(sym, ts)] = ((float(sum(gains[-14:])) / 14, float(sum(losses[-14:])) / 14) if i >= 14
+                               else (None, None))
+    got = {(r["symbol"], r["ts"]): (r["avg_gain"], r["avg_loss"]) for r in Q.rolling_mean(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for key, (g, lo) in want.items():
+        if g is None:
+            assert got[key] == (None, None), key
+        else:
+            assert got[key] == (pytest.approx(g, abs=1e-9), pytest.approx(lo, abs=1e-9)), key
