@@ -1,9 +1,11 @@
 """Reports and aggregations against brute-force restatements over small built rows.
 The rows are made up for these tests, including NULL values and repeated versions."""
 
+import json
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -359,3 +361,84 @@ def test_rolling_mean_brute_force(spark):
             assert got[key] == (None, None), key
         else:
             assert got[key] == (pytest.approx(g, abs=1e-9), pytest.approx(lo, abs=1e-9)), key
+
+
+_TIME_TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+_PRICE_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+_VOLUME_TEXT = re.compile(r"-?[0-9]+")
+
+
+def _bar_time(text):
+    """Bar time of a text element, or None when it is not an exact, real wall-clock time."""
+    if text is None:
+        return None
+    text = text.strip('"')
+    if not _TIME_TEXT.fullmatch(text):
+        return None
+    try:
+        return datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def _typed(text, pattern, kind):
+    """(ok, value) for a price or volume element; NULL stays NULL and is ok."""
+    if text is None:
+        return True, None
+    text = text.strip('"')
+    if not pattern.fullmatch(text):
+        return False, None
+    if kind == "volume":
+        return True, int(text)
+    return True, Decimal(text).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+
+
+def _message_bars(data):
+    """Typed bars of one message text, decoded with Python's json (last repeated key
+    wins, number elements keep their JSON text); [] when the message is not accepted."""
+    fields = ("timeseries", "open", "high", "low", "close", "volume")
+    keep = (lambda x: x)
+    try:
+        doc, _ = json.JSONDecoder(parse_int=keep, parse_float=keep).raw_decode(data.lstrip())
+    except ValueError:
+        return []
+    if not isinstance(doc, dict) or not isinstance(doc.get("symbol", ""), str):
+        return []
+    if any(f in doc and doc[f] is not None and not isinstance(doc[f], list) for f in fields):
+        return []
+    if any(doc.get(f) is None for f in ("symbol",) + fields):
+        return []
+    symbol = doc["symbol"].strip().upper()
+    # Numbers already arrive as their text; booleans, objects and arrays become JSON text.
+    arrays = [[x if x is None or isinstance(x, str) else json.dumps(x) for x in doc[f]] for f in fields]
+    out = []
+    for pos in range(max(len(a) for a in arrays)):
+        ts_text, *values = [a[pos] if pos < len(a) else None for a in arrays]
+        ts = _bar_time(ts_text)
+        typed = [_typed(v, _PRICE_TEXT, "price") for v in values[:4]] + [_typed(values[4], _VOLUME_TEXT, "volume")]
+        if ts is not None and all(ok for ok, _ in typed):
+            out.append((symbol, ts, pos, tuple(v for _, v in typed)))
+    return out
+
+
+def test_archive_to_bars_brute_force(spark):
+    d = data_dir("sf0.01")
+    best = {}
+    for blob in spark.read.parquet(f"{d}/blob_archive.parquet").collect():
+        for symbol, ts, pos, values in _message_bars(blob["data"]):
+            rank = (blob["last_modified"], blob["blob_url"], -pos)
+            if (symbol, ts) not in best or rank > best[(symbol, ts)][0]:
+                best[(symbol, ts)] = (rank, values)
+    want = sorted((s, t, *v) for (s, t), (_, v) in best.items())
+    got = sorted(tuple(r) for r in Q.archive_to_bars(spark, d).collect())
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_parse_timestamp_brute_force(spark):
+    d = data_dir("sf0.01")
+    got = {(r["partition"], r["offset"], r["pos"]): (r["ts"], r["valid"])
+           for r in Q.parse_timestamp(spark, d).collect()}
+    want = {(r["partition"], r["offset"], r["pos"]): (_bar_time(r["timeseries"]), _bar_time(r["timeseries"]) is not None)
+            for r in Q.explode_bars(spark, d).collect()}
+    assert got == want
