@@ -399,7 +399,7 @@ def _message_bars(data):
     fields = ("timeseries", "open", "high", "low", "close", "volume")
     keep = (lambda x: x)
     try:
-        doc, _ = json.JSONDecoder(parse_int=keep, parse_float=keep).raw_decode(data.lstrip())
+        doc, _ = json.JSONDecoder(parse_int=keep, parse_float=keep).raw_decode(data.lstrip(" \t\r\n"))
     except ValueError:
         return []
     if not isinstance(doc, dict) or not isinstance(doc.get("symbol", ""), str):
@@ -421,8 +421,9 @@ def _message_bars(data):
     return out
 
 
-def test_archive_to_bars_brute_force(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_archive_to_bars_brute_force(spark, scale):
+    d = data_dir(scale)
     best = {}
     for blob in spark.read.parquet(f"{d}/blob_archive.parquet").collect():
         for symbol, ts, pos, values in _message_bars(blob["data"]):
@@ -442,3 +443,36 @@ def test_parse_timestamp_brute_force(spark):
     want = {(r["partition"], r["offset"], r["pos"]): (_bar_time(r["timeseries"]), _bar_time(r["timeseries"]) is not None)
             for r in Q.explode_bars(spark, d).collect()}
     assert got == want
+
+
+def _topic_bars(spark, d):
+    """Every accepted bar version of the distinct topic records, decoded in Python."""
+    seen, out = set(), []
+    for r in spark.read.parquet(f"{d}/market_topic.parquet").collect():
+        key = (r["partition"], r["offset"])
+        if key in seen or r["value"] is None:
+            seen.add(key)
+            continue
+        seen.add(key)
+        try:
+            text = bytes(r["value"]).decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        for symbol, ts, pos, values in _message_bars(text):
+            out.append((symbol, ts, *values, r["timestamp"], r["partition"], r["offset"], pos))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_project_and_latest_bars_brute_force(spark, scale):
+    d = data_dir(scale)
+    versions = _topic_bars(spark, d)
+    got = sorted((tuple(r) for r in Q.project_bars(spark, d).collect()), key=lambda r: r[-3:])
+    assert got == sorted(versions, key=lambda r: r[-3:])
+    best = {}
+    for row in versions:
+        rank = (row[7], row[8], row[9], -row[10])
+        if (row[0], row[1]) not in best or rank > best[(row[0], row[1])][0]:
+            best[(row[0], row[1])] = (rank, row[:7])
+    want = sorted(v for _, v in best.values())
+    assert sorted(tuple(r) for r in Q.latest_bars(spark, d).collect()) == want
