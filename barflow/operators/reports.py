@@ -151,13 +151,17 @@ def archive_duplicates(archive: DataFrame) -> DataFrame:
     """Archived messages stored more than once, and how many of their blob names
     misstate the symbol.
 
-    Each blob is decoded where it is read (a per-row step), so a single aggregation by
-    the exact data text gives the copies, the first blob and the misnamed count.
+    Each blob is decoded where it is read (a per-row step), so a single aggregation gives
+    the copies, the first blob and the misnamed count.  Blobs are grouped by the SHA-256
+    digest of their data text rather than the text itself: equal texts have equal
+    digests, and the shuffle carries a 64-character key per blob instead of the whole
+    document (a digest collision between different texts is not a practical concern).
     """
     named = F.regexp_extract(F.col("blob_url"), r"-([^-/]*)\.json$", 1)
     decoded = decode_messages(archive.select("data", "blob_url", "last_modified"), value_col="data")
-    blobs = decoded.select("data", "blob_url", "last_modified", "symbol", named.alias("_named"))
-    groups = blobs.groupBy("data").agg(
+    blobs = decoded.select(F.sha2(F.col("data"), 256).alias("_digest"), "blob_url", "last_modified",
+                           "symbol", named.alias("_named"))
+    groups = blobs.groupBy("_digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min_by("blob_url", F.struct("last_modified", "blob_url")).alias("first_blob"),
         F.first("symbol").alias("symbol"),
