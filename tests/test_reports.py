@@ -476,3 +476,32 @@ def test_project_and_latest_bars_brute_force(spark, scale):
             best[(row[0], row[1])] = (rank, row[:7])
     want = sorted(v for _, v in best.values())
     assert sorted(tuple(r) for r in Q.latest_bars(spark, d).collect()) == want
+
+
+def test_price_forecast_holds_out_and_forecasts_every_symbol(spark):
+    d = data_dir("sf0.01")
+    rows = Q.price_forecast(spark, d).collect()
+    holdout = [r for r in rows if r["kind"] == "holdout"]
+    ahead = [r for r in rows if r["kind"] == "forecast"]
+    assert holdout and all(r["next_close"] is None for r in ahead)
+    assert len({r["symbol"] for r in ahead}) == len(ahead)
+    model = sum((r["forecast_close"] - float(r["next_close"])) ** 2 for r in holdout) / len(holdout)
+    naive = sum((float(r["close"]) - float(r["next_close"])) ** 2 for r in holdout) / len(holdout)
+    assert model <= 1.02 ** 2 * naive
+
+
+def test_dashboard_rows_agree_with_latest_bars(spark):
+    d = data_dir("sf0.01")
+    board = {r["symbol"]: r for r in Q.live_monitoring_dashboard(spark, d).collect()}
+    series = defaultdict(list)
+    for r in Q.latest_bars(spark, d).collect():
+        series[r["symbol"]].append((r["ts"], r["close"]))
+    scored = {(r["symbol"], r["ts"]): r["rsi"] for r in Q.rsi(spark, d).collect()}
+    assert board.keys() == series.keys()
+    for sym, rows in series.items():
+        rows.sort()
+        last_ts, close = rows[-1]
+        earlier = [c for t, c in rows if t.date() < last_ts.date()]
+        row = board[sym]
+        assert (row["last_ts"], row["close"], row["rsi"]) == (last_ts, close, scored[(sym, last_ts)])
+        assert row["prev_close"] == (earlier[-1] if earlier else None)
