@@ -306,6 +306,44 @@ def daily_vwap(bars: DataFrame) -> DataFrame:
                       F.col("volume").cast("bigint"), "bars")
 
 
+# Regular trading session of the bar times (exchange wall clock): bars starting from
+# 09:30 up to 15:55 are regular, earlier ones pre-market, 16:00 and later after-hours.
+REGULAR_OPEN_MINUTE = 9 * 60 + 30
+REGULAR_CLOSE_MINUTE = 16 * 60
+SESSIONS = ("pre", "regular", "after")
+
+
+def session_of(ts: Column) -> Column:
+    """'pre', 'regular' or 'after' for a bar's start time; NULL for a NULL time."""
+    minute = F.hour(ts) * 60 + F.minute(ts)
+    return (F.when(minute < REGULAR_OPEN_MINUTE, "pre")
+            .when(minute < REGULAR_CLOSE_MINUTE, "regular")
+            .when(ts.isNotNull(), "after"))
+
+
+def session_volume(bars: DataFrame) -> DataFrame:
+    """Bars and traded volume per symbol, day and trading session (pre-market, regular,
+    after-hours), to show how much of a symbol's volume trades outside regular hours.
+    volume sums the non-NULL volumes and is NULL when a session has none; share is the
+    session's part of the day's known volume.  One aggregation keyed by (symbol, day)
+    with per-session counts and sums (combined map-side) gives the day total without a
+    second shuffle; the sessions are then unfolded into rows, empty ones left out."""
+    session = session_of(F.col("ts"))
+    sums = []
+    for name in SESSIONS:
+        sums += [F.count_if(session == name).alias(f"{name}_bars"),
+                 F.sum(F.when(session == name, F.col("volume"))).alias(f"{name}_volume")]
+    days = bars.filter(F.col("ts").isNotNull()).groupBy("symbol", F.to_date("ts").alias("day")).agg(
+        *sums, F.sum("volume").alias("_total"))
+    total = F.col("_total")
+    rows = F.array(*[F.struct(F.lit(name).alias("session"), F.col(f"{name}_bars").alias("bars"),
+                              F.col(f"{name}_volume").cast("bigint").alias("volume"),
+                              F.when(total > 0, F.col(f"{name}_volume").cast("double") / total).alias("share"))
+                     for name in SESSIONS])
+    unfolded = days.select("symbol", "day", F.inline(rows))
+    return unfolded.filter(F.col("bars") > 0)
+
+
 def _typed_sql(col: str, kind: str) -> str:
     text = f"trim({col}, '\"')"
     if kind == "price":

@@ -627,6 +627,11 @@ def intraday_vwap(spark, data_dir):
     return B.daily_vwap(latest(spark, data_dir))
 
 
+def session_volume(spark, data_dir):
+    """Bars, volume and volume share per symbol, day and trading session from latest bars."""
+    return B.session_volume(latest(spark, data_dir))
+
+
 def symbol_drawdown(spark, data_dir):
     """Largest intraday fall of close from its running peak per symbol and day."""
     return _rep().daily_drawdown(latest(spark, data_dir))

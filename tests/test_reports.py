@@ -505,3 +505,32 @@ def test_dashboard_rows_agree_with_latest_bars(spark):
         row = board[sym]
         assert (row["last_ts"], row["close"], row["rsi"]) == (last_ts, close, scored[(sym, last_ts)])
         assert row["prev_close"] == (earlier[-1] if earlier else None)
+
+
+def test_session_volume_brute_force(spark):
+    # Made-up bars on the session edges (04:00, 09:25, 09:30, 15:55, 16:00, 19:55), a NULL
+    # volume, a day with only NULL volumes and a second symbol.
+    edges = [-330, -5, 0, 385, 390, 625]
+    rows = [_bar("A", m, 1, 1, 1, 1, 10 * (i + 1)) for i, m in enumerate(edges)]
+    rows += [_bar("A", 390 + 5, 1, 1, 1, 1, None), _bar("A", 24 * 60, 1, 1, 1, 1, None),
+             _bar("B", 60, 1, 1, 1, 1, 7)]
+    got = sorted(tuple(r) for r in B.session_volume(_bars(spark, rows)).collect())
+
+    def session(ts):
+        minute = ts.hour * 60 + ts.minute
+        return "pre" if minute < 570 else "regular" if minute < 960 else "after"
+
+    groups = defaultdict(list)
+    for sym, ts, *_, volume in rows:
+        groups[(sym, ts.date(), session(ts))].append(volume)
+    totals = defaultdict(int)
+    for (sym, day, _), vols in groups.items():
+        totals[(sym, day)] += sum(v for v in vols if v is not None)
+    want = []
+    for (sym, day, name), vols in groups.items():
+        known = [v for v in vols if v is not None]
+        volume = sum(known) if known else None
+        share = volume / totals[(sym, day)] if volume is not None and totals[(sym, day)] > 0 else None
+        want.append((sym, day, name, len(vols), volume, share))
+    assert got == sorted(want)
+    assert ("A", T0.date(), "after", 3, 110, pytest.approx(110 / 210)) in got
