@@ -36,12 +36,18 @@ class KeyedTable:
                 return None
             raise
 
-    def read(self, spark: SparkSession, before_gen: int | None = None) -> DataFrame | None:
+    def read(self, spark: SparkSession, before_gen: int | None = None,
+             parts: Sequence[str] | None = None) -> DataFrame | None:
+        """The table's rows: each partition from its newest generation (below
+        ``before_gen`` when given), only the partitions named in ``parts`` when given.
+        Both are filters on partition columns, so the scan skips other folders."""
         stored = self._stored(spark)
         if stored is None:
             return None
         if before_gen is not None:
             stored = stored.filter(F.col("gen") < before_gen)
+        if parts is not None:
+            stored = stored.filter(F.col("part").cast("string").isin(list(parts)))
         newest = stored.groupBy("part").agg(F.max("gen").alias("gen"))
         return stored.join(newest, ["part", "gen"], "left_semi").select(*self.columns)
 
@@ -49,10 +55,13 @@ class KeyedTable:
         incoming = latest_version(batch, list(self.keys), self.order(),
                                   [c for c in self.columns if c not in self.keys])
         incoming = incoming.withColumn("part", self.part())
-        previous = self.read(spark, before_gen=batch_id)
+        # A batch touches a few partitions (bar days or months, bounded by the calendar);
+        # naming them prunes the stored table's scan to those folders instead of reading
+        # every partition of every generation on each batch.
+        touched = [str(r["part"]) for r in incoming.select("part").distinct().collect()]
+        previous = self.read(spark, before_gen=batch_id, parts=touched)
         if previous is not None:
-            touched = incoming.select("part").distinct()
-            previous = previous.withColumn("part", self.part()).join(touched, "part", "left_semi")
+            previous = previous.withColumn("part", self.part())
             incoming = latest_version(incoming.unionByName(previous), list(self.keys), self.order(),
                                       [c for c in self.columns if c not in self.keys])
             incoming = incoming.withColumn("part", self.part())
