@@ -18,6 +18,8 @@ stream scoring each bar once must; a batch run corrects those.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,9 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+_GEN = re.compile(r"/gen=(\d+)/")
+
+
 def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     try:
         stored = spark.read.parquet(f"{root}/state")
@@ -42,9 +47,14 @@ def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], STATE_SCHEMA)
         raise
-    stored = stored.filter(F.col("gen") < batch_id)
-    newest = stored.agg(F.max("gen").alias("gen"))
-    return stored.join(newest, "gen", "left_semi").select(*STATE_SCHEMA.fieldNames())
+    # The newest generation below this batch is found from the listed file names, not
+    # by scanning every stored state row: generations accumulate one per batch, and
+    # the filter on the partition column then reads that one folder.
+    gens = {int(m.group(1)) for f in stored.inputFiles() if (m := _GEN.search(f))}
+    below = [g for g in gens if g < batch_id]
+    if not below:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return stored.filter(F.col("gen") == max(below)).select(*STATE_SCHEMA.fieldNames())
 
 
 def score_batch(spark: SparkSession, bars: DataFrame, batch_id: int, root: str, n: int = I.RSI_PERIOD) -> None:

@@ -11,8 +11,10 @@ final table does not depend on batch boundaries or on repeated records.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import latest_version
 
 
+_PART_GEN = re.compile(r"/gen=(\d+)/part=([^/]+)/")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     path: str
@@ -47,7 +52,15 @@ class KeyedTable:
         if before_gen is not None:
             stored = stored.filter(F.col("gen") < before_gen)
         if parts is not None:
-            stored = stored.filter(F.col("part").cast("string").isin(list(parts)))
+            # Each named partition's newest generation comes from the listed file names,
+            # so only those folders are read, however many generations have piled up.
+            newest: dict[str, int] = {}
+            for f in stored.inputFiles():
+                m = _PART_GEN.search(f)
+                if m and m.group(2) in parts and (before_gen is None or int(m.group(1)) < before_gen):
+                    newest[m.group(2)] = max(int(m.group(1)), newest.get(m.group(2), -1))
+            picks = [(F.col("part").cast("string") == p) & (F.col("gen") == g) for p, g in newest.items()]
+            return stored.filter(reduce(lambda a, b: a | b, picks, F.lit(False))).select(*self.columns)
         newest = stored.groupBy("part").agg(F.max("gen").alias("gen"))
         return stored.join(newest, ["part", "gen"], "left_semi").select(*self.columns)
 
