@@ -364,3 +364,26 @@ def daily_drawdown(latest: DataFrame) -> DataFrame:
     return worst.select("symbol", "day", F.col("_w.peak").alias("peak_close"),
                         F.col("_w.close").alias("trough_close"), F.col("_w.ts").alias("trough_ts"),
                         F.coalesce("drawdown", F.lit(0.0)).alias("drawdown"))
+
+
+def daily_volatility(latest: DataFrame) -> DataFrame:
+    """Realised volatility of each symbol's day: the log returns ln(close / previous close)
+    between consecutive bars of the same day with a positive close, their count, the
+    square root of their sum of squares (``realized_vol``) and their sample standard
+    deviation (``return_stddev``, NULL below two returns).  The first bar of a day has no
+    return, so overnight moves stay out.  Bars with a NULL or non-positive close are
+    skipped, the next bar then comparing with the last one kept.
+
+    The day is one window group: its bar count is bounded by the clock, so a hot symbol
+    spreads over its days.  The window and the aggregate share the (symbol, day)
+    partitioning, so the bars are shuffled once."""
+    w = Window.partitionBy("symbol", "day").orderBy("ts")
+    kept = (latest.filter(F.col("close") > 0)
+            .select("symbol", F.to_date("ts").alias("day"), "ts", F.col("close").cast("double").alias("c")))
+    ret = F.ln(F.col("c") / F.lag("c").over(w))
+    staged = kept.select("symbol", "day", ret.alias("r"))
+    agg = staged.groupBy("symbol", "day").agg(
+        F.count(F.lit(1)).alias("bars"), F.count("r").alias("returns"),
+        F.sum(F.col("r") * F.col("r")).alias("_ss"), F.stddev_samp("r").alias("return_stddev"))
+    return agg.select("symbol", "day", F.col("bars").cast("bigint"), F.col("returns").cast("bigint"),
+                      F.sqrt("_ss").alias("realized_vol"), "return_stddev")

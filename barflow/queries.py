@@ -635,3 +635,8 @@ def session_volume(spark, data_dir):
 def symbol_drawdown(spark, data_dir):
     """Largest intraday fall of close from its running peak per symbol and day."""
     return _rep().daily_drawdown(latest(spark, data_dir))
+
+
+def realized_volatility(spark, data_dir):
+    """Realised volatility of 5-minute log returns per symbol and day from latest bars."""
+    return _rep().daily_volatility(latest(spark, data_dir))

@@ -18,7 +18,7 @@ BATCH = [
     "bar_revisions", "archive_duplicates", "approx_volume_quantiles", "approx_distinct_bars",
     "daily_reconciliation", "daily_returns", "top_movers", "listing_join_bars", "latest_rsi_by_symbol",
     "rsi_zone_crossings", "events_close_rsi", "topic_replay", "intraday_vwap", "symbol_drawdown",
-    "daily_bar_gaps", "session_volume",
+    "daily_bar_gaps", "session_volume", "realized_volatility",
 ]
 # Queries whose work includes a documented pandas step.
 PYTHON_OK = {"json_decode_dynamic", "ema_close"}

@@ -534,3 +534,52 @@ def test_session_volume_brute_force(spark):
         want.append((sym, day, name, len(vols), volume, share))
     assert got == sorted(want)
     assert ("A", T0.date(), "after", 3, 110, pytest.approx(110 / 210)) in got
+
+
+def _volatility_by_hand(rows):
+    import math
+    days = defaultdict(list)
+    for sym, ts, _o, _h, _lo, c, _v in rows:
+        if c is not None and c > 0:
+            days[(sym, ts.date())].append((ts, float(c)))
+    want = {}
+    for key, bars in days.items():
+        bars.sort()
+        r = [math.log(b[1] / a[1]) for a, b in zip(bars, bars[1:])]
+        mean = sum(r) / len(r) if r else None
+        sd = math.sqrt(sum((x - mean) ** 2 for x in r) / (len(r) - 1)) if len(r) > 1 else None
+        want[key] = (len(bars), len(r), math.sqrt(sum(x * x for x in r)) if r else None, sd)
+    return want
+
+
+def test_daily_volatility_brute_force(spark):
+    # Made-up bars: a NULL and a zero close are skipped (the next bar compares with the
+    # last kept one), a day with one bar has no return, a day with two has no deviation,
+    # and the overnight move between A's days is left out.
+    rows = [_bar("A", 0, 10, 12, 9, 11, 100), _bar("A", 5, 11, 13, 10, 12, 300),
+            _bar("A", 10, 11, 13, 10, None, 5), _bar("A", 15, 11, 12, 10, 0, 50),
+            _bar("A", 20, 11, 12, 10, 10.5, 50), _bar("A", 25, 11, 12, 10, 10.75, 7),
+            _bar("A", 24 * 60, 20, 21, 19, 20, 10), _bar("A", 24 * 60 + 5, 20, 21, 19, 21, 10),
+            _bar("B", 0, 1, 1, 1, 1, 0), _bar("C", 0, 1, 1, 1, None, 0)]
+    want = _volatility_by_hand(rows)
+    got = {(r["symbol"], r["day"]): tuple(r)[2:] for r in RP.daily_volatility(_bars(spark, rows)).collect()}
+    assert got.keys() == want.keys()
+    for key, (bars, returns, vol, sd) in want.items():
+        g = got[key]
+        assert g[:2] == (bars, returns), key
+        assert (g[2] is None) == (vol is None) and (vol is None or g[2] == pytest.approx(vol)), key
+        assert (g[3] is None) == (sd is None) and (sd is None or g[3] == pytest.approx(sd)), key
+
+
+def test_realized_volatility_matches_latest_bars(spark):
+    d = data_dir("sf0.01")
+    rows = [tuple(r) for r in Q.latest_bars(spark, d).select(
+        "symbol", "ts", "open", "high", "low", "close", "volume").collect()]
+    want = _volatility_by_hand(rows)
+    got = {(r["symbol"], r["day"]): tuple(r)[2:] for r in Q.realized_volatility(spark, d).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    for key, (bars, returns, vol, sd) in want.items():
+        g = got[key]
+        assert g[:2] == (bars, returns), key
+        assert (g[2] is None) == (vol is None) and (vol is None or g[2] == pytest.approx(vol, rel=1e-9)), key
+        assert (g[3] is None) == (sd is None) and (sd is None or g[3] == pytest.approx(sd, rel=1e-6, abs=1e-12)), key
