@@ -571,8 +571,9 @@ def test_daily_volatility_brute_force(spark):
         assert (g[3] is None) == (sd is None) and (sd is None or g[3] == pytest.approx(sd)), key
 
 
-def test_realized_volatility_matches_latest_bars(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_realized_volatility_matches_latest_bars(spark, scale):
+    d = data_dir(scale)
     rows = [tuple(r) for r in Q.latest_bars(spark, d).select(
         "symbol", "ts", "open", "high", "low", "close", "volume").collect()]
     want = _volatility_by_hand(rows)
