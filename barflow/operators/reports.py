@@ -1,6 +1,7 @@
 """Monitoring reports and checks: response and message quality, freshness, coverage,
 consumer lag, missing bars, revised bars, duplicate archives, approximate statistics,
-daily reconciliation, returns and top movers.
+daily reconciliation, returns and top movers, daily gaps, and intraday drawdown and
+realised volatility.
 
 All are aggregations or joins on keys; joins put the smaller, key-bounded side (the
 listing universe, per-partition commit points) against the larger one and leave the
