@@ -26,7 +26,6 @@ WINDOW = 13
 # A document is contaminated if at least one in so many of its words is in a test window.
 SHARE = 20
 GAP = 64
-SEGMENT_BYTES = 2 << 20
 BLOCK_BYTES = 1 << 18
 
 
@@ -109,7 +108,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     none."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(slices(batches, "text", SEGMENT_BYTES)):
+        for number, batch in enumerate(slices(batches, "text")):
             words = words_of(batch.column("text"), ALPHANUMERIC)
             n = words.counts
             first = words.bounds[:-1] + GAP * np.arange(len(n))
@@ -139,7 +138,7 @@ def _blocks(items: DataFrame, item_col: str, text_col: str) -> DataFrame:
         for number, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
             words = words_of(batch.column("text"), ALPHANUMERIC)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId() + number]),
+                [pa.array([TaskContext.get().partitionId() << 32 | number]),
                  pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("item")),
                  pa.array([hashes(words).astype("<u8").tobytes()], pa.binary()),
                  pa.array([words.bounds.astype("<i8").tobytes()], pa.binary())], ["block", "items", "words", "bounds"])
@@ -230,15 +229,19 @@ def contamination(index: DataFrame, items: DataFrame, window: int = WINDOW, shar
                 pairs = np.unique((np.searchsorted(segment.first, start, "right") - 1) << 32 | owner[found])
                 for d, i in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True):
                     items[d].add(row["items"][i])
+            # Documents without a hit come from one block only.
+            out = [d for d in range(docs) if hits[d] or row["block"] == (lowest or 0)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["segment"]] * docs, pa.int64()), pa.array(range(docs), pa.int32()), pa.array(row["ids"], index_type),
-                 pa.array(segment.n_words.astype(np.int64)), pa.array(hits, pa.list_(pa.int32())),
-                 pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))],
+                [pa.array([row["segment"]] * len(out), pa.int64()), pa.array(out, pa.int32()), pa.array([row["ids"][d] for d in out], index_type),
+                 pa.array(segment.n_words[out].astype(np.int64)), pa.array([hits[d] for d in out], pa.list_(pa.int32())),
+                 pa.array([sorted(items[d] - {None}) for d in out], pa.list_(pa.string()))],
                 ["segment", "row", "id", "n_words", "hits", "items"])
 
     blocks = _blocks(items, item_col, text_col)
-    none = blocks.sparkSession.createDataFrame([(-1, [], b"", bytes(8))], blocks.schema)  # so that every document has a row
-    found = (index.crossJoin(blocks.unionByName(none))
+    lowest = blocks.agg(F.min("block")).first()[0]
+    if lowest is None:  # no items: an empty block, so that every document has a row
+        blocks = blocks.sparkSession.createDataFrame([(0, [], b"", bytes(8))], blocks.schema)
+    found = (index.crossJoin(blocks)
              .mapInArrow(scan, f"segment long, row int, id {kind}, n_words long, hits array<int>, items array<string>"))
     merged = found.groupBy("segment", "row").agg(
         F.first("id").alias(id_name), F.first("n_words").alias("n_words"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2_000_000
 
 # Words are runs of everything but white space ...
 SPACED = np.ones(256, bool)
@@ -75,13 +75,13 @@ def words_of(texts: pa.Array, letters: np.ndarray = SPACED) -> Words:
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     n = 1 << bits
     base, inverse = np.full(n, _BASE), np.full(n, _INVERSE)
     base[0] = inverse[0] = 1
-    return np.cumprod(base), np.cumprod(inverse)
+    return np.cumprod(base, out=base), np.cumprod(inverse, out=inverse)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def hash_spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch ``values[start:end]``, the same wherever it stands."""
-    power, inverse = _powers(max(10, len(values).bit_length()))
+    power, inverse = _powers(max(21, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[: len(values)], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start])
