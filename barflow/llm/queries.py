@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import boilerplate, decontaminate, exact, packing, repeats, simhash, toxicity, warc
+from barflow.llm import boilerplate, decontaminate, exact, packing, personal, repeats, simhash, toxicity, warc
 from barflow.session import scratch_path
 from barflow.sources.tables import table_path
 
@@ -62,3 +62,15 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has, too."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "text", "sentences_removed")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document, as ``kind:start:end``."""
+    found = personal.find_personal_data(_table(spark, data_dir, "documents"))
+    rank = F.array(*map(F.lit, personal.KINDS))
+    listed = lambda spans: F.array_join(F.transform(
+        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(rank, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))),
+        lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *(F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
