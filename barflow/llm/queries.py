@@ -67,9 +67,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in each document, as ``kind:start:end``."""
     found = personal.find_personal_data(_table(spark, data_dir, "documents"))
-    rank = F.array(*map(F.lit, personal.KINDS))
+    rank = lambda kind: sum((F.when(kind == k, i).otherwise(0) for i, k in enumerate(personal.KINDS)), F.lit(0))
     listed = lambda spans: F.array_join(F.transform(
-        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(rank, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))),
+        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], rank(s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id", *(F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.KINDS),
