@@ -71,10 +71,11 @@ def deduplicate(spark: SparkSession, files: str, state: str, id_col: str = "doc_
     groups = update_state(spark, files, state, id_col, text_col, digest)
     text = normalised(F.col(text_col))
     rows = spark.read.parquet(files).select(digest(text).alias("digest"), F.col(id_col).alias("id"), text.alias("text"))
-    # No id is larger than the one that stays, so >= finds its text; joined by digest alone,
+    # The text that stays is picked while aggregating, not by a filter or join key, so that
     # both joins share one shuffle of the texts.
+    kept = F.when(F.col("id").eqNullSafe(F.col("keep_id")), F.col("text"))
     stays = (rows.join(groups.filter("copies > 1").select("digest", "keep_id"), "digest")
-             .filter("id >= keep_id").groupBy("digest").agg(F.first("text").alias("kept_text")))
+             .groupBy("digest").agg(F.first(kept, ignorenulls=True).alias("kept_text")))
     groups = groups.select("digest", "keep_id", "copies").join(stays, "digest", "left")
     found = materialize(rows.join(groups, "digest").select(
         "id", "digest", "keep_id", "copies", (F.col("kept_text").isNull() | (F.col("text") == F.col("kept_text"))).alias("same")), "copies")
