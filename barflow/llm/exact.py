@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from barflow.session import materialize
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each open store takes 4 MB of local disk however little it holds; batches are large, so
+    # stores are closed after each.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -37,9 +42,9 @@ def update_state(spark: SparkSession, files: str, state: str, id_col: str = "doc
     ``state`` and return the state: ``digest``, ``keep_id`` (largest id), ``file`` (where
     that document is) and ``copies``."""
     schema = spark.read.parquet(files).select(id_col, text_col).schema
-    keep = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(keep)
-    spark.conf.set(keep, STATE_PROVIDER)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         folder, _, name = files.rstrip("/").rpartition("/")
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -50,7 +55,11 @@ def update_state(spark: SparkSession, files: str, state: str, id_col: str = "doc
         (groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(keep, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     stored = spark.read.format("statestore").load(state)
     value = [F.col(f"value.`{c}`") for c in stored.schema["value"].dataType.names]
     return stored.select(F.col("key.digest").alias("digest"), value[0].getField("id").alias("keep_id"),
