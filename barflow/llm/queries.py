@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import boilerplate, decontaminate, exact, packing, personal, repeats, simhash, toxicity, warc
+from barflow.llm import boilerplate, decontaminate, exact, packing, personal, repeats, restaurants, simhash, toxicity, warc
 from barflow.session import scratch_path
 from barflow.sources.tables import table_path
 
@@ -74,3 +74,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.KINDS),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    return restaurants.score_texts(_table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 10 <> 0")
