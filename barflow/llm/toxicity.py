@@ -129,10 +129,11 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: s
     weights, intercepts = [], []
     for k, name in enumerate(names):
         table = materialize(table, "chain")
-        model = LogisticRegression(featuresCol="x", labelCol=name, regParam=0.002, maxIter=40, standardization=False)
-        data = table.withColumn("x", sparse("at", "before"))
-        if table.select(name).distinct().count() < 2:
-            share = table.agg(F.avg(name)).first()[0] or 0.0
+        model = LogisticRegression(featuresCol="x", labelCol=name, weightCol="weight", regParam=0.0005, maxIter=40, standardization=False)
+        share = table.agg(F.avg(name)).first()[0] or 0.0
+        # Rare categories weigh as much as the rest.
+        data = table.withColumns({"x": sparse("at", "before"), "weight": F.when(F.col(name) == 1, 0.5 / max(share, 1e-9)).otherwise(0.5 / max(1 - share, 1e-9))})
+        if share in (0.0, 1.0):
             weights.append(np.zeros(size + k))
             intercepts.append(30.0 if share > 0.5 else -30.0)
             table = table.withColumn("before", F.concat("before", F.array(F.lit(share))))
