@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barflow.functions.text import strip_quotes
 from barflow.schemas import PRICE
 
-PRICE_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-VOLUME_PATTERN = r"^-?\d+$"
+PRICE_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+VOLUME_PATTERN = r"^-?\d+\z"
 
 
 def parse_price(text: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions.text import strip_quotes
 
-BAR_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+BAR_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def utc_wall_clock(instant: Column) -> Column:

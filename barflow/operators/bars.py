@@ -9,7 +9,6 @@ shuffle, whatever the skew of the symbols.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,34 +109,11 @@ def latest_version(bars: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return agg.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
-# Bounds of the packed version key: record time in microseconds, Kafka partition,
-# offset and array position, each in its own run of decimal digits.
-_KEY_LIMITS = {"micros": 10**16, "partition": 10**5, "offset": 10**12, "pos": 10**5}
-
-
-def version_key(msg_time: Column, partition: Column, offset: Column, pos: Column) -> Column:
-    """The version order (later record time, then partition, then offset, then the lower
-    position) packed into one DECIMAL(38,0), so that latest-version aggregation runs as
-    a hash aggregate.  Inputs outside the digit ranges raise instead of colliding."""
-    d = "decimal(38,0)"
-    micros = F.unix_micros(msg_time)
-    inside = ((micros >= 0) & (micros < _KEY_LIMITS["micros"])
-              & (partition >= 0) & (partition < _KEY_LIMITS["partition"])
-              & (offset >= 0) & (offset < _KEY_LIMITS["offset"])
-              & (pos >= 0) & (pos < _KEY_LIMITS["pos"]))
-    key = (micros.cast(d) * F.lit(Decimal(10**22)).cast(d)
-           + partition.cast(d) * F.lit(Decimal(10**17)).cast(d)
-           + offset.cast(d) * F.lit(Decimal(10**5)).cast(d)
-           + (F.lit(_KEY_LIMITS["pos"] - 1) - pos).cast(d)).cast(d)
-    return F.when(inside, key).otherwise(F.raise_error(F.lit("bar version key out of range")).cast(d))
-
-
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, ts) from the latest message (record time, partition,
     offset), the lowest position within it.  Repeated records change nothing."""
-    key = version_key(F.col("msg_time"), F.col("partition"), F.col("offset"), F.col("pos"))
-    staged = bars.withColumn("_key", key)
-    return staged.groupBy("symbol", "ts").agg(*[F.max_by(f, "_key").alias(f) for f in VALUE_FIELDS])
+    order = [F.col("msg_time"), F.col("partition"), F.col("offset"), -F.col("pos")]
+    return latest_version(bars, ["symbol", "ts"], order, VALUE_FIELDS)
 
 
 def ohlcv_aggregate(df: DataFrame, keys: Sequence[Column | str], order: Column,

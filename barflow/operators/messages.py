@@ -47,6 +47,17 @@ def message_reason(value: Column, text: Column, v: Column, parsed: Column) -> Co
             .when(missing, "missing_field"))
 
 
+# A number outside any string, after all that comes before it; and a quick sign of one.
+_BARE_NUMBER = (r'\G((?:[^0-9"-]*+"[^"\\]*+(?:\\.[^"\\]*+)*+")*+[^0-9"-]*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])")
+_MAY_HOLD_NUMBER = r'[\[,]\s*-?[0-9]|":\s*-?[0-9]'
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with its numbers turned into strings, so that they keep their digits."""
+    return F.when(text.rlike(_MAY_HOLD_NUMBER), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def decode_messages(records: DataFrame, value_col: str = "value", clean: bool = True) -> DataFrame:
     """Decode record values into the seven message fields with a declared schema.
 
@@ -58,7 +69,7 @@ def decode_messages(records: DataFrame, value_col: str = "value", clean: bool =
     apply_json_settings(records.sparkSession)
     staged = (records.withColumn("_text", F.col(value_col).cast("string"))
               .withColumn("_v", J.parse_variant(F.col("_text")))
-              .withColumn("_m", F.from_json(F.col("_text"), MESSAGE)))
+              .withColumn("_m", F.from_json(quote_numbers(F.col("_text")), MESSAGE)))
     staged = staged.withColumn(
         "reason", message_reason(F.col(value_col), F.col("_text"), F.col("_v"), F.col("_m")))
     ok = F.col("reason").isNull()
@@ -145,7 +156,7 @@ def parse_array_text(c: Column) -> Column:
     a JSON array."""
     v = J.parse_variant(c)
     is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
-    return F.when(is_array, F.from_json(c, T.ArrayType(T.StringType())))
+    return F.when(is_array, F.from_json(quote_numbers(c), T.ArrayType(T.StringType())))
 
 
 def parse_snapshot(snapshot: DataFrame) -> DataFrame:

@@ -128,11 +128,11 @@ def bar_gaps(latest: DataFrame) -> DataFrame:
     gaps = with_prev.filter(F.col("prev_ts").isNotNull()
                             & (F.col("ts") > F.col("prev_ts") + slot))
     seconds = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))  # wall clock, no zone
-    missing = (F.floor(seconds / F.lit(60 * BAR_SLOT_MINUTES)) - 1)
-    adjust = F.when(seconds % (60 * BAR_SLOT_MINUTES) == 0, F.lit(0)).otherwise(F.lit(1))
+    # Slots from one slot after the earlier bar to one before the later: none if they are closer.
+    missing = F.floor(seconds / F.lit(60 * BAR_SLOT_MINUTES)) - 1
     return gaps.select("symbol", (F.col("prev_ts") + slot).alias("gap_start"),
                        (F.col("ts") - slot).alias("gap_end"),
-                       (missing + adjust).cast("int").alias("missing"))
+                       missing.cast("int").alias("missing"))
 
 
 def bar_revisions(versions: DataFrame) -> DataFrame:
@@ -355,7 +355,8 @@ def daily_drawdown(latest: DataFrame) -> DataFrame:
     w = Window.partitionBy("symbol", day).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     staged = (latest.filter(F.col("close").isNotNull())
               .select("symbol", day.alias("day"), "ts", "close", F.max("close").over(w).alias("peak")))
-    staged = staged.withColumn("fall", (F.col("peak") - F.col("close")).cast("double") / F.col("peak").cast("double"))
+    staged = staged.withColumn("fall", F.coalesce(
+        F.try_divide((F.col("peak") - F.col("close")).cast("double"), F.col("peak").cast("double")), F.lit(0.0)))
     worst = staged.groupBy("symbol", "day").agg(
         # Ties on the fall go to the earliest bar (wall-clock microseconds, no zone).
         F.max_by(F.struct("peak", "close", "ts"),

@@ -33,7 +33,7 @@ def write_charts(spark: SparkSession, analysed: DataFrame, root: str) -> dict[st
     the locations, the analysed table under 'analysed'."""
     paths = {"analysed": f"{root}/analysed"}
     analysed.write.mode("overwrite").partitionBy("symbol").parquet(paths["analysed"])
-    analysed = spark.read.parquet(paths["analysed"])
+    analysed = spark.read.schema(analysed.schema).parquet(paths["analysed"])  # symbols may look like numbers
     datasets = {
         "series_close": S.series_close(analysed),
         "series_candlestick": S.series_candlestick(analysed),

@@ -29,7 +29,7 @@ def board(analysed: DataFrame) -> DataFrame:
         F.max_by(F.struct("ts", "close", "rsi", "zone"), "ts").alias("last"))
     newest = analysed.agg(F.max("ts").alias("now")).first()["now"]  # one value
     out = last.join(per_symbol, "symbol", "left").join(prev, "symbol", "left")
-    move = F.col("last.close").cast("double") / F.col("prev_close").cast("double") - 1.0
+    move = F.try_divide(F.col("last.close").cast("double"), F.col("prev_close").cast("double")) - 1.0
     stale = F.col("last.ts") < F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(
         hours=F.lit(STALE_AFTER_HOURS))
     alerts = F.array_compact(F.array(

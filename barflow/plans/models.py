@@ -94,7 +94,7 @@ def price_forecast(intraday_daily: DataFrame, provider_daily: DataFrame) -> Data
     kind ('holdout' or 'forecast')."""
     feats = forecast_features(daily_series(intraday_daily, provider_daily))
     cols = ["ret"] + [f"ret_lag{k}" for k in range(1, CHANGE_LAGS + 1)] + ["rsi"]
-    ready = feats.filter(F.col("ret").isNotNull()).fillna(0.0, subset=cols[1:])
+    ready = feats.filter(F.col("ret").isNotNull()).fillna(50.0, subset=["rsi"]).fillna(0.0, subset=cols[1:])
     ready = materialize(_holdout_flag(ready, "day", F.trunc("day", "month")), "forecast_features")
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(ready)
     train = assembled.filter(~F.col("is_test") & F.col("next_ret").isNotNull())
