@@ -9,6 +9,9 @@ arrays of text, one element per bar.  All of these transforms are per-row expres
 from __future__ import annotations
 
 import json
+import math
+import re
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -168,14 +171,11 @@ def parse_snapshot(snapshot: DataFrame) -> DataFrame:
 def split_array_text(snapshot: DataFrame, field: str = "close") -> DataFrame:
     """The consumer's comma split of one array text, one row per element.
 
-    ``row_pos`` is the snapshot row's 0-based position in storage order, ``elem_pos``
-    the element's; ``value`` is the element without surrounding quotes and spaces.
+    ``row_pos`` is the snapshot row's own, ``elem_pos`` the element's 0-based position;
+    ``value`` is the element without surrounding quotes and spaces.
     """
-    from barflow.operators.sequence import storage_position
-
-    rows = storage_position(snapshot.select(field), "row_pos")
     parts = F.split(btrim_brackets(F.col(field)), ",")
-    ex = rows.select("row_pos", F.posexplode(parts).alias("elem_pos", "element"))
+    ex = snapshot.select("row_pos", F.posexplode(parts).alias("elem_pos", "element"))
     return ex.select("row_pos", F.col("elem_pos").cast("int"), "element",
                      strip_quotes_and_spaces(F.col("element")).alias("value"))
 
@@ -184,7 +184,13 @@ def split_array_text(snapshot: DataFrame, field: str = "close") -> DataFrame:
 # Schemaless decoding
 
 def _compact_json(texts: pd.Series) -> pd.Series:
-    decoder = json.JSONDecoder()
+    mark = uuid.uuid4().hex  # goes before numbers beyond a double's range, which keep their text
+
+    def number(text):
+        value = float(text)
+        return value if math.isfinite(value) else mark + text
+
+    decoder = json.JSONDecoder(parse_float=number)
 
     def one(s):
         if s is None:
@@ -193,7 +199,8 @@ def _compact_json(texts: pd.Series) -> pd.Series:
             value, _ = decoder.raw_decode(s.lstrip(" \t\n\r"))
         except ValueError:
             return None
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        out = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return re.sub(f'"{mark}([^"]*)"', r"\1", out) if mark in out else out
 
     return texts.map(one)
 

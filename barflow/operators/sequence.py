@@ -91,15 +91,3 @@ def block_window(keys: Sequence[str], rn: str = "_rn"):
 
 def core_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col("_core")).drop("_core", "_blk")
-
-
-def storage_position(df: DataFrame, name: str) -> DataFrame:
-    """Add a 0-based position of each row in storage order (file order of a scan),
-    numbered per input partition and offset by the counts of earlier partitions."""
-    staged = df.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
-    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_base"))
-    return (staged.join(offsets, "_part")
-            .withColumn(name, (F.col("_base") + F.col("_id") - F.col("_first")).cast("long"))
-            .drop("_part", "_id", "_first", "_base"))

@@ -10,13 +10,13 @@ from barflow.functions.json import parse_variant
 from barflow.session import apply_json_settings
 
 
-def replay(records: DataFrame) -> DataFrame:
+def replay(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct record with its value as UTF-8 text (NULL when not valid UTF-8)
-    and whether that text is one complete JSON value."""
+    and whether that text is one complete JSON value; ``keep`` names more columns."""
     apply_json_settings(records.sparkSession)
     text = F.col("value").cast("string")
     valid = F.when(F.is_valid_utf8(text), text)
-    staged = records.select("partition", "offset", F.col("timestamp").alias("msg_time"), valid.alias("text"))
+    staged = records.select("partition", "offset", F.col("timestamp").alias("msg_time"), valid.alias("text"), *keep)
     return staged.withColumn("ok", F.coalesce(parse_variant(F.col("text")).isNotNull(), F.lit(False)))
 
 
@@ -33,19 +33,19 @@ def resume_points(commits: DataFrame, records: DataFrame, group_id: str) -> Data
 
 def consume(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Records at or after the group's resume point of their partition, decoded as in
-    ``replay``; malformed records are returned too, since they count as consumed."""
+    ``replay``, with their topic; malformed records count as consumed, too."""
     points = resume_points(commits, records, group_id)
     todo = records.join(points, "partition").filter(F.col("offset") >= F.col("resume_at")).drop("resume_at")
-    return replay(todo)
+    return replay(todo, keep=("topic",))
 
 
-def progress(consumed: DataFrame, group_id: str, topic: str, member_id: str) -> DataFrame:
+def progress(consumed: DataFrame, group_id: str, member_id: str) -> DataFrame:
     """Commit rows recording the next offset to read in every consumed partition."""
-    return consumed.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
-        F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition", "committed_offset",
+    return consumed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
         F.current_timestamp().alias("committed_at"), F.lit(member_id).alias("member_id"))
 
 
-def commit(consumed: DataFrame, group_id: str, topic: str, member_id: str, path: str) -> None:
+def commit(consumed: DataFrame, group_id: str, member_id: str, path: str) -> None:
     """Append the group's progress to a commit log after the records are processed."""
-    progress(consumed, group_id, topic, member_id).write.mode("append").parquet(path)
+    progress(consumed, group_id, member_id).write.mode("append").parquet(path)

@@ -16,9 +16,10 @@ from barflow.operators import indicators as I
 from barflow.operators import messages as M
 from barflow.operators import responses as R
 from barflow.operators import series as S
-from barflow.schemas import ARRAY_FIELDS
+from barflow.schemas import ARRAY_FIELDS, OFFSET_COMMITS
+from barflow.session import materialize
 from barflow.sources.tables import read_table as _read_table
-from barflow.sources.tables import spread
+from barflow.sources.tables import read_written, spread, with_row_position
 from barflow.sources.topic import distinct_records
 
 
@@ -280,7 +281,8 @@ def parse_array_text(spark, data_dir):
 
 def strip_quotes(spark, data_dir):
     """The comma-split elements of the snapshot's close text, without surrounding quotes."""
-    return M.split_array_text(read_table(spark, data_dir, "topic_snapshot"), "close")
+    snapshot = _read_table(spark, data_dir, "topic_snapshot").select("close")
+    return M.split_array_text(spread(with_row_position(snapshot, "row_pos")), "close")
 
 
 # ---------------------------------------------------------------------------
@@ -548,16 +550,16 @@ def default_group(commits: DataFrame) -> str | None:
 
 
 def topic_replay_consumer(spark, data_dir, group_id: str | None = None, commit_log: str | None = None):
-    """Replay for one consumer group, then append its progress to a commit log (below the
-    checkpoint folder unless given)."""
+    """Replay for one consumer group from its last commit, in ``offset_commits`` or in the
+    commit log (below the checkpoint folder unless given).  The records are stored before
+    the log takes the group's progress, so a run that stops early is repeated."""
     from barflow.plans import replay
-    commits = read_table(spark, data_dir, "offset_commits")
-    group_id = group_id or default_group(commits)
-    recs = records(spark, data_dir)
-    consumed = replay.consume(recs, commits, group_id)
     log = commit_log or f"{_scratch(spark, 'topic_replay_consumer')}/commits"
-    replay.commit(consumed, group_id, "quotes", "barflow-replay", log)
-    return consumed
+    commits = read_table(spark, data_dir, "offset_commits").unionByName(read_written(spark, OFFSET_COMMITS, log))
+    group_id = group_id or default_group(commits)
+    consumed = materialize(replay.consume(records(spark, data_dir), commits, group_id), "replayed")
+    replay.commit(consumed, group_id, "barflow-replay", log)
+    return consumed.drop("topic")
 
 
 def market_analysis(spark, data_dir, charts_root: str | None = None):

@@ -107,7 +107,7 @@ PROVIDER_BAR = T.StructType([T.StructField(f, T.StringType()) for f in PROVIDER_
 SERIES_KEYS = {"intraday": "Time Series (5min)", "daily": "Time Series (Daily)"}
 
 PROVIDER_DOCUMENT = T.StructType([
-    T.StructField("Meta Data", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("Meta Data", T.StructType([T.StructField("2. Symbol", T.StringType())])),
     T.StructField(SERIES_KEYS["intraday"], T.MapType(T.StringType(), PROVIDER_BAR)),
     T.StructField(SERIES_KEYS["daily"], T.MapType(T.StringType(), PROVIDER_BAR)),
 ])

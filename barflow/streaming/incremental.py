@@ -3,14 +3,16 @@
 Each micro-batch is scored by the same halo-block windows as the batch RSI, so no
 symbol's bars are gathered in one task however large the batch.  Between batches the
 state is a small table: the last ``n`` scored bars of every symbol with their row
-numbers, stored as one generation per batch id (``state/gen=<id>``).  A batch:
+numbers, stored as one generation per batch, counted on across streams and named after
+stream and batch (``state/gen=<n>/stream=<id>/batch=<id>``).  A batch:
 
-1. reads the previous generation (newer ones are ignored, so a replay is idempotent);
+1. reads the generation before its own (a replayed batch finds its name and writes the
+   same generation again);
 2. keeps, per symbol, only bars later than the last scored bar, one version per bar
    time (the latest message's);
 3. numbers them after the symbol's last scored row and scores them with the previous
    state rows in front as halo;
-4. writes the scored bars (``rsi/batch=<id>``) and the next state generation.
+4. writes the scored bars (below ``rsi``, named alike) and its state generation.
 
 Bars at or before a symbol's last scored time (late or revised) are ignored, as a
 stream scoring each bar once must; a batch run corrects those.
@@ -28,6 +30,7 @@ from barflow.operators import bars as B
 from barflow.operators import indicators as I
 from barflow.operators.sequence import halo_blocks, number_rows
 from barflow.schemas import PRICE
+from barflow.sources.tables import read_written
 
 STATE_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -37,29 +40,22 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-_GEN = re.compile(r"/gen=(\d+)/")
+_NAME = re.compile(r"/gen=(\d+)/(stream=[^/]+/batch=\d+)/")
 
 
-def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    try:
-        stored = spark.read.parquet(f"{root}/state")
-    except Exception as exc:  # no generation written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], STATE_SCHEMA)
-        raise
-    # The newest generation below this batch is found from the listed file names, not
-    # by scanning every stored state row: generations accumulate one per batch, and
-    # the filter on the partition column then reads that one folder.
-    gens = {int(m.group(1)) for f in stored.inputFiles() if (m := _GEN.search(f))}
-    below = [g for g in gens if g < batch_id]
-    if not below:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return stored.filter(F.col("gen") == max(below)).select(*STATE_SCHEMA.fieldNames())
+def _generation(spark: SparkSession, root: str, batch: str) -> int:
+    """The number of the generation that ``batch`` writes: the one it wrote before, or the
+    next.  Numbers come from the listed file names, not from the stored rows."""
+    stored = read_written(spark, STATE_SCHEMA, f"{root}/state")
+    written = {m.group(2): int(m.group(1)) for f in stored.inputFiles() if (m := _NAME.search(f))}
+    return written.get(batch, 1 + max(written.values(), default=-1))
 
 
-def score_batch(spark: SparkSession, bars: DataFrame, batch_id: int, root: str, n: int = I.RSI_PERIOD) -> None:
+def score_batch(spark: SparkSession, bars: DataFrame, stream: str, batch_id: int, root: str, n: int = I.RSI_PERIOD) -> None:
     """Score one micro-batch of typed bar versions and advance the state."""
-    state = _previous_state(spark, root, batch_id)
+    batch = f"stream={stream}/batch={batch_id}"
+    gen = _generation(spark, root, batch)
+    state = read_written(spark, STATE_SCHEMA, f"{root}/state/gen={gen - 1}").select(*STATE_SCHEMA.fieldNames())
     last = state.groupBy("symbol").agg(F.max("ts").alias("_last_ts"), F.max("_rn").alias("_scored"))
     fresh = (bars.join(last, "symbol", "left")
              .filter(F.col("_last_ts").isNull() | (F.col("ts") > F.col("_last_ts"))))
@@ -72,20 +68,21 @@ def score_batch(spark: SparkSession, bars: DataFrame, batch_id: int, root: str,
     blocks = halo_blocks(combined, before=n, block_rows=max(I.sequence.DEFAULT_BLOCK_ROWS, 4 * (n + 1)))
     scored = I.with_momentum_blocks(blocks, n)
     out = scored.filter(F.col("_new")).select("symbol", "ts", "close", "rsi")
-    out.write.mode("overwrite").parquet(f"{root}/rsi/batch={batch_id}")
+    out.write.mode("overwrite").parquet(f"{root}/rsi/gen={gen}/{batch}")
     kept = combined.select(*STATE_SCHEMA.fieldNames())
     top = kept.groupBy("symbol").agg(F.max("_rn").alias("_top"))
     nxt = kept.join(top, "symbol").filter(F.col("_rn") > F.col("_top") - n).drop("_top")
-    nxt.write.mode("overwrite").parquet(f"{root}/state/gen={batch_id}")
+    nxt.write.mode("overwrite").parquet(f"{root}/state/gen={gen}/{batch}")
 
 
 def incremental_rsi(bars: DataFrame, root: str, checkpoint: str, n: int = I.RSI_PERIOD,
                     processing_time: str | None = None):
     """Run the stream of typed bar versions through ``score_batch``."""
-    from barflow.streaming.ingest import start
+    from barflow.streaming.ingest import start, stream_id
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch.sparkSession, batch, batch_id, root, n)
+        spark = batch.sparkSession
+        score_batch(spark, batch, stream_id(spark, checkpoint), batch_id, root, n)
 
     return start(bars.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), processing_time)
 

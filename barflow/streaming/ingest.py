@@ -2,7 +2,7 @@
 
 A micro-batch may be replayed after a failure, so every write is idempotent: the file
 sink commits each batch once through its log, and ``foreachBatch`` writers overwrite a
-folder named after the batch id.  A record re-read from the source (the same topic,
+folder named after the stream and the batch id.  A record re-read from the source (the same topic,
 partition and offset) yields the same rows, so readers drop such copies by key.
 """
 
@@ -33,6 +33,12 @@ def run_until_drained(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The lasting id of the stream that a checkpoint belongs to.  Batch ids start at 0
+    with each new checkpoint, so only together do they name a batch."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+
+
 def start(writer, processing_time: str | None = None) -> StreamingQuery:
     """Start a stream writer: with ``processing_time`` (e.g. '1 minute') it keeps running
     and the query is returned; without, it processes all available input and stops."""
@@ -65,6 +71,7 @@ def ingest_with_quarantine(spark: SparkSession, records: DataFrame, root: str, c
     records and bars, with reason, to ``root/quarantine``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name = f"stream={stream_id(spark, checkpoint)}/batch={batch_id}"
         decoded = M.decode_messages(batch).persist()
         try:
             rejected = decoded.filter(F.col("reason").isNotNull()).select(
@@ -74,8 +81,8 @@ def ingest_with_quarantine(spark: SparkSession, records: DataFrame, root: str, c
             typed = B.type_bars(M.explode_bars(ok))
             bad = typed.filter(F.col("reason").isNotNull()).select("partition", "offset", "pos", "reason")
             good = typed.filter(F.col("reason").isNull()).select(*BARS.fieldNames())
-            good.write.mode("overwrite").parquet(f"{root}/bars/batch={batch_id}")
-            rejected.unionByName(bad).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+            good.write.mode("overwrite").parquet(f"{root}/bars/{name}")
+            rejected.unionByName(bad).write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
         finally:
             decoded.unpersist()
 

@@ -1,28 +1,30 @@
 """A keyed table merged in place, batch by batch, without a table format.
 
-The table is a folder of generations, ``gen=<batch id>/part=<value>/``: merging a batch
-rewrites only the partitions (``part``, e.g. the bar day) that the batch touches, into a
-new generation, and readers take each partition's newest generation.  Reading the
-previous state excludes the batch's own generation, so replaying a batch after a
-failure rewrites the same files: merges are idempotent.  Rows of a key compete by an
-order (for bars: record time, partition, offset, then the lowest position), so the
-final table does not depend on batch boundaries or on repeated records.
+Merging a batch rewrites only the partitions (``part``, e.g. the bar day) that the batch
+touches, into a new folder (``rows/<folder>/part=<value>/``), and then appends one file to
+``commits``, which names the folder of each rewritten partition.  Readers open just the
+folders committed last, by path; what a failed merge left behind is never read.
+
+Rows of a key compete by an order (for bars: record time, partition, offset, then the
+lowest position), so merging a batch again changes nothing, and the final table depends
+neither on batch boundaries nor on which streams or runs brought the rows.  One merge may
+run at a time.  Replaced folders stay until someone deletes those that ``commits`` no
+longer names last.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import latest_version
+from barflow.sources.tables import read_written
 
-
-_PART_GEN = re.compile(r"/gen=(\d+)/part=([^/]+)/")
+COMMITS = "generation bigint, part string, folder string"
 
 
 @dataclass(frozen=True)
@@ -33,52 +35,39 @@ class KeyedTable:
     columns: Sequence[str]
     part: Callable[[], Column]
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception as exc:  # no generation written yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def read(self, spark: SparkSession, before_gen: int | None = None,
-             parts: Sequence[str] | None = None) -> DataFrame | None:
-        """The table's rows: each partition from its newest generation (below
-        ``before_gen`` when given), only the partitions named in ``parts`` when given.
-        Both are filters on partition columns, so the scan skips other folders."""
-        stored = self._stored(spark)
-        if stored is None:
-            return None
-        if before_gen is not None:
-            stored = stored.filter(F.col("gen") < before_gen)
-        if parts is not None:
-            # Each named partition's newest generation comes from the listed file names,
-            # so only those folders are read, however many generations have piled up.
-            newest: dict[str, int] = {}
-            for f in stored.inputFiles():
-                m = _PART_GEN.search(f)
-                if m and m.group(2) in parts and (before_gen is None or int(m.group(1)) < before_gen):
-                    newest[m.group(2)] = max(int(m.group(1)), newest.get(m.group(2), -1))
-            picks = [(F.col("part").cast("string") == p) & (F.col("gen") == g) for p, g in newest.items()]
-            return stored.filter(reduce(lambda a, b: a | b, picks, F.lit(False))).select(*self.columns)
-        newest = stored.groupBy("part").agg(F.max("gen").alias("gen"))
-        return stored.join(newest, ["part", "gen"], "left_semi").select(*self.columns)
-
-    def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_version(batch, list(self.keys), self.order(),
-                                  [c for c in self.columns if c not in self.keys])
-        incoming = incoming.withColumn("part", self.part())
-        # A batch touches a few partitions (bar days or months, bounded by the calendar);
-        # naming them prunes the stored table's scan to those folders instead of reading
-        # every partition of every generation on each batch.
-        touched = [str(r["part"]) for r in incoming.select("part").distinct().collect()]
-        previous = self.read(spark, before_gen=batch_id, parts=touched)
+    def _current(self, spark: SparkSession) -> dict[str, tuple[int, str]]:
+        """Generation and folder of each partition: one entry per bar day or month, so
+        bounded by the calendar."""
+        newest = read_written(spark, COMMITS, f"{self.path}/commits").groupBy("part").agg(F.max(F.struct("generation", "folder")).alias("c"))
+        return {r["part"]: tuple(r["c"]) for r in newest.collect()}
+
+    def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame | None:
+        """The table's rows, only of the partitions named in ``parts`` when given; None
+        while there are none."""
+        paths = [f"{self.path}/rows/{folder}/part={part}" for part, (_, folder) in sorted(self._current(spark).items())
+                 if parts is None or part in parts]
+        return spark.read.parquet(*paths).select(*self.columns) if paths else None
+
+    def _write(self, spark: SparkSession, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Reduce rows to the latest of each key and write them to a new folder."""
+        folder = uuid.uuid4().hex
+        latest = latest_version(rows, list(self.keys), self.order(), [c for c in self.columns if c not in self.keys])
+        latest = latest.withColumn("part", F.coalesce(self.part().cast("string"), F.lit("none")))
+        latest.write.partitionBy("part").parquet(f"{self.path}/rows/{folder}")
+        return folder, spark.read.schema(latest.schema).parquet(f"{self.path}/rows/{folder}")
+
+    def merge(self, spark: SparkSession, batch: DataFrame) -> None:
+        folder, incoming = self._write(spark, batch)
+        touched = {r["part"] for r in incoming.select("part").distinct().collect()}
+        if not touched:
+            return
+        previous = self.read(spark, touched)
         if previous is not None:
-            previous = previous.withColumn("part", self.part())
-            incoming = latest_version(incoming.unionByName(previous), list(self.keys), self.order(),
-                                      [c for c in self.columns if c not in self.keys])
-            incoming = incoming.withColumn("part", self.part())
-        incoming.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/gen={batch_id}")
+            folder, _ = self._write(spark, incoming.select(*self.columns).unionByName(previous))
+        generation = 1 + max((g for g, _ in self._current(spark).values()), default=-1)
+        # A single file, which appears whole or not at all.
+        (spark.createDataFrame([(generation, part, folder) for part in sorted(touched)], COMMITS)
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
 
 
 BAR_VALUE_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume",
@@ -108,8 +97,8 @@ def merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, processi
     """Merge each micro-batch of a stream into ``table`` (see ``ingest.start``)."""
     from barflow.streaming.ingest import start
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.sparkSession, batch, batch_id)
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        table.merge(batch.sparkSession, batch)
 
     return start(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint),
                  processing_time)

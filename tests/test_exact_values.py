@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numbers import parse_price, parse_volume
 from barflow.operators.bars import latest_bars
-from barflow.operators.messages import decode_messages, parse_array_text, quote_numbers
+from barflow.operators.messages import decode_dynamic, decode_messages, parse_array_text, quote_numbers
 from barflow.operators.reports import bar_gaps, daily_drawdown
+from barflow.operators.responses import flatten_series
+from barflow.queries import strip_quotes
 from tests.helpers import records
 
 
@@ -40,3 +42,23 @@ def test_off_grid_gaps_and_zero_prices(spark):
     table = spark.createDataFrame(bars, "symbol string, ts timestamp_ntz, close decimal(18,4)")
     assert [r.missing for r in bar_gaps(table).orderBy("gap_start").collect()] == [0, 1, 2]
     assert daily_drawdown(table).first().drawdown == 0.2
+
+
+def test_numbers_beyond_a_double_keep_their_text(spark):
+    row = decode_dynamic(records(spark, ['{"a": 1e400, "b": [-2.5E999, 1.5], "c": "1e400"}'])).first()
+    assert row.doc == '{"a":1e400,"b":[-2.5E999,1.5],"c":"1e400"}'
+
+
+def test_repeated_symbol_counts_last(spark):
+    body = ('{"Meta Data": {"2. Symbol": "OLD", "2. Symbol": "new"}, "Time Series (Daily)": {"2025-03-03": {"1. open": "1", '
+            '"2. high": "1", "3. low": "1", "4. close": "1", "5. volume": "1"}}}')
+    docs = spark.createDataFrame([("r", 200, "daily", body)], "response_id string, status int, series string, body string")
+    assert [r.symbol for r in flatten_series(docs).collect()] == ["NEW"]
+
+
+def test_elements_carry_the_position_of_their_stored_row(spark, scratch):
+    for name, first in (("b", 100), ("a", 0)):  # the file later by name is written first and is larger
+        texts = [(f"[{first + i}]" + " " * first,) for i in range(100 + first)]
+        spark.createDataFrame(texts, "close string").coalesce(1).write.parquet(f"{scratch}/topic_snapshot.parquet/f={name}")
+    got = strip_quotes(spark, scratch).collect()
+    assert len(got) == 300 and all(r.element.strip(" []") == str(r.row_pos) for r in got)

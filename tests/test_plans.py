@@ -1,6 +1,7 @@
 """Whole jobs on the smallest stored tables: capture reruns publish nothing new, the
 analysis writes its chart datasets, and replay resumes from commits."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from barflow import queries as Q
@@ -43,10 +44,23 @@ def test_replay_resumes_from_last_commit(spark):
     points = {r["partition"]: r["resume_at"] for r in replay.resume_points(commits, recs, group).collect()}
     for r in consumed.select("partition", "offset").collect():
         assert r["offset"] >= points[r["partition"]]
-    nxt = replay.progress(consumed, group, "t", "m").collect()
+    nxt = replay.progress(consumed, group, "m").collect()
     assert all(c["committed_offset"] > points[c["partition"]] for c in nxt)
 
 
+def test_replay_goes_on_where_the_last_run_committed(spark, scratch, monkeypatch):
+    folder, log = data_dir("sf0.001"), f"{scratch}/commits"
+    positions = lambda df: {(r["partition"], r["offset"]) for r in df.collect()}
+    with monkeypatch.context() as m:  # a run that stops before its commit is repeated
+        m.setattr(replay, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            Q.topic_replay_consumer(spark, folder, commit_log=log)
+    first = positions(Q.topic_replay_consumer(spark, folder, commit_log=log))
+    assert first and positions(Q.topic_replay_consumer(spark, folder, commit_log=log)) == set()
+    topics = {r["topic"] for r in read_table(spark, folder, "market_topic").select("topic").distinct().collect()}
+    assert {r["topic"] for r in spark.read.parquet(log).collect()} == topics
+
+
 def test_raw_landing_keeps_bodies_byte_for_byte(spark, scratch):
     responses = read_table(spark, data_dir("sf0.001"), "quote_responses")
     back = {r["response_id"]: r for r in capture.land_daily(spark, responses, f"{scratch}/landing").collect()}
