@@ -6,6 +6,8 @@ The records are made up for these tests.
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from barflow.operators import bars as B
 from barflow.operators import messages as M
 from tests.helpers import message, records
@@ -114,8 +116,8 @@ def test_snapshot_text_arrays(spark):
     assert parsed[0]["close"] is None and parsed[0]["volume"] == ["5", "6"]
     bars = B.snapshot_bars(snap).orderBy("ts").collect()
     assert [(b["symbol"], b["close"], b["volume"]) for b in bars] == [("AAA", None, 6), ("AAA", None, 5)]
-    split = M.split_array_text(snap.limit(1).withColumn("close", __import__("pyspark.sql.functions", fromlist=["lit"]).lit('[" a",""]')), "close").collect()
-    assert [(r["elem_pos"], r["value"]) for r in split] == [(0, "a"), (1, None)]
+    split = M.split_array_text(snap.limit(1).withColumn("row_pos", F.lit(7)).withColumn("close", F.lit('[" a",""]')), "close").collect()
+    assert [(r["row_pos"], r["elem_pos"], r["value"]) for r in split] == [(7, 0, "a"), (7, 1, None)]
 
 
 def test_strict_typing_raises_on_a_bad_bar(spark):

@@ -45,14 +45,14 @@ PASS_THROUGH = {"Sort", "Exchange", "Project", "Filter", "AQEShuffleRead", "Shuf
 
 def _over_aggregate(window) -> bool:
     """True when the window reads a per-chunk summary (an aggregate grouped by a chunk
-    or input-partition column), a table with one row per chunk rather than per bar."""
+    or input-file column), a table with one row per chunk rather than per bar."""
     node = window.children().apply(0)
     while node.nodeName() in PASS_THROUGH:
         node = node.children().apply(0)
     if node.nodeName() not in {"HashAggregate", "SortAggregate", "ObjectHashAggregate"}:
         return False
     grouping = node.groupingExpressions().toString()
-    return "_chunk" in grouping or "_part" in grouping
+    return "_chunk" in grouping or "_file" in grouping
 
 
 def _keys(window):
