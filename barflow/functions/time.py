@@ -21,6 +21,11 @@ def utc_wall_clock(instant: Column) -> Column:
     return epoch + F.make_dt_interval(secs=seconds)
 
 
+def new_york_time(instant: Column) -> Column:
+    """The exchange's wall-clock time of an instant, as bar times are written."""
+    return F.convert_timezone(F.lit("UTC"), F.lit("America/New_York"), utc_wall_clock(instant))
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))

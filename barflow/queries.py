@@ -642,3 +642,49 @@ def symbol_drawdown(spark, data_dir):
 def realized_volatility(spark, data_dir):
     """Realised volatility of 5-minute log returns per symbol and day from latest bars."""
     return _rep().daily_volatility(latest(spark, data_dir))
+
+
+def index_move_alerts(spark, data_dir):
+    """Daily move of every market index and the first large one of the day, kept up to date
+    as levels stream in."""
+    from barflow.streaming import index_board
+    root = _scratch(spark, "index_move_alerts")
+    index_board.follow_indices(_stream(spark, data_dir, "index_levels"), root, f"{root}/_checkpoint")
+    board = index_board.read_board(spark, root)
+    return spark.createDataFrame([], index_board.BOARD_SCHEMA) if board is None else board
+
+
+def news_alerts(spark, data_dir):
+    """One alert per story and tracked symbol, with the price before and an hour after it."""
+    from barflow.operators import moments
+    universe = R.capture_universe(read_table(spark, data_dir, "listings"))
+    return moments.news_alerts(read_table(spark, data_dir, "news_events"), universe, latest(spark, data_dir))
+
+
+def rsi_backtest(spark, data_dir):
+    """Trades and returns of buying oversold and selling overbought symbols."""
+    from barflow.operators import moments
+    return moments.rsi_backtest(materialize(latest(spark, data_dir), "backtest_bars"))
+
+
+def archive_repair(spark, data_dir):
+    """Write a new archive that holds each message once, named by its own symbol."""
+    from barflow.plans import consolidate
+    return consolidate.repair_archive(spark, read_table(spark, data_dir, "blob_archive"), _scratch(spark, "archive"))
+
+
+def bar_history(spark, data_dir):
+    """Write one bar history from topic, archive and provider responses."""
+    from barflow.plans import consolidate
+    history = consolidate.bar_history(unfiltered_messages(spark, data_dir, distinct=False),
+                                      read_table(spark, data_dir, "blob_archive"), responses(spark, data_dir))
+    return materialize(history, "bar_history")
+
+
+def provider_capture(spark, data_dir):
+    """The whole capture run over the tracked symbols, stored responses standing in for the
+    provider: publish and archive intraday bars, land daily documents, report failures."""
+    c = _capture()
+    requested = source_intraday(spark, data_dir).withColumn("series", F.lit("intraday")).unionByName(
+        source_daily(spark, data_dir).withColumn("series", F.lit("daily")))
+    return c.provider_capture(spark, requested, c.CaptureLocations(_scratch(spark, "provider_capture")))

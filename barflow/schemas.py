@@ -79,6 +79,22 @@ EVENTS = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
+INDEX_LEVELS = T.StructType([
+    T.StructField("level_id", T.LongType()),
+    T.StructField("index_code", T.StringType()),
+    T.StructField("quoted_at", T.TimestampType()),
+    T.StructField("level", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
+NEWS_EVENTS = T.StructType([
+    T.StructField("news_id", T.LongType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("headline", T.StringType()),
+    T.StructField("symbols", T.ArrayType(T.StringType())),
+])
+
 TABLES = {
     "listings": LISTINGS,
     "quote_responses": QUOTE_RESPONSES,
@@ -88,6 +104,8 @@ TABLES = {
     "daily_dumps": DAILY_DUMPS,
     "topic_snapshot": TOPIC_SNAPSHOT,
     "events": EVENTS,
+    "index_levels": INDEX_LEVELS,
+    "news_events": NEWS_EVENTS,
 }
 
 # The six parallel arrays of a packed message, in message order.

@@ -56,18 +56,24 @@ class KeyedTable:
         latest.write.partitionBy("part").parquet(f"{self.path}/rows/{folder}")
         return folder, spark.read.schema(latest.schema).parquet(f"{self.path}/rows/{folder}")
 
-    def merge(self, spark: SparkSession, batch: DataFrame) -> None:
+    def generation(self, spark: SparkSession) -> int:
+        """Number of the last merge, -1 before the first."""
+        return max((g for g, _ in self._current(spark).values()), default=-1)
+
+    def merge(self, spark: SparkSession, batch: DataFrame) -> set[str]:
+        """Merge rows into the table; returns the partitions they are in."""
         folder, incoming = self._write(spark, batch)
         touched = {r["part"] for r in incoming.select("part").distinct().collect()}
         if not touched:
-            return
+            return touched
         previous = self.read(spark, touched)
         if previous is not None:
             folder, _ = self._write(spark, incoming.select(*self.columns).unionByName(previous))
-        generation = 1 + max((g for g, _ in self._current(spark).values()), default=-1)
+        generation = 1 + self.generation(spark)
         # A single file, which appears whole or not at all.
         (spark.createDataFrame([(generation, part, folder) for part in sorted(touched)], COMMITS)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
+        return touched
 
 
 BAR_VALUE_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume",
