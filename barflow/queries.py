@@ -382,6 +382,12 @@ def daily_bar_gaps(spark, data_dir):
     return _rep().daily_bar_gaps(days)
 
 
+def correlated_peers(spark, data_dir, k: int = 10, min_days: int = 20):
+    """For each symbol the k others whose daily returns move most closely with its own."""
+    from barflow.operators import peers
+    return peers.correlated_peers(materialize(daily_returns(spark, data_dir), "returns"), k, min_days)
+
+
 def top_movers(spark, data_dir, k: int = 10):
     """The k symbols with the largest absolute daily return per day."""
     return _rep().top_movers(daily_returns(spark, data_dir), k)
