@@ -52,15 +52,16 @@ def correlated_peers(returns: DataFrame, k: int = 10, min_days: int = 20) -> Dat
     blocks = -(-valued.select("symbol").distinct().count() // BLOCK_SYMBOLS) or 1
     dealt = valued.withColumn("own", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    left = dealt.select("*", others.alias("other"))
-    right = dealt.withColumnRenamed("own", "other").select("*", others.alias("own"))
+    left = dealt.select("*", others.alias("other"), F.lit(True).alias("left"))
+    right = dealt.withColumnRenamed("own", "other").select("*", others.alias("own"), F.lit(False).alias("left"))
 
-    def best(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = rows[rows["left"]], rows[~rows["left"]]
         if a.empty or b.empty:
             return pd.DataFrame({"symbol": [], "peer": [], "corr": [], "days": []})
         found = correlations(a, b, min_days).sort_values(["corr", "peer"], ascending=[False, True])
         return found.groupby("symbol").head(k)
 
-    found = left.groupBy("own", "other").cogroup(right.groupBy("own", "other")).applyInPandas(best, _PEERS)
+    found = left.unionByName(right).groupBy("own", "other").applyInPandas(best, _PEERS)
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("corr"), "peer"))  # k rows a block
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("symbol", "rank", "peer", "corr", "days")
