@@ -1,8 +1,10 @@
-"""Repeated passages: runs of sentences that stand in more than one place.
+"""Repeated passages: runs of words that stand in more than one place.
 
-Every run of a few consecutive sentences is hashed and the hashes of all documents meet in
+Every run of a few consecutive sentences is hashed, and so are stretches of ``PASSAGE``
+words wherever the words themselves say that one begins, so that copies are found whatever
+stands around them and however they are punctuated.  The hashes of all documents meet in
 one aggregation.  The first place of a run (smallest document id, then position) stays;
-sentences inside any later one are removed.
+words inside any later one are removed.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ RUN = 3
 LONGEST = 16
 # Runs of fewer words repeat by chance.
 LEAST_WORDS = 12
+# A passage begins at the word with the smallest hash of any WINDOW consecutive words, so two
+# copies of WINDOW + PASSAGE - 1 words always have a passage in common.
+PASSAGE = 32
+WINDOW = 16
+_PASSAGE_SALT = np.uint64(0x2545F4914F6CDD1D)  # a passage is compared with passages only
 
 
 def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -44,51 +51,81 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return first, np.searchsorted(first, words.bounds)
 
 
-def _runs(words: Words, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, number of the first sentence within it, and hash of every run."""
+def _sentence_runs(words: Words, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every run of ``run`` sentences."""
     first, bounds = sentences(words)
     ends = np.append(first[1:], len(words.start))
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     start = np.arange(max(0, len(first) - run + 1))
     start = start[doc[start] == doc[start + run - 1]]
     a, b = first[start], ends[start + run - 1]
-    start, a, b = (x[b - a >= LEAST_WORDS] for x in (start, a, b))
-    return doc[start], start - bounds[doc[start]], hash_spans(hashes(words), a, b)
+    long = b - a >= LEAST_WORDS
+    return a[long], b[long]
+
+
+def _passages(words: Words, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every passage; ``h`` are the hashes of the words."""
+    if len(h) < WINDOW:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    stop = np.repeat(words.bounds[1:], words.counts)
+    window = np.arange(len(h) - WINDOW + 1)
+    start = window + np.lib.stride_tricks.sliding_window_view(h, WINDOW).argmin(axis=1)
+    start = np.unique(start[window + WINDOW <= stop[window]])
+    start = start[start + PASSAGE <= stop[start]]
+    return start, start + PASSAGE
+
+
+def _runs(words: Words, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and hash of every run of sentences and every passage."""
+    h = hashes(words)
+    found = _sentence_runs(words, run), _passages(words, h)
+    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    key = hash_spans(h, a, b)
+    key[len(found[0][0]):] ^= _PASSAGE_SALT
+    return a, b, key
 
 
 def spans(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, start, h)``: hash ``h`` of the ``run`` sentences from number ``start`` on, for
-    every such run in every text."""
+    """``(id, start, h)``: hash ``h`` of the run that begins at word number ``start``, for
+    every run of ``run`` sentences and every passage in every text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            doc, start, h = _runs(words_of(batch.column("text")), run)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(doc)), pa.array(start.astype(np.int32)),
+            words = words_of(batch.column("text"))
+            start, _, h = _runs(words, run)
+            doc = np.searchsorted(words.bounds, start, "right") - 1
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(doc)), pa.array((start - words.bounds[doc]).astype(np.int32)),
                                               pa.array(h.view(np.int64))], ["id", "start", "h"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(scan, f"id {source.schema['id'].dataType.simpleString()}, start int, h long")
 
 
-def _without(text: str, starts: list[int], run: int) -> tuple[str, int]:
-    """``text`` without the sentences of the given runs, and how many those are."""
+def _without(text: str, copies: np.ndarray, run: int) -> tuple[str, int]:
+    """``text`` without the words of the given runs (hash xor start), and how many sentences
+    lose words."""
     words = words_of(pa.array([text]))
-    first, _ = sentences(words)
-    gone = np.zeros(len(first), bool)
-    for step in range(run):
-        gone[np.array(starts) + step] = True
+    a, b, h = _runs(words, run)
+    later = np.isin(h.view(np.int64) ^ a, copies)
+    n = len(words.start)
+    gone = np.cumsum(np.bincount(a[later], minlength=n + 1) - np.bincount(b[later], minlength=n + 1))[:n] > 0
+    if not gone.any():
+        return text, 0
     data = text.encode()
-    edges = np.append(words.start[first], len(data)).tolist()
-    kept = [data[: edges[0]], *(data[edges[i]:edges[i + 1]] for i in np.flatnonzero(~gone).tolist())]
-    return b"".join(kept).decode(), int(gone.sum())
+    # Stretches of words that all stay or all go, each with the white space after it.
+    turns = np.flatnonzero(np.append(True, gone[1:] != gone[:-1]))
+    edges = np.append(words.start[turns], len(data)).tolist()
+    kept = [data[: edges[0]], *(data[edges[i]:edges[i + 1]] for i in np.flatnonzero(~gone[turns]).tolist())]
+    return b"".join(kept).decode(), int(np.logical_or.reduceat(gone, sentences(words)[0]).sum())
 
 
 def remove_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text",
                    count_col: str = "sentences_removed") -> DataFrame:
-    """``docs`` with every sentence removed that lies in a later copy of a run of ``run``
-    sentences, and the number of such sentences in ``count_col``.
+    """``docs`` without the words that lie in a later copy of a run of ``run`` sentences or of
+    a passage, and the number of sentences that lose words in ``count_col``.
 
-    White space after a removed sentence goes with it.  Null and empty texts stay as they
+    Of a copy that begins and ends inside sentences, fewer than ``WINDOW`` words may stay at
+    either end.  White space after removed words goes with them.  Null and empty texts stay as they
     are.  Rows that share an id count as one document, so none of their common runs is a
     copy of the other.  Rows without an id come first and keep their texts."""
     if count_col in docs.columns:
@@ -97,18 +134,18 @@ def remove_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text
     repeated = (found.groupBy("h").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("kept"))
                 .filter("n > 1").drop("n"))
     later = (found.join(repeated, "h").filter(F.struct("id", "start") > F.col("kept"))
-             .groupBy("id").agg(F.collect_set("start").alias(count_col)))
+             .groupBy("id").agg(F.collect_set(F.col("h").bitwiseXOR(F.col("start"))).alias(count_col)))
     joined = docs.join(later.withColumnRenamed("id", id_col), id_col, "left").select(*docs.columns, count_col)
     names, at = joined.columns, docs.columns.index(text_col)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, starts = batch.column(at), batch.column(batch.num_columns - 1)
-            rows = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            texts, copies = batch.column(at), batch.column(batch.num_columns - 1)
+            rows = np.flatnonzero(copies.is_valid().to_numpy(zero_copy_only=False)).tolist()
             counts = np.zeros(batch.num_rows, np.int64)
             changed = []
             for i in rows:
-                text, counts[i] = _without(texts[i].as_py() or "", starts[i].as_py(), run)
+                text, counts[i] = _without(texts[i].as_py() or "", copies[i].values.to_numpy(), run)
                 changed.append(text)
             if rows:
                 mask = np.zeros(batch.num_rows, bool)

@@ -1,6 +1,9 @@
 import random
 
+import pyarrow as pa
+
 from barflow.llm.repeats import remove_repeats
+from barflow.llm.words import hashes, words_of
 
 
 def split(text, longest=16):
@@ -17,16 +20,30 @@ def split(text, longest=16):
     return out
 
 
+def passages(words, window=16, size=32):
+    """Where passages begin: at the smallest hash of any 16 words, if 32 words follow."""
+    h = hashes(words_of(pa.array([" ".join(words)]))).tolist()
+    return {a for i in range(len(h) - window + 1) for a in [min(range(i, i + window), key=h.__getitem__)] if a + size <= len(h)}
+
+
 def brute(rows, run=3, least=12):
-    first, gone = {}, {}
+    first, gone, parts = {}, {}, {}
     for i, text in sorted(rows):
-        s = [[w.lower() for w in x] for x in split(text)] if text else []
-        for k in range(len(s) - run + 1):
-            words = tuple(w for x in s[k:k + run] for w in x)
-            if len(words) >= least and first.setdefault(words, (i, k)) != (i, k):
-                gone.setdefault(i, set()).update(range(k, k + run))
-    return {i: (" ".join(" ".join(x) for k, x in enumerate(split(t)) if k not in gone.get(i, ())), len(gone.get(i, ())))
-            for i, t in rows if t}
+        s = parts[i] = split(text) if text else []
+        words = [w.lower() for x in s for w in x]
+        at = [sum(map(len, s[:k])) for k in range(len(s) + 1)]
+        runs = [(at[k], at[k + run], "s") for k in range(len(s) - run + 1) if at[k + run] - at[k] >= least]
+        for a, b, kind in sorted(runs + [(a, a + 32, "p") for a in passages(words)]):
+            if first.setdefault((kind, *words[a:b]), (i, a)) != (i, a):
+                gone.setdefault(i, set()).update(range(a, b))
+    result = {}
+    for i, text in rows:
+        if text:
+            numbered = list(enumerate(w for x in parts[i] for w in x))
+            sentence = [k for k, x in enumerate(parts[i]) for _ in x]
+            lost = gone.get(i, set())
+            result[i] = " ".join(w for n, w in numbered if n not in lost), len({sentence[n] for n in lost})
+    return result
 
 
 def test_later_copies_go_and_the_first_stays(spark):
@@ -51,3 +68,14 @@ def test_rows_that_share_or_lack_an_id(spark):
     got = sorted((r.doc_id or 0, r.text) for r in remove_repeats(docs).collect())
     assert got == [(0, "x. " + text), (1, ""), (1, ""), (2, "")]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_copies_are_found_wherever_they_begin(spark):
+    random.seed(5)
+    words = lambda n: [f"w{random.randrange(10_000)}" for _ in range(n)]
+    long, short = words(1000), words(50)
+    ends = lambda n: " ".join(words(n)) + " "
+    rows = [(1, " ".join(long)), (2, ends(5) + " ".join(long)), (3, ends(9) + " ".join(short) + " " + ends(7)), (4, ends(20) + " ".join(short) + " " + ends(30))]
+    got = {r.doc_id: len(r.text.split()) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == 1000 and got[3] == 66
+    assert got[2] < 5 + 2 * 16 and got[4] <= 100 - 32
