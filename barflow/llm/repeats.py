@@ -23,7 +23,7 @@ from barflow.llm.words import Words, hash_spans, hashes, slices, words_of
 RUN = 3
 # Unpunctuated text counts as a new sentence after so many words.
 LONGEST = 16
-# Runs of fewer words repeat by chance.
+# Fewer words repeat by chance, so a run of short sentences goes on until it has so many.
 LEAST_WORDS = 12
 # A passage begins at the word with the smallest hash of any WINDOW consecutive words, so two
 # copies of WINDOW + PASSAGE - 1 words always have a passage in common.
@@ -52,15 +52,21 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sentence_runs(words: Words, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of every run of ``run`` sentences."""
+    """First word and end of the shortest runs of at least ``run`` sentences and
+    ``LEAST_WORDS`` words: one from every sentence on and one up to every sentence, so that
+    any longer run consists of them."""
     first, bounds = sentences(words)
-    ends = np.append(first[1:], len(words.start))
+    n = len(first)
+    ends = np.append(first[1:], len(words.start))[:n]
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    start = np.arange(max(0, len(first) - run + 1))
-    start = start[doc[start] == doc[start + run - 1]]
-    a, b = first[start], ends[start + run - 1]
-    long = b - a >= LEAST_WORDS
-    return a[long], b[long]
+    each = np.arange(n)
+    last = np.maximum(each + run - 1, np.searchsorted(ends, first + LEAST_WORDS))
+    begin = np.minimum(each - run + 1, np.searchsorted(first, ends - LEAST_WORDS, "right") - 1)
+    onward = each[last < n]
+    onward = onward[doc[onward] == doc[last[onward]]]
+    back = each[begin >= 0]
+    back = back[(doc[back] == doc[begin[back]]) & (last[begin[back]] != back)]
+    return np.concatenate([first[onward], first[begin[back]]]), np.concatenate([ends[last[onward]], ends[back]])
 
 
 def _passages(words: Words, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +93,7 @@ def _runs(words: Words, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def spans(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, start, h)``: hash ``h`` of the run that begins at word number ``start``, for
-    every run of ``run`` sentences and every passage in every text."""
+    every run of at least ``run`` sentences and every passage in every text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -121,8 +127,8 @@ def _without(text: str, copies: np.ndarray, run: int) -> tuple[str, int]:
 
 def remove_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text",
                    count_col: str = "sentences_removed") -> DataFrame:
-    """``docs`` without the words that lie in a later copy of a run of ``run`` sentences or of
-    a passage, and the number of sentences that lose words in ``count_col``.
+    """``docs`` without the words that lie in a later copy of a run of at least ``run``
+    sentences (and ``LEAST_WORDS`` words) or of a passage, and the number of sentences that lose words in ``count_col``.
 
     Of a copy that begins and ends inside sentences, fewer than ``WINDOW`` words may stay at
     either end.  White space after removed words goes with them.  Null and empty texts stay as they

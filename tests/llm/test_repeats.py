@@ -32,7 +32,8 @@ def brute(rows, run=3, least=12):
         s = parts[i] = split(text) if text else []
         words = [w.lower() for x in s for w in x]
         at = [sum(map(len, s[:k])) for k in range(len(s) + 1)]
-        runs = [(at[k], at[k + run], "s") for k in range(len(s) - run + 1) if at[k + run] - at[k] >= least]
+        # Longer runs consist of these, since every sentence has a word.
+        runs = [(at[k], at[m], "s") for k in range(len(s)) for m in range(k + run, min(k + run + least, len(s)) + 1) if at[m] - at[k] >= least]
         for a, b, kind in sorted(runs + [(a, a + 32, "p") for a in passages(words)]):
             if first.setdefault((kind, *words[a:b]), (i, a)) != (i, a):
                 gone.setdefault(i, set()).update(range(a, b))
@@ -79,3 +80,19 @@ def test_copies_are_found_wherever_they_begin(spark):
     got = {r.doc_id: len(r.text.split()) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1] == 1000 and got[3] == 66
     assert got[2] < 5 + 2 * 16 and got[4] <= 100 - 32
+
+
+def test_passages_of_short_sentences_are_found(spark):
+    menu = "\n".join(f"Dish {i}." for i in range(9))
+    rows = [(1, f"Lunch today.\n{menu}\nSee you."), (2, f"We also have this.\n{menu}\nCome soon."), (3, "Dish 1.\nDish 2.\nDish 3.\nNo more.")]
+    got = {r.doc_id: (r.text, r.sentences_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("We also have this.\nCome soon.", 9), 3: (rows[2][1], 0)}
+
+
+def test_short_sentences_match_brute_force(spark):
+    random.seed(6)
+    sentences = [" ".join(random.choices("abcdefgh", k=random.randrange(1, 5))) + "." for _ in range(12)]
+    blocks = [" ".join(random.choices(sentences, k=7)) for _ in range(6)]
+    rows = [(i, " ".join(random.choices(blocks + sentences, k=6))) for i in range(60)]
+    got = {r.doc_id: (" ".join(r.text.split()), r.sentences_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
