@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from barflow.llm.components import components
 from barflow.llm.words import slices, words_of
@@ -174,6 +175,17 @@ def links(fps: DataFrame, distance: int = DISTANCE, block: int = BLOCK) -> DataF
             .mapInArrow(compare, "a long, b long"))
 
 
+def _groups(found: DataFrame, distance: int) -> DataFrame:
+    """``(fp, root, component_id)`` of every fingerprint: one fingerprint that stands for its
+    group, and the smallest id in the group."""
+    smallest = found.groupBy("fp").agg(F.min("id").alias("id"))
+    roots = components(links(smallest, distance))
+    member = (smallest.join(roots, smallest.fp == roots.node, "left")
+              .select("fp", F.coalesce("root", "fp").alias("root"), "id"))
+    return materialize(member.join(member.groupBy("root").agg(F.min("id").alias("component_id")), "root")
+                       .select("fp", "root", "component_id"), "components")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and
@@ -183,19 +195,26 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     Rows without an id get the component of their text; it is null if no row there has an
     id.  Repeated rows are kept.  Other columns are not read."""
     found = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    smallest = found.groupBy("fp").agg(F.min("id").alias("id"))
-    roots = components(links(smallest, distance))
-    member = (smallest.join(roots, smallest.fp == roots.node, "left")
-              .select("fp", F.coalesce("root", "fp").alias("root"), "id"))
-    named = materialize(member.join(member.groupBy("root").agg(F.min("id").alias("component_id")), "root")
-                        .select("fp", "component_id"), "components")
-    return found.join(named, "fp").select(
+    return found.join(_groups(found, distance), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the row of the smallest id of every group of near-duplicates."""
-    kept = (near_duplicates(docs, shingle, distance, id_col, text_col)
-            .filter(F.col("component_id") == F.col(id_col)).select(id_col).distinct())
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with the row of the smallest id of every group of near-duplicates.  Of a group
+    in which no row has an id, one row stays."""
+    found = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    groups = _groups(found, distance)
+    kept = (found.join(groups, "fp").filter(F.col("component_id") == F.col("id"))
+            .select(F.col("id").alias(id_col)).distinct())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            fp = _fingerprints(batch.column("text"), shingle)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(fp.view(np.int64))], ["row", "text", "fp"])
+
+    nameless = docs.filter(F.col(id_col).isNull()).select(F.struct(*docs.columns).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
+    schema = StructType().add("row", nameless.schema["row"].dataType).add("text", StringType()).add("fp", LongType())
+    alone = groups.filter("component_id IS NULL AND fp = root").select("fp")
+    rest = nameless.mapInArrow(scan, schema).join(alone, "fp", "left_semi").groupBy("fp").agg(F.min_by("row", "text").alias("row"))
+    return docs.join(kept, id_col, "left_semi").unionByName(rest.select("row.*"))

@@ -75,3 +75,13 @@ def test_crowded_keys_are_compared_in_blocks(spark):
     for block in (40, 10_000):
         got = {r.node: r.root for r in components(links(table, block=block)).collect()}
         assert {n: got.get(n, n) for n in signed} == want
+
+
+def test_groups_without_any_id_keep_one_row(spark):
+    words = [f"w{i}" for i in range(400)]
+    near = " ".join([*words[:-1], "changed"])
+    assert 0 < (brute(" ".join(words)) ^ brute(near)).bit_count() <= 4
+    rows = [(None, " ".join(words), "a"), (None, near, "b"), (None, "a text of its own", "c"), (None, None, "d"), (1, "this one has an id", "e"), (None, "this one has an id", "f")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fp string")).collect()
+    assert sorted(r.fp for r in kept if r.fp not in "ab") == ["c", "d", "e"]
+    assert len(kept) == 4
