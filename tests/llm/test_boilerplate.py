@@ -4,14 +4,14 @@ from collections import defaultdict
 from barflow.llm.boilerplate import remove_widespread_lines
 
 
-def brute(rows, sites=5, least=20):
+def brute(rows, sites=5):
     where, first = defaultdict(set), {}
     for i, text, site, _ in rows:
         for line in (text or "").split("\n"):
             where[line.strip(" ")] |= {site} - {None}
             if i is not None:
                 first[line.strip(" ")] = min(i, first.get(line.strip(" "), i))
-    drop = lambda i, x: i is not None and len(x) >= least and len(where[x]) >= sites and first[x] != i
+    drop = lambda i, x: i is not None and x.strip() and len(where[x]) >= sites and first[x] != i
     return {(i, n): text if text is None else "\n".join(x for x in text.split("\n") if not drop(i, x.strip(" "))) for i, text, _, n in rows}
 
 
@@ -33,3 +33,10 @@ def test_matches_brute_force(spark):
         assert got.columns == [*docs.columns, "lines_removed"]
         assert {(r.doc_id, r.line): r.text for r in got.collect()} == brute(rows, sites)
     assert remove_widespread_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_count_and_blank_ones_stay(spark):
+    text = "Share this article\n\n \t\r\n\u00a0\nOK\nonly on page {}"
+    docs = spark.createDataFrame([(i, text.format(i), f"s{i}") for i in range(5)], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in remove_widespread_lines(docs).collect()}
+    assert got == {0: (text.format(0), 0), **{i: (f"\n \t\r\n\u00a0\nonly on page {i}", 2) for i in range(1, 5)}}
