@@ -54,8 +54,8 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to web archives and read back."""
-    return warc.archive_pages(_table(spark, data_dir, "pages")).drop("valid")
+    """Every page written to web archives and read back, and whether it has its stated digest."""
+    return warc.archive_pages(_table(spark, data_dir, "pages"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

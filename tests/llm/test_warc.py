@@ -5,7 +5,9 @@ import random
 
 import pytest
 
+from barflow.llm.queries import archived_pages
 from barflow.llm.warc import archive_pages, read_archives, record, records, write_archives
+from barflow.sources.tables import table_path
 
 
 def test_round_trip(spark, scratch):
@@ -37,3 +39,9 @@ def test_broken_archives_are_noticed():
     for broken in (good[:-20], gzip.compress(b"x" + plain), gzip.compress(plain + b"more"), gzip.compress(plain[:at] + b"9" + plain[at:])):
         with pytest.raises(ValueError):
             list(records(io.BytesIO(broken).read))
+
+
+def test_archived_pages_tell_whether_they_are_whole(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://x/{i}", f"page {i % 2} " * 30) for i in range(4)], "page_id long, url string, html string")
+    pages.write.parquet(table_path(str(scratch), "pages"))
+    assert [r.valid for r in archived_pages(spark, str(scratch)).collect()] == [True] * 4
