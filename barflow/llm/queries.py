@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import boilerplate, decontaminate, exact, packing, personal, repeats, restaurants, simhash, toxicity, warc
+from barflow.llm import boilerplate, decontaminate, exact, packing, personal, phrases, repeats, restaurants, simhash, toxicity, warc
 from barflow.session import scratch_path
 from barflow.sources.tables import table_path
 
@@ -80,3 +80,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     return restaurants.score_texts(_table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 10 <> 0")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest word pairs and triples of each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
