@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import boilerplate, decontaminate, exact, packing, personal, phrases, repeats, restaurants, simhash, toxicity, warc
+from barflow.llm import (boilerplate, decontaminate, exact, packing, personal, phrases, records, repeats, restaurants,
+                         simhash, toxicity, warc)
 from barflow.session import scratch_path
 from barflow.sources.tables import table_path
 
@@ -85,3 +86,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest word pairs and triples of each language."""
     return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids written to binary files and read back: where they start,
+    how many there are, and their checksum."""
+    found = records.round_trip(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
