@@ -16,6 +16,7 @@ counts are added up, so the results are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from barflow.session import materialize
 
 SHARD_BYTES = 8_000_000
 FILTER_BITS = 26  # the bit map of frequent phrases has 2**26 bits: 8 MB in every task
+HASHED_BYTES = 1_000_000  # hashing takes some 40 times this memory
 SCALE = 1_000_000
 NO_LANG = "und"
 
@@ -105,9 +107,14 @@ def _hashes(lang: str, phrases: pa.Array) -> np.ndarray:
     """Hash of each phrase within its language."""
     phrases = phrases.cast(pa.large_binary())
     offsets = np.frombuffer(phrases.buffers()[1], np.int64)[phrases.offset:][: len(phrases) + 1]
-    data = np.frombuffer(phrases.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+    data = np.frombuffer(phrases.buffers()[2] or b"", np.uint8)
     seed = hash_spans(np.frombuffer(lang.encode() + b" ", np.uint8), np.array([0]), np.array([len(lang.encode())]))
-    return mix(hash_spans(data, offsets[:-1], offsets[1:]) ^ seed)
+    hashed = np.empty(len(phrases), np.uint64)
+    cuts = np.searchsorted(offsets[:-1], np.arange(offsets[0], offsets[-1], HASHED_BYTES))
+    for a, b in pairwise(np.unique(np.append(cuts, [0, len(phrases)]))):
+        own = offsets[a:b + 1] - offsets[a]
+        hashed[a:b] = mix(hash_spans(data[offsets[a]:offsets[b]], own[:-1], own[1:]) ^ seed)
+    return hashed
 
 
 def frequent_bits(counted: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
