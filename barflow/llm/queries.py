@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (boilerplate, decontaminate, exact, packing, personal, phrases, records, repeats, restaurants,
-                         simhash, toxicity, warc)
-from barflow.session import scratch_path
+from barflow.llm import (alignment, boilerplate, decontaminate, exact, packing, personal, phrases, records, repeats,
+                         restaurants, simhash, toxicity, warc)
+from barflow.session import materialize, scratch_path
 from barflow.sources.tables import table_path
 
 
@@ -93,3 +93,10 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     how many there are, and their checksum."""
     found = records.round_trip(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links
+    are in the whole corpus."""
+    aligned = alignment.digest_groups(alignment.align(_table(spark, data_dir, "documents")))
+    return alignment.score_links(materialize(aligned, "aligned"))

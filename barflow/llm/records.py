@@ -1,7 +1,7 @@
 """Token files: each document's token ids as a length-delimited binary record.
 
 A record is the payload's length in bytes (64 bits), a masked CRC-32C of that length, the
-payload (ids as unsigned 32-bit numbers) and a masked CRC-32C of the payload, all little
+payload (ids as unsigned 16-bit numbers) and a masked CRC-32C of the payload, all little
 endian.  This is the framing of TFRecord files.  A separate index says where each
 document's record lies, so that training can read records in any order without scanning.
 """
@@ -27,9 +27,10 @@ from barflow.session import materialize, scratch_path
 END_ID = 2
 CRC_32C = 0x82F63B78  # polynomial, lowest bit first
 MASK = 0xA282EAD8
-FRAME = 4  # 32-bit numbers around a payload: length (two), its checksum, the payload's
+FRAME = 8  # 16-bit numbers around a payload: length (four), its checksum, the payload's (two each)
+SLICE_BYTES = 4_000_000
 READ_BYTES = 32_000_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
 
 @lru_cache(maxsize=1)
@@ -39,7 +40,7 @@ def _appended_zeros() -> list[np.ndarray]:
     for _ in range(8):
         step = (step >> 1) ^ np.where(step & 1, np.uint32(CRC_32C), np.uint32(0))
     table = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
-    for _ in range(4):
+    for _ in range(2):
         table = (table >> 8) ^ step[table & 255]
     tables = [table]
     for _ in range(40):
@@ -52,7 +53,7 @@ def _append(table: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 
 def masked_crc32c(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of consecutive runs of 32-bit numbers, all runs at once.
+    """Masked CRC-32C of consecutive runs of 16-bit numbers, all runs at once.
 
     Neighbours are merged in pairs, then pairs of pairs; a run of odd length gets a zero in
     front, which changes nothing."""
@@ -73,28 +74,35 @@ def masked_crc32c(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (crc >> 15 | crc << 17) + np.uint32(MASK)
 
 
-def frame(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Records of consecutive documents with ``sizes`` ids each, as 32-bit numbers."""
+def _framed(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the records of documents with ``sizes`` ids begin, and which numbers are ids."""
     first = np.cumsum(sizes + FRAME) - sizes - FRAME
-    lengths = (sizes * 4).astype("<u8").view("<u4")
-    out = np.empty(len(ids) + FRAME * len(sizes), "<u4")
-    inside = np.ones(len(out), bool)
-    for place, value in ((first, lengths[::2]), (first + 1, lengths[1::2]),
-                         (first + 2, masked_crc32c(lengths, np.full(len(sizes), 2))),
-                         (first + 3 + sizes, masked_crc32c(ids, sizes))):
-        out[place], inside[place] = value, False
+    inside = np.ones(int((sizes + FRAME).sum()), bool)
+    for i in range(6):
+        inside[first + i] = False
+    inside[first + 6 + sizes] = inside[first + 7 + sizes] = False
+    return first, inside
+
+
+def frame(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Records of consecutive documents with ``sizes`` ids each, as 16-bit numbers."""
+    first, inside = _framed(sizes)
+    out = np.empty(len(inside), "<u2")
     out[inside] = ids
+    lengths = (sizes * 2).astype("<u8").view("<u2")
+    checks = [masked_crc32c(x, n).astype("<u4").view("<u2") for x, n in ((lengths, np.full(len(sizes), 4)), (ids, sizes))]
+    for i in range(4):
+        out[first + i] = lengths[i::4]
+    for i in range(2):
+        out[first + 4 + i] = checks[0][i::2]
+        out[first + 6 + sizes + i] = checks[1][i::2]
     return out
 
 
 def unframe(records: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ids of consecutive records that ought to hold ``sizes`` ids each; raises
     ValueError if a length or checksum is wrong."""
-    first = np.cumsum(sizes + FRAME) - sizes - FRAME
-    inside = np.ones(len(records), bool)
-    for place in (first, first + 1, first + 2, first + 3 + sizes):
-        inside[place] = False
-    ids = records[inside]
+    ids = records[_framed(sizes)[1]]
     if not np.array_equal(frame(ids, sizes), records):
         raise ValueError("a record's length or checksum is wrong")
     return ids
@@ -103,34 +111,45 @@ def unframe(records: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with the lower-case vocabulary that drops white space.
 
-    No token spans white space, so each distinct word is encoded once and remembered;
-    the ids are those of encoding whole texts."""
+    No token spans white space, or a Latin letter and the mark behind it, so each distinct
+    word is encoded once and remembered; the ids are those of encoding whole texts."""
 
     def __init__(self, folder: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
-        self.known: dict[str, np.ndarray] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, and how many each has; a null text has none."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+    def _learn(self, words: list[str]) -> None:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32)
+        other = []
+        for word in new:
+            if word.isascii() and word.isalpha():  # nothing to normalise or split
+                self.known[word] = np.array([t.id for t in self.model.tokenize(word.lower())], "<u2").tobytes()
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u2").tobytes()
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """16-bit ids of all texts, and how many each has; a null text has none."""
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()).fill_null(""), "([A-Za-z])([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(words)
         ids = [self.known[w] for w in words]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 2
         start = np.cumsum(size) - size
         word = coded.indices.to_numpy()
         total = np.append(0, np.cumsum(size[word]))
         place = np.arange(total[-1]) + np.repeat(start[word] - total[:-1], size[word])
-        ids = np.concatenate(ids)[place] if len(place) else np.zeros(0, np.uint16)
-        return ids.astype(np.uint32), np.diff(total[split.offsets.to_numpy() - split.offsets[0].as_py()])
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        return np.frombuffer(b"".join(ids), "<u2")[place], np.diff(total[bounds])
 
 
 @lru_cache(maxsize=1)
@@ -157,7 +176,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_dir: str | None = No
         start = offset = 0
         encode = word_encoder(vocabulary)
         with store.open_output_stream(f"{base}/{name}", compression=None) as out:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", SLICE_BYTES):
                 ids, sizes = encode(batch.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 sizes = sizes + 1
@@ -167,9 +186,9 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_dir: str | None = No
                 before = np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(start + before), pa.array(sizes), pa.array(np.full(n, part, np.int32)),
-                     pa.repeat(f"{folder}/{name}", n), pa.array(offset + 4 * (before + FRAME * np.arange(n)))],
+                     pa.repeat(f"{folder}/{name}", n), pa.array(offset + 2 * (before + FRAME * np.arange(n)))],
                     ["id", "start", "n_tokens", "part", "path", "offset"])
-                start, offset = start + len(ids), offset + 4 * len(records)
+                start, offset = start + len(ids), offset + 2 * len(records)
 
     # The row's number spreads many rows with one id, or none, over several files.
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
@@ -194,7 +213,7 @@ def read_sequences(index: DataFrame, seed: int | None = None, tasks: int | None
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("n_tokens").to_numpy()
-            turn = np.cumsum(sizes) * 4 // READ_BYTES
+            turn = np.cumsum(sizes) * 2 // READ_BYTES
             for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(turn)) + 1):
                 piece = batch.slice(rows[0], len(rows)) if len(rows) else batch
                 yield piece.append_column("ids", _payloads(piece))
@@ -211,7 +230,7 @@ def _payloads(rows: pa.RecordBatch) -> pa.Array:
     paths = rows.column("path").dictionary_encode()
     file = paths.indices.to_numpy()
     order = np.lexsort((offsets, file))
-    ends = offsets + 4 * (sizes + FRAME)
+    ends = offsets + 2 * (sizes + FRAME)
     apart = (file[order][1:] != file[order][:-1]) | (offsets[order][1:] != ends[order][:-1])
     payloads = np.empty(len(sizes), object)
     stream, opened = None, -1
@@ -227,7 +246,7 @@ def _payloads(rows: pa.RecordBatch) -> pa.Array:
         data = stream.read_at(int(ends[run[-1]] - offsets[run[0]]), int(offsets[run[0]]))
         if len(data) != ends[run[-1]] - offsets[run[0]]:
             raise ValueError("a file ends inside a record")
-        ids = unframe(np.frombuffer(data, "<u4"), sizes[run])
+        ids = unframe(np.frombuffer(data, "<u2"), sizes[run]).astype("<u4")
         for row, own in zip(run, np.split(ids, np.cumsum(sizes[run])[:-1]), strict=True):
             payloads[row] = own.tobytes()
     if stream is not None:

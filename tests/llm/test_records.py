@@ -35,21 +35,21 @@ def test_checksum_of_known_bytes():
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2**32 - 1), max_size=9), max_size=6))
+@given(st.lists(st.lists(st.integers(0, 2**16 - 1), max_size=9), max_size=6))
 def test_records_are_framed_as_stated(sequences):
     sizes = np.array([len(s) for s in sequences], np.int64)
-    ids = np.array([x for s in sequences for x in s], np.uint32)
-    assert masked_crc32c(ids, sizes).tolist() == [masked(np.array(s, "<u4").tobytes()) for s in sequences]
+    ids = np.array([x for s in sequences for x in s], np.uint16)
+    assert masked_crc32c(ids, sizes).tolist() == [masked(np.array(s, "<u2").tobytes()) for s in sequences]
     expected = b""
     for s in sequences:
-        length, payload = (4 * len(s)).to_bytes(8, "little"), np.array(s, "<u4").tobytes()
+        length, payload = (2 * len(s)).to_bytes(8, "little"), np.array(s, "<u2").tobytes()
         expected += length + masked(length).to_bytes(4, "little") + payload + masked(payload).to_bytes(4, "little")
     assert frame(ids, sizes).tobytes() == expected
-    assert unframe(np.frombuffer(expected, "<u4"), sizes).tolist() == ids.tolist()
+    assert unframe(np.frombuffer(expected, "<u2"), sizes).tolist() == ids.tolist()
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(max_size=40) | st.text("a'Ś̈ \n\t\x0b\x1f\x85é.<|1", max_size=40), max_size=4))
+@given(st.lists(st.text(max_size=40) | st.text("aZ'sŚ\u0308 \n\t\x0b\x1f\x85é.,!<|1", max_size=40), max_size=4))
 def test_words_give_the_ids_of_whole_texts(texts):
     ids, sizes = word_encoder(FOLDER)(pa.array(texts, pa.string()))
     found = [x.tolist() for x in np.split(ids, np.cumsum(sizes))[: len(texts)]]
