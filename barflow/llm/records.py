@@ -120,6 +120,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
         self.model = self.tokenizer.model
+        self.stored = [i.to_bytes(2, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
@@ -129,18 +130,18 @@ class WordEncoder:
         other = []
         for word in new:
             if word.isascii() and word.isalpha():  # nothing to normalise or split
-                self.known[word] = np.array([t.id for t in self.model.tokenize(word.lower())], "<u2").tobytes()
+                self.known[word] = b"".join([self.stored[t.id] for t in self.model.tokenize(word.lower())])
             else:
                 other.append(word)
         for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u2").tobytes()
+            self.known[word] = b"".join([self.stored[i] for i in found.ids])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """16-bit ids of all texts, and how many each has; a null text has none."""
         texts = pc.replace_substring_regex(texts.cast(pa.large_string()).fill_null(""), "([A-Za-z])([.,;:!?])", r"\1 \2")
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn(words)
         ids = [self.known[w] for w in words]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 2
