@@ -8,6 +8,8 @@ catalogue of what the package computes.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -694,3 +696,32 @@ def provider_capture(spark, data_dir):
     requested = source_intraday(spark, data_dir).withColumn("series", F.lit("intraday")).unionByName(
         source_daily(spark, data_dir).withColumn("series", F.lit("daily")))
     return c.provider_capture(spark, requested, c.CaptureLocations(_scratch(spark, "provider_capture")))
+
+
+def bars_as_known_at(spark, data_dir):
+    """Write the history of every bar's values with the span in which each was the known one."""
+    from barflow.operators import history
+    versions = B.accepted_bars(unfiltered_messages(spark, data_dir, distinct=False))  # repeats change nothing
+    return history.write_history(history.bar_validity(versions), _scratch(spark, "bar_validity")).drop("day")
+
+
+def similar_days(spark, data_dir, k: int = 5, min_bars: int = 60):
+    """For each symbol and day the k earlier days of any symbol with the nearest price path."""
+    from barflow.operators import precedents
+    return precedents.similar_days(precedents.price_paths(latest(spark, data_dir), min_bars), k)
+
+
+def silent_symbols(spark, data_dir, limit: timedelta = timedelta(days=4)):
+    """Silences of tracked symbols, worked out from the topic as it streams in."""
+    from barflow.streaming import watch
+    root = _scratch(spark, "silent_symbols")
+    watch.follow_symbols(_stream(spark, data_dir), f"{root}/seen", f"{root}/_checkpoint")
+    return watch.silences(watch.read_seen(spark, f"{root}/seen"), R.capture_universe(read_table(spark, data_dir, "listings")), limit)
+
+
+def unarchived_messages(spark, data_dir, limit: timedelta = timedelta(hours=1)):
+    """Streamed messages of which no copy reached the archive in time."""
+    from barflow.streaming import watch
+    root = _scratch(spark, "unarchived_messages")
+    watch.follow_archive(_stream(spark, data_dir), _stream(spark, data_dir, "blob_archive"), root, f"{root}/_checkpoint")
+    return watch.unarchived(*watch.read_followed(spark, root), limit)
