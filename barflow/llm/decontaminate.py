@@ -26,6 +26,7 @@ WINDOW = 13
 # A document is contaminated if at least one in so many of its words is in a test window.
 SHARE = 20
 GAP = 64
+SEGMENT_BYTES = 1_000_000
 BLOCK_BYTES = 1 << 18
 
 
@@ -108,7 +109,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     none."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(slices(batches, "text")):
+        for number, batch in enumerate(slices(batches, "text", SEGMENT_BYTES)):
             words = words_of(batch.column("text"), ALPHANUMERIC)
             n = words.counts
             first = words.bounds[:-1] + GAP * np.arange(len(n))
@@ -155,7 +156,9 @@ def _item_words(row: dict) -> list[np.ndarray]:
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
-            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            # Views of the batch's bytes, not copies.
+            yield {name: value.as_buffer() if pa.types.is_binary(value.type) else value.as_py()
+                   for name in batch.schema.names for value in [batch.column(name)[i]]}
 
 
 def search(index: DataFrame, items: DataFrame, slop: int | None = None, item_col: str = "item_id",
