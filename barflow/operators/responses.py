@@ -132,8 +132,8 @@ def pack_documents(responses: DataFrame, keep: tuple[str, ...] = ("response_id",
     Packing works on the document's own entry array, so it needs no grouping: a message
     is exactly the flattened rows of its response, put back in position order.
     """
-    ok = accepted_responses(responses).filter(F.col("series") == "intraday")
-    doc = F.from_json(F.col("body"), PROVIDER_DOCUMENT)
+    ok = accepted_responses(responses.filter(F.col("series") == "intraday"))  # others are not decoded
+    doc =F.from_json(F.col("body"), PROVIDER_DOCUMENT)
     key = SERIES_KEYS["intraday"]
     staged = ok.select(*keep, doc.alias("_doc"))
     last = _last_occurrences(F.map_entries(F.col("_doc")[key]))
@@ -146,13 +146,13 @@ def pack_documents(responses: DataFrame, keep: tuple[str, ...] = ("response_id",
     return staged.select(*keep, "symbol", *arrays)
 
 
-def capture_names(responses: DataFrame) -> DataFrame:
+def capture_names(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Archive object name and daily file name of each accepted capture, built from the
     UTC capture time (to the second) and the requested symbol, trimmed and upper-cased."""
     sym = clean_symbol(F.col("symbol"))
     ok = accepted_responses(responses)
     return ok.select(
-        "response_id",
+        "response_id", *keep,
         utc_date(F.col("captured_at")).alias("capture_date"),
         F.concat(F.lit("raw_market-data/"), utc_format(F.col("captured_at"), "yyyyMMdd-HHmmss"),
                  F.lit("-"), sym, F.lit(".json")).alias("archive_name"),

@@ -725,3 +725,23 @@ def unarchived_messages(spark, data_dir, limit: timedelta = timedelta(hours=1)):
     root = _scratch(spark, "unarchived_messages")
     watch.follow_archive(_stream(spark, data_dir), _stream(spark, data_dir, "blob_archive"), root, f"{root}/_checkpoint")
     return watch.unarchived(*watch.read_followed(spark, root), limit)
+
+
+def volume_sketches(spark, data_dir, days: int = 20):
+    """Usual bar volume per symbol over its last days, from a stored summary of each day."""
+    from barflow.operators import sketches
+    return sketches.trailing_volumes(materialize(sketches.volume_summaries(latest(spark, data_dir)), "volume_summaries"), days)
+
+
+def volatility_regimes(spark, data_dir, penalty: float = 3.0):
+    """Periods of one level of volatility per symbol."""
+    from barflow.operators import regimes
+    return regimes.volatility_regimes(regimes.five_minute_volatility(latest(spark, data_dir)), penalty)
+
+
+def publishing_bursts(spark, data_dir, gap: timedelta = timedelta(minutes=10)):
+    """Bursts of messages per symbol, worked out from the topic as it streams in."""
+    from barflow.streaming import bursts
+    root = _scratch(spark, "publishing_bursts")
+    bursts.follow_messages(_stream(spark, data_dir), f"{root}/sent", f"{root}/_checkpoint")
+    return bursts.publishing_bursts(bursts.read_sent(spark, f"{root}/sent"), gap)
