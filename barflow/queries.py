@@ -495,12 +495,12 @@ def sink_table(spark, data_dir, name: str | None = None):
 
 
 def streaming_rsi(spark, data_dir, n: int = I.RSI_PERIOD):
-    """RSI kept up to date per symbol as bars stream in, each micro-batch scored with
-    distributed windows after the symbol's stored last bars."""
-    from barflow.streaming import incremental, ingest
+    """RSI kept up to date per symbol as bars stream in, each bar scored once."""
+    from barflow.streaming import ingest, stateful
     root = _scratch(spark, "streaming_rsi")
-    incremental.incremental_rsi(ingest.bars_of_records(_stream(spark, data_dir)), root, f"{root}/_checkpoint", n)
-    return incremental.read_scores(spark, root)
+    scored = stateful.streaming_rsi(ingest.bars_of_records(_stream(spark, data_dir)), n)
+    ingest.write_stream(scored, f"{root}/rsi", f"{root}/_checkpoint")
+    return read_written(spark, stateful.RSI_OUT, f"{root}/rsi")
 
 
 def stream_latest_close(spark, data_dir):
@@ -658,8 +658,7 @@ def index_move_alerts(spark, data_dir):
     from barflow.streaming import index_board
     root = _scratch(spark, "index_move_alerts")
     index_board.follow_indices(_stream(spark, data_dir, "index_levels"), root, f"{root}/_checkpoint")
-    board = index_board.read_board(spark, root)
-    return spark.createDataFrame([], index_board.BOARD_SCHEMA) if board is None else board
+    return index_board.read_board(spark, root)
 
 
 def news_alerts(spark, data_dir):

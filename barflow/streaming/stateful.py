@@ -1,8 +1,8 @@
 """Per-key state across micro-batches with ``applyInPandasWithState``.
 
-* ``streaming_rsi`` keeps, per symbol, the last scored bar time and close and the last
-  n-1 gains and losses, and scores each new bar once in time order.  Bars at or before
-  the last scored time (late or revised) are ignored; a batch run corrects those.
+* ``streaming_rsi`` keeps, per symbol, the last scored bar time and the last n closes, and
+  scores each new bar once in time order.  Bars at or before the last scored time (late or
+  revised) are ignored; a batch run corrects those.
 * ``slot_summaries`` keeps, per symbol and time slot (an hour, a day), the latest
   version of each bar time in the slot, and emits the slot's summary whenever it
   changes.  A slot holds a bounded number of bar times, so state per key stays small,
@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,8 @@ RSI_OUT = T.StructType([
 ])
 RSI_STATE = T.StructType([
     T.StructField("scored", T.LongType()),
-    T.StructField("last_ts_us", T.LongType()),
-    T.StructField("last_close", T.StringType()),
-    T.StructField("frame", T.StringType()),
+    T.StructField("last_us", T.LongType()),
+    T.StructField("closes", T.StringType()),
 ])
 
 
@@ -51,42 +51,29 @@ def _latest_per_ts(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def rsi_state_function(n: int):
+    """State per symbol: how many bars were scored, the time of the last one, and the last
+    ``n`` closes in units of the price's last decimal place (NaN for none)."""
+
     def score(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (symbol,) = key
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            scored, last_ts_us, last_close, frame = state.get
-            frame = json.loads(frame)
-            last_close = None if last_close is None else Decimal(last_close)
-        else:
-            scored, last_ts_us, last_close, frame = 0, None, None, []
-        if last_ts_us is not None:
-            pdf = pdf[_micros(pdf["ts"]) > last_ts_us]
-        pdf = _latest_per_ts(pdf)
-        out = []
-        for ts, close in zip(pdf["ts"], pdf["close"]):
-            close = None if close is None or pd.isna(close) else Decimal(close)
-            if scored > 0 and close is not None and last_close is not None:
-                change = close - last_close
-            else:
-                change = Decimal(0)
-            gain = change if change > 0 else Decimal(0)
-            loss = -change if change < 0 else Decimal(0)
-            frame = (frame + [[str(gain), str(loss)]])[-n:]
-            scored += 1
-            rsi = None
-            if scored >= n:
-                g = sum(Decimal(x[0]) for x in frame)
-                loss_sum = sum(Decimal(x[1]) for x in frame)
-                if g + loss_sum > 0:
-                    rsi = float(100 * g / (g + loss_sum))
-            out.append((symbol, ts, close, rsi))
-            last_close = close
-            last_ts_us = int(pd.Timestamp(ts).value // 1000)
-        if out:
-            state.update((scored, last_ts_us, None if last_close is None else str(last_close),
-                          json.dumps(frame[-(n - 1):] if n > 1 else [])))
-            yield pd.DataFrame(out, columns=["symbol", "ts", "close", "rsi"])
+        scored, last_us, closes = state.get if state.exists else (0, None, "[]")
+        before = np.array(json.loads(closes), float)
+        fresh = None
+        for part in batches:  # one version of each bar time is held, however many arrive
+            if last_us is not None:
+                part = part[_micros(part["ts"]) > last_us]
+            fresh = _latest_per_ts(part if fresh is None else pd.concat([fresh, part], ignore_index=True))
+        if fresh is None or fresh.empty:
+            return
+        units = np.append(before, fresh["units"].to_numpy(float, na_value=np.nan))
+        change = np.nan_to_num(np.diff(units, prepend=np.nan))  # 0 next to a missing close
+        up, down = (np.append(0, np.cumsum(np.maximum(x, 0))) for x in (change, -change))
+        end = np.arange(len(before), len(units)) + 1
+        gain, loss = (x[end] - x[np.maximum(end - n, 0)] for x in (up, down))
+        full = (scored + np.arange(1, len(fresh) + 1) >= n) & (gain + loss > 0)
+        rsi = np.where(full, 100 * gain / np.where(full, gain + loss, 1), np.nan)
+        state.update((scored + len(fresh), int(_micros(fresh["ts"]).iloc[-1]), json.dumps(units[-n:].tolist())))
+        yield pd.DataFrame({"symbol": key[0], "ts": fresh["ts"].to_numpy(), "close": fresh["close"].to_numpy(),
+                            "rsi": pd.Series(rsi).astype(object).where(full, None)})
 
     return score
 
@@ -94,8 +81,8 @@ def rsi_state_function(n: int):
 def streaming_rsi(bars: DataFrame, n: int = RSI_PERIOD) -> DataFrame:
     """RSI per symbol kept up to date as bars stream in (append output)."""
     # Record times travel as epoch microseconds, independent of the session time zone.
-    cols = bars.select("symbol", "ts", "close", F.unix_micros("msg_time").alias("msg_us"),
-                       "partition", "offset", "pos")
+    units = (F.col("close") * 10 ** PRICE.scale).cast("long").alias("units")
+    cols = bars.select("symbol", "ts", "close", units, F.unix_micros("msg_time").alias("msg_us"), "partition", "offset", "pos")
     return cols.groupBy("symbol").applyInPandasWithState(
         rsi_state_function(n), RSI_OUT, RSI_STATE, "append", GroupStateTimeout.NoTimeout)
 

@@ -1,30 +1,26 @@
-"""A keyed table merged in place, batch by batch, without a table format.
-
-Merging a batch rewrites only the partitions (``part``, e.g. the bar day) that the batch
-touches, into a new folder (``rows/<folder>/part=<value>/``), and then appends one file to
-``commits``, which names the folder of each rewritten partition.  Readers open just the
-folders committed last, by path; what a failed merge left behind is never read.
-
-Rows of a key compete by an order (for bars: record time, partition, offset, then the
-lowest position), so merging a batch again changes nothing, and the final table depends
-neither on batch boundaries nor on which streams or runs brought the rows.  One merge may
-run at a time.  Replaced folders stay until someone deletes those that ``commits`` no
-longer names last.
+"""Keyed tables fed by streams, batch by batch.
+
+A batch is reduced to the latest row of each key and appended as plain Parquet, in a folder
+named after stream and batch that a replayed batch writes again.  Reading takes the latest row
+of each key, so the table depends neither on batch boundaries nor on which streams or runs
+brought the rows, and merging rows again changes nothing.  Rows lie in a folder per bar day or
+month (``part``), so that reading some of them does not touch the others.
+
+Every batch adds files.  To start over with one file set, write what ``read`` gives to a new path.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators.bars import latest_version
 from barflow.sources.tables import read_written
-
-COMMITS = "generation bigint, part string, folder string"
+from barflow.streaming.ingest import start, stream_id
 
 
 @dataclass(frozen=True)
@@ -32,52 +28,21 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     order: Callable[[], list[Column]]
-    columns: Sequence[str]
+    schema: str
     part: Callable[[], Column]
 
-    def _current(self, spark: SparkSession) -> dict[str, tuple[int, str]]:
-        """Generation and folder of each partition: one entry per bar day or month, so
-        bounded by the calendar."""
-        newest = read_written(spark, COMMITS, f"{self.path}/commits").groupBy("part").agg(F.max(F.struct("generation", "folder")).alias("c"))
-        return {r["part"]: tuple(r["c"]) for r in newest.collect()}
-
-    def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame | None:
-        """The table's rows, only of the partitions named in ``parts`` when given; None
-        while there are none."""
-        paths = [f"{self.path}/rows/{folder}/part={part}" for part, (_, folder) in sorted(self._current(spark).items())
-                 if parts is None or part in parts]
-        return spark.read.parquet(*paths).select(*self.columns) if paths else None
-
-    def _write(self, spark: SparkSession, rows: DataFrame) -> tuple[str, DataFrame]:
-        """Reduce rows to the latest of each key and write them to a new folder."""
-        folder = uuid.uuid4().hex
-        latest = latest_version(rows, list(self.keys), self.order(), [c for c in self.columns if c not in self.keys])
-        latest = latest.withColumn("part", F.coalesce(self.part().cast("string"), F.lit("none")))
-        latest.write.partitionBy("part").parquet(f"{self.path}/rows/{folder}")
-        return folder, spark.read.schema(latest.schema).parquet(f"{self.path}/rows/{folder}")
-
-    def generation(self, spark: SparkSession) -> int:
-        """Number of the last merge, -1 before the first."""
-        return max((g for g, _ in self._current(spark).values()), default=-1)
-
-    def merge(self, spark: SparkSession, batch: DataFrame) -> set[str]:
-        """Merge rows into the table; returns the partitions they are in."""
-        folder, incoming = self._write(spark, batch)
-        touched = {r["part"] for r in incoming.select("part").distinct().collect()}
-        if not touched:
-            return touched
-        previous = self.read(spark, touched)
-        if previous is not None:
-            folder, _ = self._write(spark, incoming.select(*self.columns).unionByName(previous))
-        generation = 1 + self.generation(spark)
-        # A single file, which appears whole or not at all.
-        (spark.createDataFrame([(generation, part, folder) for part in sorted(touched)], COMMITS)
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
-        return touched
-
-
-BAR_VALUE_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume",
-                     "msg_time", "partition", "offset", "pos")
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_version(rows, [*self.keys, "part"], self.order(), [c for c in rows.columns if c not in (*self.keys, "part")])
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add rows under ``name``; the same name writes them again."""
+        parted = rows.withColumn("part", F.coalesce(self.part().cast("string"), F.lit("none")))
+        self._latest(parted).write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/{name}")
+
+    def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame:
+        """The latest row of each key, only of the partitions named in ``parts`` when given."""
+        stored = read_written(spark, f"{self.schema}, part string", self.path).drop("stream", "batch")
+        return self._latest(stored if parts is None else stored.filter(F.col("part").isin(list(parts)))).drop("part")
 
 
 def bar_table(path: str) -> KeyedTable:
@@ -85,10 +50,9 @@ def bar_table(path: str) -> KeyedTable:
     return KeyedTable(
         path=path, keys=("symbol", "ts"),
         order=lambda: [F.col("msg_time"), F.col("partition"), F.col("offset"), -F.col("pos")],
-        columns=BAR_VALUE_COLUMNS, part=lambda: F.to_date(F.col("ts")))
-
-
-DAILY_VALUE_COLUMNS = ("symbol", "day", "open", "high", "low", "close", "volume", "modified_at", "file_path")
+        schema="symbol string, ts timestamp_ntz, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), "
+               "volume bigint, msg_time timestamp, partition int, offset bigint, pos int",
+        part=lambda: F.to_date(F.col("ts")))
 
 
 def daily_bar_table(path: str) -> KeyedTable:
@@ -96,15 +60,20 @@ def daily_bar_table(path: str) -> KeyedTable:
     return KeyedTable(
         path=path, keys=("symbol", "day"),
         order=lambda: [F.col("modified_at"), F.col("file_path")],
-        columns=DAILY_VALUE_COLUMNS, part=lambda: F.trunc(F.col("day"), "month"))
+        schema="symbol string, day date, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), "
+               "volume bigint, modified_at timestamp, file_path string",
+        part=lambda: F.trunc(F.col("day"), "month"))
 
 
-def merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, processing_time: str | None = None):
-    """Merge each micro-batch of a stream into ``table`` (see ``ingest.start``)."""
-    from barflow.streaming.ingest import start
+def merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, processing_time: str | None = None,
+                 after_batch: Callable[[SparkSession], None] | None = None) -> StreamingQuery:
+    """Merge each micro-batch of a stream into ``table`` (see ``ingest.start``); then
+    ``after_batch`` is called, for example to refresh what is derived from it."""
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
-        table.merge(batch.sparkSession, batch)
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table.append(batch, f"stream={stream_id(spark, checkpoint)}/batch={batch_id}")
+        if after_batch:
+            after_batch(spark)
 
-    return start(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint),
-                 processing_time)
+    return start(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), processing_time)
