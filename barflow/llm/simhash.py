@@ -161,9 +161,10 @@ def links(fps: DataFrame, distance: int = DISTANCE, block: int = BLOCK) -> DataF
             rest = [keys[last:], cells[last:], fp[last:]]
         yield from found(*rest)
 
-    # Each row becomes 64, so the few bytes of fingerprints are spread over all tasks first.
+    # Each row becomes 64, so the few bytes of fingerprints are spread over all tasks first; not
+    # by ``fp``, which Spark would take for what ``distinct`` did already.
     tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = fps.select("fp").distinct().repartition(tasks, "fp").mapInArrow(variants, "key long, fp long")
+    keyed = fps.select("fp").distinct().repartition(tasks).mapInArrow(variants, "key long, fp long")
     crowded = (keyed.groupBy("key").count().filter(F.col("count") > block)
                .select("key", F.ceil(F.col("count") / block).alias("blocks")))
     own = F.pmod(F.xxhash64("fp"), F.col("blocks"))
