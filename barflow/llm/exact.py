@@ -85,16 +85,17 @@ def _earlier(spark: SparkSession, state: str) -> DataFrame | None:
     return _stored(spark, state)
 
 
-def _with_copies(rows: DataFrame, digests: DataFrame) -> DataFrame:
-    """Rows whose digest is among ``digests``, and few others, found without a shuffle of
-    ``rows``: the digests are marked in a map of ``MAP_BITS`` bits."""
+def _texts_of_copies(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """``rows`` with the text of those whose digest is among ``digests``, and of few others,
+    found without a shuffle: the digests are marked in a map of ``MAP_BITS`` bits."""
     slot = lambda: F.pmod(F.xxhash64("digest"), F.lit(MAP_BITS)) + 1
     marks = (digests.select(slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
     bit = F.bitmap_bit_position("slot")
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
     return (rows.withColumn("slot", slot()).withColumn("part", F.bitmap_bucket_number("slot"))
-            .join(F.broadcast(marks), "part").filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns))
+            .join(F.broadcast(marks), "part", "left")
+            .select("digest", "id", F.when(F.getbit(byte, (bit % 8).cast("int")) == 1, F.col("text")).alias("text")))
 
 
 def _located(spark: SparkSession, earlier: DataFrame, rows: DataFrame, read: Callable[..., DataFrame]) -> DataFrame | None:
@@ -129,12 +130,10 @@ def deduplicate(spark: SparkSession, files: str, state: str, id_col: str = "doc_
 
     earlier = _earlier(spark, state)
     groups = update_state(spark, files, state, id_col, text_col, digest).select("digest", "keep_id", "copies")
-    rows = read(files).drop("file")
-    known = None if earlier is None else _located(spark, earlier, rows, read)
     several = groups.filter("copies > 1").select("digest", "keep_id")
-    texts = _with_copies(rows, several)
-    # The text that stays is picked while aggregating, not by a filter or join key, so that
-    # both joins share one shuffle of the texts.
+    rows = materialize(_texts_of_copies(read(files), several), "digests")
+    texts = rows.filter("text IS NOT NULL")
+    known = None if earlier is None else _located(spark, earlier, rows, read)
     kept = F.when(F.col("id").eqNullSafe(F.col("keep_id")), F.col("text"))
     shown = texts.join(several, "digest").groupBy("digest").agg(F.first(kept, ignorenulls=True).alias("shown"))
     if known is not None:
@@ -145,7 +144,7 @@ def deduplicate(spark: SparkSession, files: str, state: str, id_col: str = "doc_
     if mixed.isEmpty():
         found = found.join(groups, "digest")
     else:
-        apart = rows.join(mixed, "digest", "left_semi")
+        apart = texts.join(mixed, "digest", "left_semi")
         every = apart
         if known is not None:  # those in other files
             own = apart.select(F.col("digest").alias("d"), F.col("id").alias("i"))
