@@ -1,4 +1,4 @@
-"""Symbols whose daily returns move together."""
+"""Symbols whose daily returns move together, and the market index that each follows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BLOCK_SYMBOLS = 256
 _PEERS = "symbol string, peer string, corr double, days long"
+MERGED = 16  # sets of links that a task merges
 
 
 def _matrix(rows: pd.DataFrame, days: pd.Index) -> pd.DataFrame:
@@ -65,3 +66,84 @@ def correlated_peers(returns: DataFrame, k: int = 10, min_days: int = 20) -> Dat
     found = left.unionByName(right).groupBy("own", "other").applyInPandas(best, _PEERS)
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("corr"), "peer"))  # k rows a block
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("symbol", "rank", "peer", "corr", "days")
+
+
+def strongest_links(pairs: pd.DataFrame) -> pd.DataFrame:
+    """The pairs that no chain of stronger ones joins already, strongest first, with the
+    ``size`` of the group that links at least as strong make around each."""
+    pairs = pairs.sort_values(["corr", "symbol", "peer"], ascending=[False, True, True])
+    above, members = {}, {}
+
+    def top(symbol: str) -> str:
+        while (up := above.get(symbol, symbol)) != symbol:
+            above[symbol] = above.get(up, up)
+            symbol = up
+        return symbol
+
+    kept, sizes = [], []
+    for _, tied in pairs.reset_index(drop=True).groupby("corr", sort=False):
+        new = []
+        for at, a, b in zip(tied.index, tied["symbol"], tied["peer"], strict=True):
+            small, large = sorted((top(a), top(b)), key=lambda s: members.get(s, 1))
+            if small != large:
+                above[small] = large
+                members[large] = members.get(large, 1) + members.get(small, 1)
+                new.append((at, a))
+        kept += [at for at, _ in new]
+        sizes += [members[top(a)] for _, a in new]  # once all links of this strength are made
+    return pairs.iloc[kept].assign(size=np.array(sizes, "int64"))
+
+
+def peer_groups(returns: DataFrame, min_days: int = 20) -> DataFrame:
+    """Groups of symbols at every level of closeness, as the links that make them: a pair of
+    symbols is a link unless a chain of pairs with higher correlations joins them already.
+
+    ``size`` is the number of symbols that links with at least this correlation join to the
+    two.  Pairs with fewer than ``min_days`` common days, or with a return that never changes,
+    do not count.  Each pair of symbol blocks passes on only its own links, fewer than its
+    symbols; these are merged a few sets at a time."""
+    valued = returns.filter(F.col("ret").isNotNull()).select("symbol", F.unix_date("day").alias("day"), "ret")
+    blocks = -(-valued.select("symbol").distinct().count() // BLOCK_SYMBOLS) or 1
+    own = F.pmod(F.xxhash64("symbol"), F.lit(blocks))
+    sides = valued.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    cells = sides.withColumn("cell", F.least("own", "other") * blocks + F.greatest("own", "other"))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        low = rows["own"].min()
+        found = correlations(rows[rows["own"] == low], rows[rows["own"] == rows["own"].max()], min_days)
+        swapped = found["symbol"] > found["peer"]
+        if low == rows["own"].max():  # both ways
+            found, swapped = found[~swapped], False
+        else:
+            found.loc[swapped, ["symbol", "peer"]] = found.loc[swapped, ["peer", "symbol"]].to_numpy()
+        return strongest_links(found).assign(cell=rows["cell"].iloc[0])
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return strongest_links(rows.drop(columns="size")).assign(cell=rows["cell"].iloc[0])
+
+    schema = f"{_PEERS}, size long, cell long"
+    links, sets = cells.groupBy("cell").applyInPandas(link, schema), blocks * blocks
+    while sets > 1:
+        sets = -(-sets // MERGED)
+        links = links.withColumn("cell", F.pmod("cell", F.lit(sets))).groupBy("cell").applyInPandas(merge, schema)
+    return links.drop("cell")
+
+
+def index_sensitivity(returns: DataFrame, moves: DataFrame, min_days: int = 20) -> DataFrame:
+    """For each symbol the market index whose daily ``move`` its returns follow most closely:
+    ``corr``, ``beta`` (how far the symbol moves for each unit of the index) and ``days``.
+
+    An index counts if both have a value on at least ``min_days`` days and neither is the
+    same on all of them; ties go to the smallest code."""
+    ret, move = F.col("ret").cast("double"), F.col("move").cast("double")
+    both = (returns.select("symbol", "day", ret.alias("ret")).filter("ret IS NOT NULL")
+            .join(moves.select("index_code", "day", move.alias("move")).filter("move IS NOT NULL"), "day"))
+    varies = lambda c: F.min(c) < F.max(c)
+    found = both.groupBy("symbol", "index_code").agg(
+        F.count(F.lit(1)).alias("days"), F.try_divide(F.covar_pop("ret", "move"), F.stddev_pop("ret") * F.stddev_pop("move")).alias("corr"),
+        F.try_divide(F.covar_pop("ret", "move"), F.var_pop("move")).alias("beta"),
+        (varies("ret") & varies("move")).alias("varies"))
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("corr")))
+    best = found.filter(F.col("varies") & (F.col("days") >= min_days)).groupBy("symbol").agg(
+        F.min(F.struct((-corr).alias("_order"), "index_code", "beta", corr.alias("corr"), "days")).alias("best"))
+    return best.select("symbol", "best.index_code", "best.beta", "best.corr", "best.days")

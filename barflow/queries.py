@@ -390,6 +390,18 @@ def correlated_peers(spark, data_dir, k: int = 10, min_days: int = 20):
     return peers.correlated_peers(materialize(daily_returns(spark, data_dir), "returns"), k, min_days)
 
 
+def peer_groups(spark, data_dir, min_days: int = 20):
+    """Groups of symbols whose daily returns move together, at every level of closeness."""
+    from barflow.operators import peers
+    return peers.peer_groups(materialize(daily_returns(spark, data_dir), "returns"), min_days)
+
+
+def index_sensitivity(spark, data_dir, min_days: int = 20):
+    """The market index that each symbol's daily returns follow most closely, and its beta."""
+    from barflow.operators import peers
+    return peers.index_sensitivity(daily_returns(spark, data_dir), index_move_alerts(spark, data_dir), min_days)
+
+
 def top_movers(spark, data_dir, k: int = 10):
     """The k symbols with the largest absolute daily return per day."""
     return _rep().top_movers(daily_returns(spark, data_dir), k)

@@ -4,7 +4,7 @@ capture idempotent.  The documents are made up for these tests."""
 import os
 
 from barflow.operators import responses as R
-from barflow.plans.capture import land_responses
+from barflow.plans.capture import CaptureLocations, fetch_responses, land_responses, provider_capture
 from barflow.schemas import QUOTE_RESPONSES
 from barflow.sources.quotes import read_quotes
 
@@ -27,3 +27,25 @@ def test_landing_is_idempotent(spark, scratch):
     again = land_responses(spark, resp, f"{scratch}/landed")
     assert landed.count() == 1 and again.count() == 1
     assert R.classify_responses(again).first()["reason"] == "missing_series"
+
+
+def test_capture_runs_from_symbols_to_sinks_and_repeats_nothing(spark, scratch):
+    bar = '{"1. open": "1.0", "2. high": "2.0", "3. low": "1.0", "4. close": "1.5", "5. volume": "7"}'
+    for series, key, at in (("intraday", "5min", "2025-03-03 10:00:00"), ("daily", "Daily", "2025-03-03")):
+        os.makedirs(f"{scratch}/{series}")
+        for symbol in ("AAA", "BBB"):
+            with open(f"{scratch}/{series}/{symbol}.json", "w") as f:
+                f.write(f'{{"Meta Data": {{"2. Symbol": "{symbol}"}}, "Time Series ({key})": {{"{at}": {bar}}}}}')
+    where = CaptureLocations(f"{scratch}/out")
+
+    def run():
+        got = [fetch_responses(spark, ["AAA", "BBB", "GONE"], series, f"{scratch}/run1/{series}", transport="files", path=f"{scratch}/{series}")
+               for series in ("intraday", "daily")]
+        return sorted((r.symbol, r.series, r.delivered, r.reason is None, r.response_id)
+                      for r in provider_capture(spark, got[0].unionByName(got[1]), where).collect())
+
+    first = run()
+    assert [r[:4] for r in first] == [(s, k, s != "GONE", s != "GONE") for s in ("AAA", "BBB", "GONE") for k in ("daily", "intraday")]
+    assert run() == first  # the same responses, fetched once
+    assert spark.read.parquet(where.topic.path).count() == 2
+    assert spark.read.json(where.archive).count() == spark.read.json(where.landing).count() == 2
