@@ -30,7 +30,8 @@ HOLDOUT = 0.2
 def _holdout_flag(rows: DataFrame, order: str, chunk) -> DataFrame:
     """Mark, per symbol, the last ``HOLDOUT`` share of rows by ``order`` as test rows."""
     numbered = number_rows(rows, ["symbol"], [F.col(order)], chunk)
-    counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("_count"))
+    # From the numbers, whose input is stored; ``rows`` would be computed again.
+    counts = numbered.groupBy("symbol").agg(F.max("_rn").alias("_count"))
     return (numbered.join(counts, "symbol", "left")
             .withColumn("is_test", F.col("_rn") > F.floor(F.col("_count") * (1 - HOLDOUT)))
             .drop("_rn", "_count"))

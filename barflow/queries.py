@@ -214,8 +214,9 @@ def moving_average(spark, data_dir, n: int = I.RSI_PERIOD):
 
 
 def ema_close(spark, data_dir, n: int = I.RSI_PERIOD):
-    """Exponential moving average of close per symbol."""
-    return I.ema_close(latest(spark, data_dir), n)
+    """Exponential moving average of close per symbol.  The closes are stored once, since
+    those that are NULL take a way of their own."""
+    return I.ema_close(materialize(latest(spark, data_dir).select("symbol", "ts", "close"), "closes"), n)
 
 
 def rsi_zones(spark, data_dir):
@@ -248,9 +249,10 @@ def series_volume(spark, data_dir, **filters):
     return S.series_volume(latest(spark, data_dir), **filters)
 
 
-def series_close_rsi(spark, data_dir, **filters):
-    """Close and RSI per bar on one time axis (close-with-RSI chart)."""
-    return S.series_close_rsi(I.rsi(latest(spark, data_dir)), **filters)
+def series_close_rsi(spark, data_dir, symbols=None, **times):
+    """Close and RSI per bar on one time axis (close-with-RSI chart).  Only the asked-for
+    symbols are scored; filters on time wait, so that they don't restart the RSI."""
+    return S.series_close_rsi(I.rsi(S.filter_bars(latest(spark, data_dir), symbols)), **times)
 
 
 def preview_bars(spark, data_dir, n: int = 20):
@@ -346,8 +348,9 @@ def bar_gaps(spark, data_dir):
 
 
 def bar_revisions(spark, data_dir):
-    """Bars revised between messages: versions, first and last close."""
-    return _rep().bar_revisions(bar_versions(spark, data_dir))
+    """Bars revised between messages: versions, first and last close.  Re-read copies of a
+    record change none of these, so the topic is not de-duplicated first."""
+    return _rep().bar_revisions(B.accepted_bars(unfiltered_messages(spark, data_dir, distinct=False)))
 
 
 def archive_duplicates(spark, data_dir):

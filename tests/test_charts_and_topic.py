@@ -111,3 +111,11 @@ def test_capture_that_failed_midway_delivers_the_rest_once(spark, scratch, monke
             capture.intraday_capture(spark, responses, where)
     published = capture.intraday_capture(spark, responses, where).filter("published").count()
     assert published == writers.read_published(spark, where.topic).count() == writers.read_archive(spark, where.archive).count()
+
+
+def test_close_rsi_query_scores_asked_symbols_as_it_does_all(spark):
+    data = data_dir("sf0.001")
+    start = datetime(2025, 3, 4)
+    every = Q.series_close_rsi(spark, data).collect()
+    got = Q.series_close_rsi(spark, data, symbols=[" zqx"], start=start).collect()
+    assert got and sorted(map(str, got)) == sorted(str(r) for r in every if r.symbol == "ZQX" and r.ts >= start)
