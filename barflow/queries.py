@@ -390,13 +390,13 @@ def daily_bar_gaps(spark, data_dir):
 def correlated_peers(spark, data_dir, k: int = 10, min_days: int = 20):
     """For each symbol the k others whose daily returns move most closely with its own."""
     from barflow.operators import peers
-    return peers.correlated_peers(materialize(daily_returns(spark, data_dir), "returns"), k, min_days)
+    return peers.correlated_peers(daily_returns(spark, data_dir), k, min_days)
 
 
 def peer_groups(spark, data_dir, min_days: int = 20):
     """Groups of symbols whose daily returns move together, at every level of closeness."""
     from barflow.operators import peers
-    return peers.peer_groups(materialize(daily_returns(spark, data_dir), "returns"), min_days)
+    return peers.peer_groups(daily_returns(spark, data_dir), min_days)
 
 
 def index_sensitivity(spark, data_dir, min_days: int = 20):
