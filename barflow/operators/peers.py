@@ -206,15 +206,21 @@ def index_sensitivity(returns: DataFrame, moves: DataFrame, min_days: int = 20)
 
     An index counts if both have a value on at least ``min_days`` days and neither is the
     same on all of them; ties go to the smallest code."""
-    ret, move = F.col("ret").cast("double"), F.col("move").cast("double")
-    both = (returns.select("symbol", "day", ret.alias("ret")).filter("ret IS NOT NULL")
-            .join(moves.select("index_code", "day", move.alias("move")).filter("move IS NOT NULL"), "day"))
-    varies = lambda c: F.min(c) < F.max(c)
-    found = both.groupBy("symbol", "index_code").agg(
-        F.count(F.lit(1)).alias("days"), F.try_divide(F.covar_pop("ret", "move"), F.stddev_pop("ret") * F.stddev_pop("move")).alias("corr"),
-        F.try_divide(F.covar_pop("ret", "move"), F.var_pop("move")).alias("beta"),
-        (varies("ret") & varies("move")).alias("varies"))
-    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("corr")))
-    best = found.filter(F.col("varies") & (F.col("days") >= min_days)).groupBy("symbol").agg(
-        F.min(F.struct((-corr).alias("_order"), "index_code", "beta", corr.alias("corr"), "days")).alias("best"))
-    return best.select("symbol", "best.index_code", "best.beta", "best.corr", "best.days")
+    def best(rows: pa.Table) -> pa.Table:
+        own, indices = rows.filter(rows["left"]), rows.filter(pc.invert(rows["left"])).sort_by("name")
+        if not len(own) or not len(indices):
+            own, j, beta, corr, days = own.slice(0, 0), [], [], [], []
+        else:
+            corr, beta, days = correlations(*_matrices(own, indices), min_days)
+            closest = np.argmax(np.round(corr, 12), axis=1)  # equal ones differ in their last digits
+            i = np.flatnonzero(corr[np.arange(len(own)), closest] > -np.inf)
+            j = closest[i]
+            own, beta, corr, days = own.take(pa.array(i)), beta[i, j], corr[i, j], days[i, j]
+        return pa.table({"symbol": own["name"], "index_code": indices["name"].take(pa.array(j, pa.int64())), "beta": pa.array(beta, pa.float64()),
+                         "corr": pa.array(corr, pa.float64()), "days": pa.array(days, pa.int64())})
+
+    series = _series(returns, "symbol", "ret"), _series(moves, "index_code", "move")
+    found = _facing(*series).applyInArrow(best, "symbol string, index_code string, beta double, corr double, days long")
+    closest = found.groupBy("symbol").agg(  # a row for each block of indices
+        F.min(F.struct(F.round(-F.col("corr"), 12).alias("_order"), "index_code", "beta", "corr", "days")).alias("best"))
+    return closest.select("symbol", "best.index_code", "best.beta", "best.corr", "best.days")
