@@ -473,8 +473,14 @@ def sink_raw_landing(spark, data_dir):
 # Streaming jobs (the stored topic is read as a file stream from its first record)
 
 def _stream(spark, data_dir, name="market_topic"):
+    """A stored table as a stream.  Many files are read by as many tasks as they need; few are
+    spread over tasks whose number grows with their size."""
     from barflow.sources.tables import stream_table
-    return stream_table(spark, data_dir, name).repartition(spark.sparkContext.defaultParallelism)
+    stream, stored = stream_table(spark, data_dir, name), _read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if len(stored.inputFiles()) >= cores:
+        return stream
+    return stream.repartition(cores * max(1, stored.rdd.getNumPartitions()))
 
 
 def topic_stream_scan(spark, data_dir):

@@ -3,6 +3,7 @@ capture idempotent.  The documents are made up for these tests."""
 
 import os
 
+from barflow import queries
 from barflow.operators import responses as R
 from barflow.plans.capture import CaptureLocations, fetch_responses, land_responses, provider_capture
 from barflow.schemas import QUOTE_RESPONSES
@@ -49,3 +50,13 @@ def test_capture_runs_from_symbols_to_sinks_and_repeats_nothing(spark, scratch):
     assert run() == first  # the same responses, fetched once
     assert spark.read.parquet(where.topic.path).count() == 2
     assert spark.read.json(where.archive).count() == spark.read.json(where.landing).count() == 2
+
+
+def test_tasks_of_a_stream_grow_with_the_stored_table(spark, scratch, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 1000, 1, 1).selectExpr("cast(id AS string) AS key").write.parquet(f"{scratch}/one/market_topic.parquet")
+    spark.range(0, 1000, 1, 2 * cores).selectExpr("cast(id AS string) AS key").write.parquet(f"{scratch}/many/market_topic.parquet")
+    queries._stream(spark, f"{scratch}/one").explain(True)
+    assert f"Repartition {cores}, true" in capsys.readouterr().out
+    queries._stream(spark, f"{scratch}/many").explain(True)
+    assert "Repartition" not in capsys.readouterr().out
