@@ -328,7 +328,7 @@ def message_quality_report(spark, data_dir):
 def capture_freshness(spark, data_dir):
     """Per tracked symbol: latest accepted capture, latest bar and failures."""
     return _rep().capture_freshness(read_table(spark, data_dir, "listings"), responses(spark, data_dir),
-                                    latest(spark, data_dir))
+                                    B.accepted_bars(unfiltered_messages(spark, data_dir, distinct=False)))
 
 
 def symbol_universe_coverage(spark, data_dir):

@@ -584,3 +584,9 @@ def test_realized_volatility_matches_latest_bars(spark, scale):
         assert g[:2] == (bars, returns), key
         assert (g[2] is None) == (vol is None) and (vol is None or g[2] == pytest.approx(vol, rel=1e-9)), key
         assert (g[3] is None) == (sd is None) and (sd is None or g[3] == pytest.approx(sd, rel=1e-6, abs=1e-12)), key
+
+
+def test_capture_freshness_shuffles_no_bars(spark, capsys):
+    Q.capture_freshness(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "max(ts" in plan and "max(struct(" not in plan
