@@ -100,45 +100,40 @@ def similar_days(paths: DataFrame, k: int = 5, block_paths: int = BLOCK_PATHS) -
     blocks = materialize(blocks, "path-blocks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Which words a block's paths must look into, and up to which distance each."""
+        """The paths of a block that must look into each word, and up to which distance."""
         for batch in batches:
-            for of, part, rows in zip(*(batch.column(c) for c in ("word", "part", "rows")), strict=True):
-                _, days, own = _block(rows)
+            for rows in batch.column("rows"):
+                rows, days, own = _block(rows)
                 near = _distances(own, days, own, days)
                 bound = np.partition(near, k - 1, axis=1)[:, k - 1] if len(own) >= k else np.full(len(own), np.inf)
                 bound = bound * (1 + 1e-9) + 1e-15  # sums are rounded
                 means = own.reshape(-1, PARTS, STEPS // PARTS).mean(axis=2) + 1
-                found = []
                 for i in range(len(numbers)):
                     apart = np.maximum(np.maximum(least[i] - means, means - most[i]), 0)
-                    wanted = ((apart * apart).mean(axis=1) <= bound) & (days > since[i])
-                    if wanted.any():
-                        found.append((int(numbers[i]), np.where(wanted, bound, -1.0).tobytes()))
-                if found:
-                    others, bounds = zip(*found)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(of, len(found)), pa.repeat(part, len(found)), pa.array(others, pa.int32()), pa.array(bounds, pa.binary())],
-                        ["word", "part", "other_word", "bounds"])
+                    wanted = np.flatnonzero(((apart * apart).mean(axis=1) <= bound) & (days > since[i]))
+                    if len(wanted):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([numbers[i]], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(wanted)], pa.int32()), rows.take(pa.array(wanted))),
+                             pa.array([bound[wanted].tobytes()], pa.binary())], ["other_word", "rows", "bounds"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for mine, bounds, others in zip(*(batch.column(c) for c in ("rows", "bounds", "other_rows")), strict=True):
                 (rows, days, own), (other_rows, other_days, other) = _block(mine), _block(others)
                 bound = np.frombuffer(bounds.as_buffer())
-                wanted = np.flatnonzero(bound >= 0)
-                near = _distances(own[wanted], days[wanted], other, other_days)
+                near = _distances(own, days, other, other_days)
                 best = np.argpartition(near, min(k, near.shape[1]) - 1, axis=1)[:, :k]
-                i, j = np.nonzero(np.take_along_axis(near, best, axis=1) <= np.where(np.isinf(bound), np.finfo(float).max, bound)[wanted, None])
-                i, j = wanted[i], best[i, j]
+                i, j = np.nonzero(np.take_along_axis(near, best, axis=1) <= np.where(np.isinf(bound), np.finfo(float).max, bound)[:, None])
+                j = best[i, j]
                 distance = np.sqrt(((own[i] - other[j]) ** 2).mean(axis=1))
                 a, b = rows.take(pa.array(i)), other_rows.take(pa.array(j))
                 yield pa.RecordBatch.from_arrays(
                     [a.field("symbol"), a.field("day"), b.field("symbol"), b.field("day"), pa.array(distance)],
                     ["symbol", "day", "similar_symbol", "similar_day", "distance"])
 
-    visits = blocks.mapInArrow(search, "word int, part int, other_word int, bounds binary")
+    visits = blocks.select("rows").mapInArrow(search, "other_word int, rows array<struct<symbol:string,day:date,path:binary>>, bounds binary")
     others = blocks.select(F.col("word").alias("other_word"), F.col("rows").alias("other_rows"))
-    found = visits.join(blocks, ["word", "part"]).join(others, "other_word").select("rows", "bounds", "other_rows").mapInArrow(compare, _FOUND)
+    found = visits.join(others, "other_word").select("rows", "bounds", "other_rows").mapInArrow(compare, _FOUND)
     nearest = Window.partitionBy("symbol", "day").orderBy("distance")
     return (found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
             .select("symbol", "day", "rank", "similar_symbol", "similar_day", "distance"))

@@ -8,6 +8,7 @@ catalogue of what the package computes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +64,10 @@ def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.accepted_bars(unfiltered_messages(spark, data_dir))
 
 
-def latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest(spark: SparkSession, data_dir: str, values: Sequence[str] = B.VALUE_FIELDS) -> DataFrame:
     """One bar per (symbol, ts).  Re-read copies of a record cannot change the latest
     version, so the topic is not de-duplicated first (that would shuffle every record)."""
-    return B.latest_bars(B.accepted_bars(unfiltered_messages(spark, data_dir, distinct=False)))
+    return B.latest_bars(B.accepted_bars(unfiltered_messages(spark, data_dir, distinct=False)), values)
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -728,7 +729,7 @@ def bars_as_known_at(spark, data_dir):
 def similar_days(spark, data_dir, k: int = 5, min_bars: int = 60):
     """For each symbol and day the k earlier days of any symbol with the nearest price path."""
     from barflow.operators import precedents
-    return precedents.similar_days(precedents.price_paths(latest(spark, data_dir), min_bars), k)
+    return precedents.similar_days(precedents.price_paths(latest(spark, data_dir, ["close"]), min_bars), k)
 
 
 def silent_symbols(spark, data_dir, limit: timedelta = timedelta(days=4)):

@@ -103,3 +103,13 @@ def test_similar_days_are_the_nearest(days, k, block_paths):
 
 def test_no_paths_give_no_rows(days):
     assert precedents.similar_days(precedents.price_paths(days.limit(0))).count() == 0
+
+
+def test_only_paths_that_may_have_nearer_ones_are_passed_on(spark, capsys):
+    bars = spark.range(0, 78 * 40).selectExpr(
+        "'A' AS symbol", "timestamp_ntz'2025-03-03 09:30:00' + make_dt_interval(int(id div 78), 0, int(id % 78) * 5) AS ts",
+        "cast(100 + (id * id) % 17 AS decimal(18,4)) AS close")
+    found = precedents.similar_days(precedents.price_paths(bars), k=3, block_paths=8)
+    assert found.count() == 1 + 2 + 3 * 37
+    found.explain()
+    assert capsys.readouterr().out.count("Join") == 1  # a second one would pass on whole blocks
