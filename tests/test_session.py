@@ -2,9 +2,10 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from barflow.session import checkpoint_root, scratch_path
+from barflow.session import arrow_batches_of, checkpoint_root, scratch_path
 
 
 def _session(master, conf_dir=None, context_dir=None):
@@ -27,3 +28,16 @@ def test_scratch_paths_are_unique_below_the_root(spark):
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     root = checkpoint_root(spark)
     assert a != b and a.startswith(root + "/barflow/x/") and b.startswith(root + "/barflow/x/")
+
+
+def test_python_functions_get_few_rows_at_a_time_only_meanwhile(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    with arrow_batches_of(spark, 1):
+        assert {r.rows for r in spark.range(0, 20, 1, 2).mapInArrow(sizes, "rows long").collect()} == {1}
+    assert spark.conf.get(name) == before
