@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barflow.llm.phrases import collocations, suffix_order
+from barflow.llm.phrases import build_index, collocations, frequent_bits, shard_phrases, suffix_order
 
 
 def restated(docs, longest, least, inside_percent, top):
@@ -49,6 +49,18 @@ def test_phrases_equal_plain_counts(spark):
     assert collocations(frame.limit(0)).count() == 0
 
 
+def test_only_frequent_phrases_are_passed_on_as_text(spark):
+    """Rare pairs of frequent words are most of a corpus, and would fill the memory of its tasks."""
+    words = [f"w{i}" for i in range(40)]
+    texts = [f"{a} {b}" for a in words for b in words if a != b] + ["new york"] * 12
+    index = build_index(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(3), shard_bytes=2000)
+    single = frequent_bits(shard_phrases(index, 1, None), 10)
+    pairs = shard_phrases(index, 2, single)
+    assert pairs.agg({"count": "sum"}).first()[0] == len(texts)
+    passed = shard_phrases(index, 2, single, frequent_bits(pairs, 10)).collect()
+    assert {(r.lang, r.phrase) for r in passed} == {("en", "new york")} and sum(r["count"] for r in passed) == 12
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 3), max_size=12), max_size=8))
 def test_suffixes_are_in_order(pieces):
