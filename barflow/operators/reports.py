@@ -58,10 +58,13 @@ def capture_freshness(listings: DataFrame, responses: DataFrame, bars: DataFrame
     caps = c.groupBy("symbol").agg(
         F.max(F.when(F.col("reason").isNull(), F.col("captured_at"))).alias("last_capture"),
         F.count_if(F.col("reason").isNotNull()).alias("failures"))
-    last_bar = bars.groupBy("symbol").agg(F.max("ts").alias("last_bar"))
+    last_bar = bars.groupBy(F.col("symbol").alias("bar_symbol")).agg(F.max("ts").alias("last_bar"))
     tracked = listings.filter(F.col("tracked")).select(clean_symbol(F.col("symbol")).alias("symbol"))
-    return (tracked.join(caps, "symbol", "left").join(last_bar, "symbol", "left")
-            .select("symbol", "last_capture", "last_bar",
+    # A plain equality would first filter the bars by "symbol is not null", down at the scan of
+    # their messages, which decodes every message again.  So NULL symbols are left out at the end.
+    same_symbol = F.col("symbol").eqNullSafe(F.col("bar_symbol"))
+    return (tracked.join(caps, "symbol", "left").join(last_bar, same_symbol, "left")
+            .select("symbol", "last_capture", F.when(F.col("symbol").isNotNull(), F.col("last_bar")).alias("last_bar"),
                     F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
 
 

@@ -590,3 +590,22 @@ def test_capture_freshness_shuffles_no_bars(spark, capsys):
     Q.capture_freshness(spark, data_dir("sf0.001")).explain()
     plan = capsys.readouterr().out
     assert "max(ts" in plan and "max(struct(" not in plan
+
+
+def test_capture_freshness_decodes_each_message_once(spark):
+    plan = Q.capture_freshness(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_capture_freshness_of_repeated_and_missing_symbols(spark):
+    """A symbol listed twice has two rows; one that is NULL has no bars, even next to bars without a symbol."""
+    listings = spark.createDataFrame([("AAA", True), (" aaa", True), (None, True), ("BBB", True), ("CCC", False)],
+                                     "symbol string, tracked boolean")
+    responses = spark.createDataFrame([("AAA", "intraday", None, None, T0), (None, "intraday", 500, None, T0)],
+                                      "symbol string, series string, status int, body string, captured_at timestamp")
+    bars = _bars(spark, [_bar("AAA", 0, 1, 1, 1, 1, 1), _bar("AAA", 5, 1, 1, 1, 1, 1), _bar(None, 5, 1, 1, 1, 1, 1),
+                         _bar("CCC", 5, 1, 1, 1, 1, 1)])
+    got = RP.capture_freshness(listings, responses, bars).collect()
+    last = T0 + timedelta(minutes=5)
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("AAA", None, last, 1), ("AAA", None, last, 1), ("BBB", None, None, 0), (None, None, None, 0)], key=str)
